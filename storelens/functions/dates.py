@@ -25,7 +25,7 @@ def parse_dmy(text: Column | str, pivot: int = 70) -> Column:
         F.when(year.cast("int") < pivot, year.cast("int") + 2000).otherwise(year.cast("int") + 1900),
     ).otherwise(year.cast("int"))
     iso = F.concat_ws("-", full_year.cast("string"), parts.getItem(1), parts.getItem(0))
-    return F.when(ok, F.try_to_date(iso, F.lit("y-M-d")))
+    return F.when(ok, F.try_to_date(iso, "y-M-d"))
 
 
 def sunday_week(d: Column | str) -> Column:
