@@ -63,8 +63,11 @@ def ties_at_min(df: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
 def first_by(df: DataFrame, by: Sequence[str], order: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per group: the row with the smallest ``order`` tuple, with its ``keep`` columns.
 
-    ``min`` over a struct is an ordinary aggregate with a map-side partial step, so it is safe on
-    hot groups, unlike a window over the raw rows.
+    NULLs in an ``order`` column sort last. ``min`` over a struct is an ordinary aggregate with a
+    map-side partial step, so it is safe on hot groups, unlike a window over the raw rows.
     """
-    packed = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in keep])).alias("_first")
+    fields = []
+    for i, c in enumerate(order):
+        fields += [F.col(c).isNull().alias(f"_null{i}"), F.col(c)]
+    packed = F.min(F.struct(*fields, *[F.col(c) for c in keep])).alias("_first")
     return df.groupBy(*by).agg(packed).select(*by, *[F.col(f"_first.{c}").alias(c) for c in (*order, *keep)])

@@ -391,3 +391,13 @@ def product_leaders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel_rates(product_funnel(events(spark, data_dir), pages(spark, data_dir)))
+
+
+def users_summary(users: DataFrame) -> DataFrame:
+    """Distinct users and the mean number of distinct cookies per user (1 place).
+
+    ``users`` holds ``(user_id, cookie_id)`` rows; repeated pairs count once.
+    """
+    pairs = users.select("user_id", "cookie_id").distinct()
+    totals = pairs.agg(F.count("*").alias("_pairs"), F.count_distinct("user_id").alias("users"))
+    return totals.select("users", ratio(F.col("_pairs"), F.col("users"), 1, 10).alias("cookies"))

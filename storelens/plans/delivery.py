@@ -571,3 +571,11 @@ def top_toppings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_orders(order_lines(spark, data_dir), raw_runs(spark, data_dir))
+
+
+def weekly_signups(runners: DataFrame, anchor) -> DataFrame:
+    """Runners registered per Sunday-based week, counted from the week of ``anchor`` as week 1."""
+    from storelens.functions.dates import sunday_week
+
+    week = sunday_week("registration_date") - sunday_week(F.lit(anchor)) + 1
+    return runners.groupBy(week.cast("int").alias("week")).agg(F.count("*").alias("runners"))

@@ -61,10 +61,11 @@ def retype(df: DataFrame, col: str, dtype: str | T.DataType) -> DataFrame:
 class TableStore:
     """Where derived tables are written.
 
-    The folder comes from the session setting ``storelens.output.dir``, or else from a
-    ``tables`` folder under the checkpoint directory the cluster names in ``spark.checkpoint.dir``,
-    so that every executor sees it. Writes overwrite the named table, which makes a re-run after a
-    lost executor or a failed job produce the same table again.
+    The folder is, in order of preference: the session setting ``storelens.output.dir``; a
+    ``tables`` folder under the checkpoint directory the cluster names in ``spark.checkpoint.dir``;
+    a ``storelens`` folder under the session's warehouse directory. All three are shared folders
+    every executor can reach on a cluster. Writes overwrite the named table, so a re-run after a
+    lost executor or a failed job produces the same table again.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -76,14 +77,10 @@ class TableStore:
         configured = spark.conf.get(OUTPUT_DIR_KEY, None)
         if configured:
             return configured
-        checkpoint = spark.sparkContext.getCheckpointDir()
-        if not checkpoint:
-            checkpoint = spark.conf.get("spark.checkpoint.dir", None)
-        if not checkpoint:
-            raise RuntimeError(
-                f"set {OUTPUT_DIR_KEY} or spark.checkpoint.dir to a folder every executor can reach"
-            )
-        return os.path.join(checkpoint.rstrip("/"), "tables")
+        checkpoint = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+        if checkpoint:
+            return os.path.join(checkpoint.rstrip("/"), "tables")
+        return os.path.join(spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "storelens")
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
