@@ -29,10 +29,10 @@ def filled_balance(net: DataFrame, key: str, period_name: str = "month") -> Data
     ``net`` has one row per key and active month. Every key gets every month from its first one
     through the latest month in the table, idle months with net 0, and the running total.
     """
-    last = net.agg(F.max(period_name).alias("_last"))
-    firsts = net.groupBy(key).agg(F.min(period_name).alias("_first")).crossJoin(last)
+    last = net.agg(F.max(period_name)).scalar()
+    firsts = net.groupBy(key).agg(F.min(period_name).alias("_first"))
     grid = firsts.select(
-        key, F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias(period_name)
+        key, F.explode(F.sequence(F.col("_first"), last, F.expr("INTERVAL 1 MONTH"))).alias(period_name)
     )
     filled = grid.join(net.select(key, period_name, "net"), [key, period_name], "left").withColumn(
         "net", F.coalesce(F.col("net"), F.lit(0).cast(net.schema["net"].dataType))

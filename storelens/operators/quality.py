@@ -44,16 +44,15 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
     distinct_values = (
         pairs.where(F.col("v").isNotNull()).distinct().groupBy("column_name").agg(F.count("*").alias("distinct_values"))
     )
-    dup = df.distinct().agg(F.count("*").alias("_distinct_rows"))
+    distinct_rows = df.distinct().agg(F.count("*")).scalar()
     return (
         per_col_nulls.join(distinct_values, "column_name", "left")
-        .crossJoin(dup)
         .select(
             F.lit(table_name).alias("table_name"),
             "column_name",
             "rows",
             "nulls",
             F.coalesce(F.col("distinct_values"), F.lit(0)).alias("distinct_values"),
-            (F.col("rows") - F.col("_distinct_rows")).alias("duplicate_rows"),
+            (F.col("rows") - distinct_rows).alias("duplicate_rows"),
         )
     )

@@ -21,12 +21,16 @@ def share_of_total(
     """Add ``out`` = 100 * ``measure`` / the ``measure`` total of its ``within`` group.
 
     ``df`` is already aggregated (one row per child). Parent totals are a second aggregation joined
-    back on ``within`` (or a one-row total for the grand total), which avoids a window that would
+    back on ``within`` (or a scalar subquery for the grand total), which avoids a window that would
     put a whole parent into one task.
     """
     within = list(within)
+    if not within:
+        # The subquery goes into one column first, so the ratio's several references share it.
+        with_total = df.withColumn("_total", df.agg(F.sum(measure)).scalar())
+        return with_total.withColumn(out, percent(F.col(measure), F.col("_total"), scale, precision)).drop("_total")
     totals = df.groupBy(*within).agg(F.sum(measure).alias("_total"))
-    joined = df.join(totals, within) if within else df.crossJoin(totals)
+    joined = df.join(totals, within)
     return joined.withColumn(out, percent(F.col(measure), F.col("_total"), scale, precision)).drop("_total")
 
 
@@ -43,11 +47,9 @@ def penetration(
     to ``facts``). Both counts are exact distinct counts.
     """
     universe = facts if universe is None else universe
-    total = universe.agg(F.count_distinct(basket).alias("_baskets"))
+    total = universe.agg(F.count_distinct(basket)).scalar()
     per_item = facts.groupBy(item).agg(F.count_distinct(basket).alias("_holding"))
-    return per_item.crossJoin(total).select(
-        item, percent(F.col("_holding"), F.col("_baskets")).alias(out)
-    )
+    return per_item.withColumn("_total", total).select(item, percent(F.col("_holding"), F.col("_total")).alias(out))
 
 
 def period_coverage(df: DataFrame, key: str, period: str, out: str = "periods") -> DataFrame:
@@ -67,9 +69,9 @@ def cumulative_share(
 
     o = F.col(order).desc() if descending else F.col(order).asc()
     w = Window.orderBy(o).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = counts.agg(F.sum(weight).alias("_total"))
+    total = counts.agg(F.sum(weight)).scalar()
     return (
-        counts.crossJoin(total)
+        counts.withColumn("_total", total)
         .withColumn("_running", F.sum(weight).over(w))
         .withColumn(out, percent(F.col("_running"), F.col("_total")))
         .drop("_running", "_total")

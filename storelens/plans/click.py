@@ -284,10 +284,8 @@ def product_leaders(funnel: DataFrame) -> DataFrame:
         "abandoned": F.col("abandoned").cast("decimal(38,18)"),
         "conversion": ratio(F.col("purchases"), F.col("views"), 18, 38),
     }
-    long = None
-    for name, expr in exact.items():
-        part = funnel.select(F.lit(name).alias("measure"), "product", expr.alias("exact"))
-        long = part if long is None else long.unionByName(part)
+    pairs = F.explode(F.array(*[F.struct(F.lit(n).alias("measure"), e.alias("exact")) for n, e in exact.items()]))
+    long = funnel.select("product", pairs.alias("_m")).select("_m.measure", "product", "_m.exact")
     best = best_per_group(
         long.filter(F.col("exact").isNotNull()), ["measure"], [F.col("exact").desc(), F.col("product").asc()]
     )

@@ -132,14 +132,14 @@ WHERE x.month_year IS NOT NULL AND CAST(x.month_year AS TIMESTAMP) < m.created_a
 def always_present(cleaned: DataFrame, imap: DataFrame) -> DataFrame:
     """Interest names (ids sharing a name pooled) present in every month of the metrics."""
     x = _dated(cleaned).select("interest_id", "month_year")
-    months = x.agg(F.count_distinct("month_year").alias("_n"))
+    months = x.agg(F.count_distinct("month_year")).scalar()
     names = imap.select("id", "interest_name").where(F.col("id").isNotNull()).distinct()
     per_name = (
         x.join(names, x.interest_id == names.id)
         .groupBy("interest_name")
         .agg(F.count_distinct("month_year").alias("months"))
     )
-    return per_name.crossJoin(months).filter(F.col("months") == F.col("_n")).select("interest_name", "months")
+    return per_name.filter(F.col("months") == months).select("interest_name", "months")
 
 
 INTEREST_ALWAYS_PRESENT_SQL = f"""

@@ -62,16 +62,16 @@ SUBSCRIPTION_HISTORY_SQL = f"WITH {_HISTORY_CTE} SELECT * FROM h"
 _ALL_CUSTOMERS = "(SELECT CAST(count(DISTINCT customer_id) AS HUGEINT) AS total FROM subscriptions)"
 
 
-def _all_customers(subs: DataFrame) -> DataFrame:
-    return subs.agg(F.count_distinct("customer_id").alias("_total"))
+def _all_customers(subs: DataFrame):
+    """Distinct customers of the whole table, as a scalar subquery column."""
+    return subs.agg(F.count_distinct("customer_id")).scalar()
 
 
 def churn_rate(subs: DataFrame) -> DataFrame:
     """Customers ever seen, distinct churn rows, and churns as a percentage of customers."""
     churns = unique_rows(subs).filter(F.col("plan_id") == CHURN).agg(F.count("*").alias("churns"))
-    return _all_customers(subs).crossJoin(churns).select(
-        F.col("_total").alias("customers"), "churns", percent(F.col("churns"), F.col("_total"), 1, 5).alias("rate")
-    )
+    counted = churns.withColumn("customers", _all_customers(subs))
+    return counted.select("customers", "churns", percent(F.col("churns"), F.col("customers"), 1, 5).alias("rate"))
 
 
 SUBSCRIPTION_CHURN_RATE_SQL = f"""
@@ -120,9 +120,8 @@ def churn_after_trial(subs: DataFrame) -> DataFrame:
     """Customers whose first row is the trial and whose second is churn, and their percentage."""
     h = history(subs).filter(F.col("step") == 1)
     n = h.filter((F.col("plan_id") == TRIAL) & (F.col("next_plan_id") == CHURN)).agg(F.count("*").alias("customers"))
-    return n.crossJoin(_all_customers(subs)).select(
-        "customers", percent(F.col("customers"), F.col("_total"), 0, 5).alias("rate")
-    )
+    counted = n.withColumn("_total", _all_customers(subs))
+    return counted.select("customers", percent(F.col("customers"), F.col("_total"), 0, 5).alias("rate"))
 
 
 SUBSCRIPTION_CHURN_AFTER_TRIAL_SQL = f"""
@@ -144,8 +143,8 @@ def plan_after_trial(spark: SparkSession, subs: DataFrame) -> DataFrame:
         .agg(F.count_distinct("customer_id").alias("customers"))
     )
     return (
-        nxt.crossJoin(_all_customers(subs))
-        .join(plans(spark), "plan_id", "left")
+        nxt.join(plans(spark), "plan_id", "left")
+        .withColumn("_total", _all_customers(subs))
         .select("plan_id", "plan_name", "customers", percent(F.col("customers"), F.col("_total")).alias("share"))
     )
 
@@ -166,8 +165,8 @@ def plan_snapshot(spark: SparkSession, subs: DataFrame, on: dt.date) -> DataFram
     in_force = state_at(unique_rows(subs).filter(F.col("start_date").isNotNull()), "customer_id", "start_date", "plan_id", F.lit(on))
     per_plan = in_force.groupBy("plan_id").agg(F.count("*").alias("customers"))
     return (
-        per_plan.crossJoin(_all_customers(subs))
-        .join(plans(spark), "plan_id", "left")
+        per_plan.join(plans(spark), "plan_id", "left")
+        .withColumn("_total", _all_customers(subs))
         .select("plan_id", "plan_name", "customers", percent(F.col("customers"), F.col("_total")).alias("share"))
     )
 
