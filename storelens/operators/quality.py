@@ -21,38 +21,30 @@ def orphan_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str
 def profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: row count, NULLs, distinct non-NULL values, and the table's duplicate rows.
 
-    Null counts come from one aggregation over the table. Distinct counts are exact: the table is
-    unpivoted to ``(column, value)`` pairs (values as text, compared exactly) and deduplicated by one
-    shuffle keyed by both, so a column with a single hot value is combined map-side. Duplicate rows
-    are the row count minus the distinct whole rows.
+    The table is unpivoted once to ``(column, value)`` pairs (values as text, compared exactly,
+    NULLs kept) and counted per pair by one shuffle keyed by both, with map-side combining, so a
+    column dominated by one value is reduced before the shuffle. A second aggregation per column
+    gives rows, NULLs and distinct values. Duplicate rows are the row count minus the distinct
+    whole rows, a scalar subquery.
     """
     cols = df.columns
-    totals = df.agg(
-        F.count("*").alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)]
-    )
-    per_col_nulls = totals.select(
-        "rows",
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nulls")) for i, c in enumerate(cols)])
-        ).alias("_c"),
-    ).select("rows", "_c.column_name", "_c.nulls")
     pairs = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols])
         ).alias("_p")
     ).select("_p.column_name", "_p.v")
-    distinct_values = (
-        pairs.where(F.col("v").isNotNull()).distinct().groupBy("column_name").agg(F.count("*").alias("distinct_values"))
+    per_value = pairs.groupBy("column_name", "v").agg(F.count("*").alias("n"))
+    per_column = per_value.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("v").alias("distinct_values"),
     )
     distinct_rows = df.distinct().agg(F.count("*")).scalar()
-    return (
-        per_col_nulls.join(distinct_values, "column_name", "left")
-        .select(
-            F.lit(table_name).alias("table_name"),
-            "column_name",
-            "rows",
-            "nulls",
-            F.coalesce(F.col("distinct_values"), F.lit(0)).alias("distinct_values"),
-            (F.col("rows") - distinct_rows).alias("duplicate_rows"),
-        )
+    return per_column.withColumn("_distinct_rows", distinct_rows).select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        "rows",
+        "nulls",
+        "distinct_values",
+        (F.col("rows") - F.col("_distinct_rows")).alias("duplicate_rows"),
     )
