@@ -230,3 +230,47 @@ def coverage_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def low_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return low_coverage(clean(metrics(spark, data_dir)))
+
+
+def top_composition(cleaned: DataFrame, imap: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` interests with the highest peak composition and the ``k`` with the lowest.
+
+    An interest's peak is its largest composition over dated months, taken at the earliest month
+    on ties. ``side`` is 'top' (highest peaks first) or 'bottom' (lowest peaks first); ties between
+    interests go to the smaller id. The name is the smallest name mapped to the id.
+    """
+    from storelens.operators.ranking import first_by, top_k
+
+    dated = _dated(cleaned).select("interest_id", "month_year", (-F.col("composition")).alias("_neg"), "composition")
+    peaks = first_by(dated, ["interest_id"], ["_neg", "month_year"], ["composition"])
+    names = imap.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("interest_id")).agg(
+        F.min("interest_name").alias("interest_name")
+    )
+    best = top_k(peaks, [F.col("composition").desc(), F.col("interest_id").asc()], k).withColumn("side", F.lit("top"))
+    worst = top_k(peaks, [F.col("composition").asc(), F.col("interest_id").asc()], k).withColumn(
+        "side", F.lit("bottom")
+    )
+    return best.unionByName(worst).join(names, "interest_id", "left").select(
+        "side", "rank", "interest_id", "interest_name", "month_year", "composition"
+    )
+
+
+INTEREST_TOP_COMPOSITION_SQL = f"""
+WITH x AS ({INTEREST_CLEAN_SQL}),
+p AS (SELECT interest_id, month_year, composition,
+             row_number() OVER (PARTITION BY interest_id ORDER BY composition DESC, month_year) AS rn
+      FROM x WHERE month_year IS NOT NULL),
+k AS (SELECT interest_id, month_year, composition,
+             row_number() OVER (ORDER BY composition DESC, interest_id) AS hi,
+             row_number() OVER (ORDER BY composition ASC, interest_id) AS lo FROM p WHERE rn = 1),
+n AS (SELECT id AS interest_id, min(interest_name) AS interest_name FROM interest_map WHERE id IS NOT NULL GROUP BY 1)
+SELECT 'top' AS side, CAST(hi AS INTEGER) AS rank, k.interest_id, n.interest_name, month_year, composition
+FROM k LEFT JOIN n USING (interest_id) WHERE hi <= 10
+UNION ALL
+SELECT 'bottom', CAST(lo AS INTEGER), k.interest_id, n.interest_name, month_year, composition
+FROM k LEFT JOIN n USING (interest_id) WHERE lo <= 10
+"""
+
+
+def top_composition_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_composition(clean(metrics(spark, data_dir)), interest_map(spark, data_dir))

@@ -182,3 +182,49 @@ def closing_balance_filled_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the gap-filled monthly balances as ``ledger_closing_balance_filled``."""
     filled = closing_balance_filled(transactions(spark, data_dir))
     return TableStore(spark).write(filled, "ledger_closing_balance_filled")
+
+
+OPEN_END = "9999-12-31"
+
+
+def reallocation_days(alloc: DataFrame, region_names: DataFrame) -> DataFrame:
+    """Days customers stay on a node before being moved, per region: count, mean and percentiles.
+
+    Each closed allocation (its end date is not the open-ended 9999-12-31) lasts
+    ``end_date - start_date`` days. Per region: ``allocations``, ``mean_days`` (exact, 2 places) and
+    the median, 80th and 95th percentiles with linear interpolation. The exact ``percentile``
+    aggregate keeps one counter per distinct day count, and day counts are bounded by the calendar,
+    so its memory does not grow with the number of allocations.
+    """
+    closed = alloc.filter(F.col("end_date") != F.lit(OPEN_END).cast("date")).select(
+        "region_id", F.datediff("end_date", "start_date").alias("days")
+    )
+    per_region = closed.groupBy("region_id").agg(
+        F.count("*").alias("allocations"),
+        ratio(F.sum("days"), F.count("*"), 2, 12).alias("mean_days"),
+        F.percentile("days", F.lit(0.5)).alias("median_days"),
+        F.percentile("days", F.lit(0.8)).alias("p80_days"),
+        F.percentile("days", F.lit(0.95)).alias("p95_days"),
+    )
+    return per_region.join(region_names, "region_id", "left").select(
+        "region_id", "region_name", "allocations", "mean_days", "median_days", "p80_days", "p95_days"
+    )
+
+
+LEDGER_REALLOCATION_DAYS_SQL = """
+WITH c AS (SELECT region_id, date_diff('day', start_date, end_date) AS days FROM customer_nodes
+           WHERE end_date <> DATE '9999-12-31'),
+s AS (SELECT region_id, CAST(count(*) AS HUGEINT) AS n, CAST(sum(days) AS HUGEINT) AS t,
+             quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.8) AS p80_days,
+             quantile_cont(days, 0.95) AS p95_days
+      FROM c GROUP BY 1)
+SELECT s.region_id, r.r_name AS region_name, CAST(n AS BIGINT) AS allocations,
+       CAST(CAST(sign(t) * ((2 * abs(t) * 100 + n) // (2 * n)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(12,2)) AS mean_days,
+       CAST(median_days AS DOUBLE) AS median_days, CAST(p80_days AS DOUBLE) AS p80_days,
+       CAST(p95_days AS DOUBLE) AS p95_days
+FROM s LEFT JOIN region r ON s.region_id = r.r_regionkey
+"""
+
+
+def reallocation_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reallocation_days(nodes_table(spark, data_dir), regions(spark, data_dir))
