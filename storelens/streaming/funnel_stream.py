@@ -6,8 +6,12 @@ purchase can flip earlier adds. So the stream keeps, per visit, the add count of
 and the purchase count in Spark's state store (``applyInPandasWithState`` keyed by visit). For
 every visit touched by a micro-batch it emits the change of that visit's contribution (old
 contribution retracted, new one added) per product page, together with the additive view, add and
-event counts. Each micro-batch's per-page changes are summed and written under the batch id; the
-funnel table is their running sum, rewritten after each batch from that change log.
+event counts. Each micro-batch's per-page changes are summed and written under the batch id (an
+audit log), and added to the previous totals to give the new funnel totals.
+
+The totals live in two alternating slots: batch ``n`` reads slot ``(n - 1) % 2`` and overwrites slot
+``n % 2``, so a replayed batch reads the same previous totals and writes the same result, and no job
+reads the folder it overwrites. Each batch touches at most one row per product page.
 
 Per-visit state is bounded by the number of product pages. There is no watermark: every delivered
 row counts, however late. The state store and offsets live in the checkpoint folder, so a restart
@@ -22,6 +26,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from storelens.sources.tables import TableStore, read_table, table_path
@@ -92,11 +97,8 @@ def visit_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
         )[["page_id", "events", "views", "adds", "abandoned", "purchases"]]
 
 
-def funnel_from_changes(changes: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The funnel table from accumulated per-page changes (same columns as the batch funnel)."""
-    totals = changes.groupBy("page_id").agg(
-        *[F.sum(c).alias(c) for c in ("events", "views", "adds", "abandoned", "purchases")]
-    )
+def funnel_from_totals(totals: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The funnel table from per-page totals (same columns as the batch funnel)."""
     product_pages = catalogue.filter(F.col("product_id").isNotNull()).select(
         "page_id", F.col("page_name").alias("product"), "product_category"
     )
@@ -114,6 +116,36 @@ def funnel_from_changes(changes: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+MEASURES = ("events", "views", "adds", "abandoned", "purchases")
+TOTALS_SCHEMA = "page_id INT, events BIGINT, views BIGINT, adds BIGINT, abandoned BIGINT, purchases BIGINT, batch_id BIGINT"
+
+
+def _read_slot(spark: SparkSession, path: str) -> DataFrame | None:
+    """A totals slot, or None when it has not been written yet (any file system)."""
+    try:
+        return spark.read.schema(TOTALS_SCHEMA).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
+def current_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-page totals as of the last committed batch: the slot holding the larger batch id."""
+    slots = [_read_slot(spark, os.path.join(folder, "totals", f"slot={i}")) for i in (0, 1)]
+    present = [df for df in slots if df is not None]
+    if not present:
+        return spark.createDataFrame([], TOTALS_SCHEMA).drop("batch_id")
+    both = present[0] if len(present) == 1 else present[0].unionByName(present[1])
+    latest = both.agg(F.max("batch_id")).scalar()
+    return both.filter(F.col("batch_id") == latest).drop("batch_id")
+
+
+def read_funnel(spark: SparkSession, folder: str, catalogue: DataFrame) -> DataFrame:
+    """The funnel table maintained by the stream under ``folder``."""
+    return funnel_from_totals(current_totals(spark, folder), catalogue)
+
+
 def start_funnel_stream(
     spark: SparkSession,
     events_path: str,
@@ -129,16 +161,23 @@ def start_funnel_stream(
     changes = known.groupBy("visit_id").applyInPandasWithState(
         visit_changes, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
-    log_dir, table_dir = os.path.join(folder, "changes"), os.path.join(folder, "funnel")
+    log_dir = os.path.join(folder, "changes")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        per_page = batch.groupBy("page_id").agg(
-            *[F.sum(c).alias(c) for c in ("events", "views", "adds", "abandoned", "purchases")]
-        )
+        spark_ = batch.sparkSession
+        per_page = batch.groupBy("page_id").agg(*[F.sum(c).alias(c) for c in MEASURES])
         # Overwriting this batch's own folder makes a replayed batch idempotent.
         per_page.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
-        log = batch.sparkSession.read.parquet(log_dir).filter(F.col("batch_id") <= batch_id)
-        funnel_from_changes(log, catalogue).coalesce(1).write.mode("overwrite").parquet(table_dir)
+        changes_now = spark_.read.parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
+        previous = _read_slot(spark_, os.path.join(folder, "totals", f"slot={(batch_id - 1) % 2}"))
+        if batch_id > 0 and previous is not None:
+            prior = previous.filter(F.col("batch_id") == batch_id - 1).drop("batch_id")
+        else:
+            prior = spark_.createDataFrame([], TOTALS_SCHEMA).drop("batch_id")
+        totals = prior.unionByName(changes_now).groupBy("page_id").agg(*[F.sum(c).alias(c) for c in MEASURES])
+        totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(folder, "totals", f"slot={batch_id % 2}")
+        )
 
     writer = changes.writeStream.outputMode("update").foreachBatch(write_batch).option(
         "checkpointLocation", os.path.join(folder, "checkpoint")
@@ -153,4 +192,5 @@ def funnel_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = state_folder(TableStore(spark).path("click_funnel_stream"), os.path.abspath(events_path))
     query = start_funnel_stream(spark, events_path, read_table(spark, data_dir, "page_hierarchy"), folder)
     query.awaitTermination()
-    return spark.read.parquet(os.path.join(folder, "funnel"))
+    catalogue = read_table(spark, data_dir, "page_hierarchy")
+    return funnel_from_totals(current_totals(spark, folder), catalogue)

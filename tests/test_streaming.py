@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from storelens.plans import click, ledger
 from storelens.sources.tables import read_table
 from storelens.streaming.balance_stream import current_balances, start_balance_stream
-from storelens.streaming.funnel_stream import start_funnel_stream
+from storelens.streaming.funnel_stream import read_funnel, start_funnel_stream
 
 
 def _split(src: str, dest: str, parts: int, order: str):
@@ -37,7 +37,7 @@ def test_funnel_stream_equals_batch_after_restart(spark, odd_dir):
     for path, table in files[2:]:
         pq.write_table(table, path)
     start_funnel_stream(spark, os.path.join(scratch, "in"), catalogue, folder, max_files_per_trigger=1).awaitTermination()
-    streamed = spark.read.parquet(os.path.join(folder, "funnel"))
+    streamed = read_funnel(spark, folder, catalogue)
     batch = click.product_funnel(click.events(spark, odd_dir), catalogue)
     assert _rows(streamed) == _rows(batch)
     assert len(os.listdir(os.path.join(folder, "changes"))) >= 4
