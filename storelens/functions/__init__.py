@@ -1,10 +1,12 @@
 """Column helpers shared by every report."""
 
-from storelens.functions.dates import month_start, parse_dmy, sunday_week, to_month
+from storelens.functions.dates import month_start, parse_dmy, sunday_week, to_month, with_calendar
 from storelens.functions.numbers import money, percent, ratio, round_half_up
-from storelens.functions.text import is_missing, normalize_missing, recode, split_ids, strip_units
+from storelens.functions.text import explode_list, is_missing, normalize_missing, recode, split_ids, strip_units
 
 __all__ = [
+    "explode_list",
+    "with_calendar",
     "is_missing",
     "money",
     "month_start",

@@ -48,3 +48,17 @@ def month_start(year: Column | str, month: Column | str) -> Column:
 def to_month(ts: Column | str) -> Column:
     """First day of the calendar month of a date or timestamp, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")
+
+
+def with_calendar(df, col: str, out: str = "week_date"):
+    """Replace day/month/year text ``col`` by a date ``out`` plus week number, month and year."""
+    parsed = df.withColumn(out, parse_dmy(col))
+    if col != out:
+        parsed = parsed.drop(col)
+    return parsed.withColumns(
+        {
+            "week_number": sunday_week(out),
+            "month_number": F.month(out),
+            "calendar_year": F.year(out),
+        }
+    )

@@ -54,6 +54,15 @@ def split_ids(c: Column | str, dtype: str = "int") -> Column:
     return F.filter(typed, lambda v: v.isNotNull())
 
 
+def explode_list(df: DataFrame, col: str, keep: Sequence[str], out: str, dtype: str = "int") -> DataFrame:
+    """A bridge table: one row per id in the packed list ``col``, with the ``keep`` columns.
+
+    Rows with a missing or empty list give no rows; repeated ids and repeated input rows each give
+    their own row. The split and explode run inside the scan's stage, with no shuffle.
+    """
+    return df.select(*keep, F.explode(split_ids(col, dtype)).alias(out))
+
+
 def recode(c: Column | str, rules: Sequence[tuple[str, str]], default: str | None = None) -> Column:
     """Label of the first ``(like_pattern, label)`` rule that matches, case ignored; else ``default``."""
     c = _col(c)

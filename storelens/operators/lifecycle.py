@@ -24,6 +24,23 @@ def tag_milestone(
     )
 
 
+def nearest_to_milestone(tagged: DataFrame, key: str, at: str, since: str, direction: str) -> DataFrame:
+    """Events on the entity's nearest day to its milestone, all ties kept.
+
+    ``direction='after'`` keeps events on the first day on or after the milestone (inclusive);
+    ``'before'`` keeps events on the last day strictly before it. Entities without a milestone, or
+    with no event on that side, have no rows. The nearest day per entity is an aggregation joined
+    back, so an entity with very many events is reduced map-side.
+    """
+    from storelens.operators.ranking import ties_at_max, ties_at_min
+
+    if direction == "after":
+        return ties_at_min(tagged.filter(F.col(at) >= F.col(since)), [key], at)
+    if direction == "before":
+        return ties_at_max(tagged.filter(F.col(at) < F.col(since)), [key], at)
+    raise ValueError(f"direction must be 'after' or 'before', not {direction!r}")
+
+
 def transitions(
     df: DataFrame, key: str, state: str, order: Sequence[str], step: str = "step",
     next_cols: Sequence[tuple[str, str]] = (),

@@ -57,6 +57,24 @@ def period_coverage(df: DataFrame, key: str, period: str, out: str = "periods")
     return df.groupBy(key).agg(F.count_distinct(period).alias(out))
 
 
+def two_level_agg(
+    df: DataFrame,
+    inner_by: Sequence[str],
+    inner: Sequence[Column],
+    outer_by: Sequence[str],
+    outer: Sequence[Column],
+    where: Column | None = None,
+) -> DataFrame:
+    """Summarise per-entity summaries: aggregate by ``inner_by``, optionally filter, aggregate again.
+
+    Both levels are ordinary aggregations with map-side combining; only the first touches raw rows.
+    """
+    summaries = df.groupBy(*inner_by).agg(*inner)
+    if where is not None:
+        summaries = summaries.filter(where)
+    return summaries.groupBy(*outer_by).agg(*outer)
+
+
 def cumulative_share(
     counts: DataFrame, order: str, weight: str, out: str = "cumulative", descending: bool = True
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.numbers import percent, ratio
-from storelens.functions.text import is_missing, normalize_missing, split_ids, strip_units
+from storelens.functions.text import explode_list, is_missing, normalize_missing, split_ids, strip_units
 from storelens.operators.ranking import best_per_group, top_k
 from storelens.operators.shares import pivot_counts
 from storelens.sources.tables import TableStore, read_table
@@ -154,7 +154,7 @@ FROM p WHERE regexp_matches(piece, '^[0-9]+$') AND TRY_CAST(piece AS INTEGER) IS
 
 def recipe_bridge(recipes: DataFrame, topping_names: DataFrame) -> DataFrame:
     """One row per pizza and topping of its recipe text (split on commas and blanks), with the name."""
-    exploded = recipes.select("pizza_id", F.explode(split_ids("toppings")).alias("topping_id"))
+    exploded = explode_list(recipes, "toppings", ["pizza_id"], "topping_id")
     names = topping_names.select("topping_id", "topping_name")
     return exploded.join(names, "topping_id", "left").select("pizza_id", "topping_id", "topping_name")
 

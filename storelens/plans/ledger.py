@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from storelens.functions.dates import to_month
 from storelens.functions.numbers import ratio
 from storelens.operators.periods import filled_balance, running_balance
+from storelens.operators.shares import two_level_agg
 from storelens.sources.tables import TableStore, read_table
 
 
@@ -96,11 +97,14 @@ FROM t
 def active_by_month(txns: DataFrame) -> DataFrame:
     """Per month, customers with at least two deposits and at least one purchase or withdrawal."""
     t = F.col("txn_type")
-    per_customer = txns.groupBy("customer_id", to_month("txn_date").alias("month")).agg(
-        F.count_if(t == "deposit").alias("d"), F.count_if((t == "purchase") | (t == "withdrawal")).alias("pw")
+    return two_level_agg(
+        txns.withColumn("month", to_month("txn_date")),
+        ["customer_id", "month"],
+        [F.count_if(t == "deposit").alias("d"), F.count_if((t == "purchase") | (t == "withdrawal")).alias("pw")],
+        ["month"],
+        [F.count("*").alias("customers")],
+        where=(F.col("d") >= 2) & (F.col("pw") >= 1),
     )
-    qualifying = per_customer.filter((F.col("d") >= 2) & (F.col("pw") >= 1))
-    return qualifying.groupBy("month").agg(F.count("*").alias("customers"))
 
 
 LEDGER_ACTIVE_BY_MONTH_SQL = """

@@ -58,6 +58,12 @@ def retype(df: DataFrame, col: str, dtype: str | T.DataType) -> DataFrame:
     return df.withColumn(col, F.col(col).try_cast(dtype))
 
 
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a result for later SQL in this session, replacing an earlier view of that name."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 class TableStore:
     """Where derived tables are written.
 

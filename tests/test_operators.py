@@ -157,3 +157,41 @@ def test_table_edits(spark):
     assert [r["v"] for r in update_where(df, "v", F.lit("y"), F.col("v") == "x").orderBy("k").collect()] == ["y", None, "7"]
     assert [r["k"] for r in delete_where(df, F.col("v") == "x").orderBy("k").collect()] == [2, 3]
     assert [r["v"] for r in retype(df, "v", "int").orderBy("k").collect()] == [None, None, 7]
+
+
+def test_nearest_to_milestone_both_directions(spark):
+    from storelens.operators.lifecycle import nearest_to_milestone
+
+    tagged = spark.createDataFrame(
+        [(1, D(2024, 1, 8), D(2024, 1, 10), "a"), (1, D(2024, 1, 9), D(2024, 1, 10), "b"),
+         (1, D(2024, 1, 9), D(2024, 1, 10), "b"), (1, D(2024, 1, 10), D(2024, 1, 10), "c"),
+         (1, D(2024, 1, 12), D(2024, 1, 10), "d"), (2, D(2024, 1, 1), None, "e")],
+        "k INT, at DATE, since DATE, item STRING",
+    )
+    after = sorted(r["item"] for r in nearest_to_milestone(tagged, "k", "at", "since", "after").collect())
+    before = sorted(r["item"] for r in nearest_to_milestone(tagged, "k", "at", "since", "before").collect())
+    assert after == ["c"]
+    assert before == ["b", "b"]
+
+
+def test_two_level_agg_and_explode_list(spark):
+    from storelens.functions.text import explode_list
+    from storelens.operators.shares import two_level_agg
+
+    df = spark.createDataFrame([(1, 5), (1, 7), (2, 1), (3, 2), (3, 2)], "c INT, v INT")
+    out = two_level_agg(
+        df, ["c"], [F.count("*").alias("n")], [], [F.count("*").alias("entities")], where=F.col("n") >= 2
+    )
+    assert out.collect()[0]["entities"] == 2
+    lists = spark.createDataFrame([(1, "3,7"), (1, "3,7"), (2, None), (3, "4, 4")], "o INT, l STRING")
+    rows = sorted(tuple(r) for r in explode_list(lists, "l", ["o"], "id").collect())
+    assert rows == [(1, 3), (1, 3), (1, 7), (1, 7), (3, 4), (3, 4)]
+
+
+def test_with_calendar(spark):
+    from storelens.functions.dates import with_calendar
+
+    df = spark.createDataFrame([("12/6/23", 1), ("bad", 2)], "wd STRING, v INT")
+    rows = {r["v"]: tuple(r) for r in with_calendar(df, "wd").collect()}
+    assert rows[1] == (1, D(2023, 6, 12), 24, 6, 2023)
+    assert rows[2] == (2, None, None, None, None)
