@@ -216,7 +216,7 @@ FROM web_events e LEFT JOIN page_hierarchy p ON e.page_id = p.page_id GROUP BY 1
 def product_funnel(ev: DataFrame, catalogue: DataFrame, exact_once: bool = True) -> DataFrame:
     """Per product page: views, cart adds, and adds that ended abandoned or purchased in their visit.
 
-    With ``exact_once`` (the published definition) a visit's add is judged only when the visit added
+    With ``exact_once`` (the default) a visit's add is judged only when the visit added
     that product exactly once, and counts as purchased only when the visit has exactly one purchase
     event; other repeats count as neither. Without it, any add is judged: purchased when the visit
     has a purchase at all, abandoned otherwise.
