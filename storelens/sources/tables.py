@@ -98,13 +98,17 @@ class TableStore:
         partition_by: Iterable[str] = (),
         sort_within: Iterable[str] = (),
     ) -> DataFrame:
-        """Write ``df`` as table ``name`` (overwriting it) and return the stored table."""
+        """Write ``df`` as table ``name`` (overwriting it) and return the stored table.
+
+        With ``partition_by``, every task writes its own rows into the partition folders; rows are
+        sorted by the partition columns within each task so a task keeps one file open at a time.
+        Nothing is shuffled by the partition value, which would put a whole partition (a year, say)
+        into a single task.
+        """
         partition_by, sort_within = list(partition_by), list(sort_within)
         out = df
-        if partition_by:
-            out = out.repartition(*partition_by)
-        if sort_within:
-            out = out.sortWithinPartitions(*sort_within)
+        if partition_by or sort_within:
+            out = out.sortWithinPartitions(*partition_by, *sort_within)
         writer = out.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
