@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,33 +21,48 @@ def orphan_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     return lk.join(rk, "_k", "left_anti").withColumnRenamed("_k", left_key)
 
 
-def profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column: row count, NULLs, distinct non-NULL values, and the table's duplicate rows.
+def profile_many(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, NULLs, distinct non-NULL values, and the table's duplicate rows.
 
-    The table is unpivoted once to ``(column, value)`` pairs (values as text, compared exactly,
-    NULLs kept) and counted per pair by one shuffle keyed by both, with map-side combining, so a
-    column dominated by one value is reduced before the shuffle. A second aggregation per column
-    gives rows, NULLs and distinct values. Duplicate rows are the row count minus the distinct
-    whole rows, a scalar subquery.
+    All tables are unpivoted into one stream of ``(table, column, value)`` triples (values as text,
+    compared exactly, NULLs kept) and counted per triple by one shuffle with map-side combining, so
+    a column dominated by one value is reduced before the shuffle; a second aggregation per column
+    gives rows, NULLs and distinct values. Whole rows are compared through their JSON text (one
+    schema per table, so the text is exact) in a second pipeline that counts distinct rows per
+    table. Two pipelines serve any number of tables.
     """
-    cols = df.columns
-    pairs = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols])
-        ).alias("_p")
-    ).select("_p.column_name", "_p.v")
-    per_value = pairs.groupBy("column_name", "v").agg(F.count("*").alias("n"))
-    per_column = per_value.groupBy("column_name").agg(
+    pairs, rows = [], []
+    for name, df in tables.items():
+        cols = df.columns
+        triples = F.array(
+            *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols]
+        )
+        pairs.append(df.select(F.lit(name).alias("table_name"), F.explode(triples).alias("_p")))
+        rows.append(df.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*cols)).alias("_row")))
+    all_pairs = reduce(DataFrame.unionByName, pairs).select("table_name", "_p.column_name", "_p.v")
+    per_value = all_pairs.groupBy("table_name", "column_name", "v").agg(F.count("*").alias("n"))
+    per_column = per_value.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
         F.count("v").alias("distinct_values"),
     )
-    distinct_rows = df.distinct().agg(F.count("*")).scalar()
-    return per_column.withColumn("_distinct_rows", distinct_rows).select(
-        F.lit(table_name).alias("table_name"),
+    distinct_rows = (
+        reduce(DataFrame.unionByName, rows)
+        .groupBy("table_name", "_row")
+        .agg(F.count("*").alias("_n"))
+        .groupBy("table_name")
+        .agg(F.count("*").alias("_distinct_rows"))
+    )
+    return per_column.join(distinct_rows, "table_name").select(
+        "table_name",
         "column_name",
         "rows",
         "nulls",
         "distinct_values",
         (F.col("rows") - F.col("_distinct_rows")).alias("duplicate_rows"),
     )
+
+
+def profile(df: DataFrame, table_name: str) -> DataFrame:
+    """:func:`profile_many` for a single table."""
+    return profile_many({table_name: df})

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators.quality import profile
+from storelens.operators.quality import profile_many
 from storelens.sources.schemas import RAW_TABLES, SCHEMAS
 from storelens.sources.tables import read_table
 
 
 def raw_table_profile(spark: SparkSession, data_dir: str, tables=RAW_TABLES) -> DataFrame:
     """Rows, NULLs and distinct values per column, and duplicate rows per table, for every raw table."""
-    parts = [profile(read_table(spark, data_dir, t), t) for t in tables]
-    return reduce(DataFrame.unionByName, parts)
+    return profile_many({t: read_table(spark, data_dir, t) for t in tables})
 
 
 def _columns(table: str) -> list[str]:
