@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens.sources.schemas import SCHEMAS
 
+# Bumped whenever a stream's state layout changes, so a new layout never resumes an old checkpoint.
+STATE_VERSION = 1
+
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a table stored at ``path`` (a folder of parquet files, or a single parquet file).
@@ -26,4 +29,4 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
 
 def state_folder(root: str, source: str) -> str:
     """A folder for one stream's checkpoint and output, keyed by its source path."""
-    return os.path.join(root, hashlib.sha1(source.encode()).hexdigest()[:16])
+    return os.path.join(root, f"v{STATE_VERSION}-" + hashlib.sha1(source.encode()).hexdigest()[:16])

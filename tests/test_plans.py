@@ -38,3 +38,8 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_filter_reaches_the_scan(spark, small_dir):
     plan = _plan(subscription.annual_upgrades_job(spark, small_dir))
     assert "PushedFilters: [IsNotNull(plan_id), IsNotNull(start_date), EqualTo(plan_id,3)" in plan
+
+
+def test_catalogue_join_is_broadcast(spark, small_dir):
+    plan = _plan(click.product_funnel_at_least_once_job(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
