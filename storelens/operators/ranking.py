@@ -50,16 +50,6 @@ def ties_at_max(df: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
     )
 
 
-def top_ties(df: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
-    """Rows ranked first by ``measure`` (largest) within their group, all ties kept.
-
-    For frames an aggregation has already bounded per group: Spark plans the ``rank() == 1`` filter
-    as a ``WindowGroupLimit`` that drops losing rows before the shuffle, then one window per group.
-    """
-    w = Window.partitionBy(*by).orderBy(F.col(measure).desc())
-    return df.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1).drop("_rank")
-
-
 def ties_at_min(df: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
     """Rows whose ``measure`` equals the smallest ``measure`` of their group, all ties kept."""
     best = df.groupBy(*by).agg(F.min(measure).alias("_best"))
