@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,6 +29,10 @@ from storelens.functions.dates import to_month
 from storelens.sources.tables import TableStore, table_path
 from storelens.streaming.sources import state_folder, stream_table
 
+# The per-key state function runs in Python workers, which may not have this package installed:
+# ship this module's code with the function instead of a reference to it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUTPUT_SCHEMA = "customer_id BIGINT, month DATE, net BIGINT, closing_balance BIGINT"
 STATE_SCHEMA = "months ARRAY<DATE>, nets ARRAY<BIGINT>"
 
@@ -40,9 +46,9 @@ def customer_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
         nets = {m: int(v) for m, v in zip(months, values)}
     earliest = None
     for pdf in batches:
-        per_month = pdf.groupby("month")["signed"].sum()
-        for month, amount in per_month.items():
-            month = month if isinstance(month, dt.date) else pd.Timestamp(month).date()
+        for month, amount in zip(pdf["month"].tolist(), pdf["signed"].tolist()):
+            if not isinstance(month, dt.date):
+                month = pd.Timestamp(month).date()
             nets[month] = nets.get(month, 0) + int(amount)
             earliest = month if earliest is None or month < earliest else earliest
     ordered = sorted(nets)

@@ -3,10 +3,11 @@
 The funnel's abandoned and purchased counts are not additive: a visit's add is judged on the
 visit's whole history (exactly one add of the product; exactly one purchase, or none), and a late
 purchase can flip earlier adds. So the stream keeps, per visit, the add count of each product page
-and the purchase count in Spark's state store (``applyInPandasWithState`` keyed by visit). For
-every visit touched by a micro-batch it emits the change of that visit's contribution (old
-contribution retracted, new one added) per product page, together with the additive view, add and
-event counts. Each micro-batch's per-page changes are summed and written under the batch id (an
+and the purchase count in Spark's state store (``applyInPandasWithState`` keyed by visit). Only
+visits with an add on a product page or a purchase reach that state; for each one touched by a
+micro-batch it emits the change of its judged contribution (old retracted, new added) per product
+page. The additive view, add and event counts of product pages go straight into the same change
+stream without state. Each micro-batch's per-page changes are summed and written under the batch id (an
 audit log), and added to the previous totals to give the new funnel totals.
 
 The totals live in two alternating slots: batch ``n`` reads slot ``(n - 1) % 2`` and overwrites slot
@@ -21,9 +22,11 @@ resumes where the last committed batch ended.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -32,8 +35,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from storelens.sources.tables import TableStore, read_table, table_path
 from storelens.streaming.sources import state_folder, stream_table
 
+# The per-key state function runs in Python workers, which may not have this package installed:
+# ship this module's code with the function instead of a reference to it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 VIEW, ADD, PURCHASE = 1, 2, 3
-DELTA_SCHEMA = "page_id INT, events BIGINT, views BIGINT, adds BIGINT, abandoned BIGINT, purchases BIGINT"
+DELTA_SCHEMA = "page_id INT, abandoned BIGINT, purchases BIGINT"
 STATE_SCHEMA = "pages ARRAY<INT>, adds ARRAY<BIGINT>, purchases BIGINT"
 
 
@@ -47,7 +54,10 @@ def _judged(adds: dict[int, int], purchases: int) -> dict[int, tuple[int, int]]:
 
 
 def visit_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a visit's new events into its state and emit the per-page change of its contribution."""
+    """Fold a visit's new adds and purchases into its state; emit the change of its judged counts.
+
+    Works on the batch's plain arrays (a visit has few such events) and builds one output frame.
+    """
     if state.exists:
         pages, adds, purchases = state.get
         counts = {int(p): int(a) for p, a in zip(pages, adds)}
@@ -55,46 +65,25 @@ def visit_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     else:
         counts, purchases = {}, 0
     before = _judged(counts, purchases)
-    frames = []
     for pdf in batches:
-        purchases += int((pdf["event_type"] == PURCHASE).sum())
-        prod = pdf[pdf["is_product"]]
-        if len(prod):
-            frames.append(
-                pd.DataFrame(
-                    {
-                        "page_id": prod["page_id"].astype("int64"),
-                        "events": 1,
-                        "views": (prod["event_type"] == VIEW).astype("int64"),
-                        "adds": (prod["event_type"] == ADD).astype("int64"),
-                    }
-                )
-            )
-    if frames:
-        additive = pd.concat(frames).groupby("page_id", as_index=False).sum()
-    else:
-        additive = pd.DataFrame({"page_id": [], "events": [], "views": [], "adds": []})
-    for page, a in zip(additive["page_id"], additive["adds"]):
-        if a:
-            counts[int(page)] = counts.get(int(page), 0) + int(a)
+        types = pdf["event_type"].to_numpy()
+        purchases += int((types == PURCHASE).sum())
+        adds_here = (types == ADD) & pdf["is_product"].to_numpy(dtype=bool)
+        for page in pdf["page_id"].to_numpy()[adds_here].tolist():
+            counts[page] = counts.get(page, 0) + 1
     after = _judged(counts, purchases)
     state.update((list(counts.keys()), list(counts.values()), purchases))
 
-    changed = set(before) | set(after)
-    judged = pd.DataFrame(
-        {
-            "page_id": list(changed),
-            "abandoned": [after.get(p, (0, 0))[0] - before.get(p, (0, 0))[0] for p in changed],
-            "purchases": [after.get(p, (0, 0))[1] - before.get(p, (0, 0))[1] for p in changed],
-        }
-    )
-    out = additive.merge(judged, on="page_id", how="outer").fillna(0)
-    out = out[(out[["events", "views", "adds", "abandoned", "purchases"]] != 0).any(axis=1)]
-    if len(out):
-        yield out.astype(
-            {"page_id": "int32", "events": "int64", "views": "int64", "adds": "int64",
-             "abandoned": "int64", "purchases": "int64"}
-        )[["page_id", "events", "views", "adds", "abandoned", "purchases"]]
+    out = {"page_id": [], "abandoned": [], "purchases": []}
+    for page in set(before) | set(after):
+        ab = after.get(page, (0, 0))[0] - before.get(page, (0, 0))[0]
+        pu = after.get(page, (0, 0))[1] - before.get(page, (0, 0))[1]
+        if ab or pu:
+            out["page_id"].append(page)
+            out["abandoned"].append(ab)
+            out["purchases"].append(pu)
+    if out["page_id"]:
+        yield pd.DataFrame(out).astype({"page_id": "int32", "abandoned": "int64", "purchases": "int64"})
 
 
 def funnel_from_totals(totals: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -158,9 +147,24 @@ def start_funnel_stream(
     pages = catalogue.select("page_id", F.col("product_id").isNotNull().alias("is_product"))
     events = stream_table(spark, events_path, "web_events", max_files_per_trigger)
     known = events.select("visit_id", "page_id", "event_type").join(pages, "page_id")
-    changes = known.groupBy("visit_id").applyInPandasWithState(
-        visit_changes, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    t = F.col("event_type")
+    # Only adds on product pages and purchases change a visit's judged contribution, so only visits
+    # with such events reach the per-visit state; views and event counts are added directly.
+    judged = (
+        known.filter(((t == ADD) & F.col("is_product")) | (t == PURCHASE))
+        .groupBy("visit_id")
+        .applyInPandasWithState(visit_changes, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        .select("page_id", *[F.lit(0).cast("bigint").alias(c) for c in ("events", "views", "adds")], "abandoned", "purchases")
+    )
+    additive = known.filter("is_product").select(
+        "page_id",
+        F.lit(1).cast("bigint").alias("events"),
+        (t == VIEW).cast("bigint").alias("views"),
+        (t == ADD).cast("bigint").alias("adds"),
+        F.lit(0).cast("bigint").alias("abandoned"),
+        F.lit(0).cast("bigint").alias("purchases"),
     )
+    changes = additive.unionByName(judged)
     log_dir = os.path.join(folder, "changes")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
