@@ -196,7 +196,8 @@ def reallocation_days(alloc: DataFrame, region_names: DataFrame) -> DataFrame:
 
     Each closed allocation (its end date is not the open-ended 9999-12-31) lasts
     ``end_date - start_date`` days. Per region: ``allocations``, ``mean_days`` (exact, 2 places) and
-    the median, 80th and 95th percentiles with linear interpolation. The exact ``percentile``
+    the median, 80th and 95th percentiles with linear interpolation, to 2 places (interpolated day
+    counts are multiples of 0.05, so the rounding is exact). The exact ``percentile``
     aggregate keeps one counter per distinct day count, and day counts are bounded by the calendar,
     so its memory does not grow with the number of allocations.
     """
@@ -206,9 +207,9 @@ def reallocation_days(alloc: DataFrame, region_names: DataFrame) -> DataFrame:
     per_region = closed.groupBy("region_id").agg(
         F.count("*").alias("allocations"),
         ratio(F.sum("days"), F.count("*"), 2, 12).alias("mean_days"),
-        F.percentile("days", F.lit(0.5)).alias("median_days"),
-        F.percentile("days", F.lit(0.8)).alias("p80_days"),
-        F.percentile("days", F.lit(0.95)).alias("p95_days"),
+        F.round(F.percentile("days", F.lit(0.5)), 2).cast("decimal(12,2)").alias("median_days"),
+        F.round(F.percentile("days", F.lit(0.8)), 2).cast("decimal(12,2)").alias("p80_days"),
+        F.round(F.percentile("days", F.lit(0.95)), 2).cast("decimal(12,2)").alias("p95_days"),
     )
     return per_region.join(region_names, "region_id", "left").select(
         "region_id", "region_name", "allocations", "mean_days", "median_days", "p80_days", "p95_days"
@@ -224,8 +225,8 @@ s AS (SELECT region_id, CAST(count(*) AS HUGEINT) AS n, CAST(sum(days) AS HUGEIN
       FROM c GROUP BY 1)
 SELECT s.region_id, r.r_name AS region_name, CAST(n AS BIGINT) AS allocations,
        CAST(CAST(sign(t) * ((2 * abs(t) * 100 + n) // (2 * n)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(12,2)) AS mean_days,
-       CAST(median_days AS DOUBLE) AS median_days, CAST(p80_days AS DOUBLE) AS p80_days,
-       CAST(p95_days AS DOUBLE) AS p95_days
+       CAST(round(median_days, 2) AS DECIMAL(12,2)) AS median_days, CAST(round(p80_days, 2) AS DECIMAL(12,2)) AS p80_days,
+       CAST(round(p95_days, 2) AS DECIMAL(12,2)) AS p95_days
 FROM s LEFT JOIN region r ON s.region_id = r.r_regionkey
 """
 
