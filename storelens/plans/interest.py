@@ -274,3 +274,41 @@ FROM k LEFT JOIN n USING (interest_id) WHERE lo <= 10
 
 def top_composition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_composition(clean(metrics(spark, data_dir)), interest_map(spark, data_dir))
+
+
+def low_coverage_rows(cleaned: DataFrame, threshold: float = 90.0) -> DataFrame:
+    """Metric rows that removing low-coverage interests would drop.
+
+    ``threshold_months`` is the largest month count whose rounded cumulative share exceeds
+    ``threshold`` (the first bucket to pass it, counting from the most months down). Interests
+    present in fewer months are low-coverage: ``interests`` counts them and ``records`` their metric
+    rows (every row with their id, dated or not). No row when no bucket passes the threshold.
+    """
+    curve = coverage_curve(cleaned)
+    cut = curve.filter(F.col("cumulative") > threshold).agg(F.max("months")).scalar()
+    per_id = period_coverage(_dated(cleaned), "interest_id", "month_year", out="months")
+    rows_per_id = cleaned.groupBy("interest_id").agg(F.count("*").alias("rows"))
+    low = per_id.join(rows_per_id, "interest_id").filter(F.col("months") < cut)
+    totals = low.agg(F.count("*").alias("interests"), F.coalesce(F.sum("rows"), F.lit(0)).alias("records"))
+    return (
+        totals.withColumn("threshold_months", cut)
+        .filter(F.col("threshold_months").isNotNull())
+        .select("threshold_months", "interests", "records")
+    )
+
+
+INTEREST_LOW_COVERAGE_ROWS_SQL = f"""
+WITH x AS ({INTEREST_CLEAN_SQL}),
+k AS ({INTEREST_COVERAGE_CURVE_SQL}),
+t AS (SELECT max(months) AS threshold_months FROM k WHERE cumulative > 90.00),
+m AS (SELECT interest_id, count(DISTINCT month_year) AS months FROM x WHERE month_year IS NOT NULL GROUP BY 1),
+r AS (SELECT interest_id, count(*) AS rows FROM x GROUP BY 1)
+SELECT t.threshold_months, CAST(count(m.interest_id) AS BIGINT) AS interests, CAST(coalesce(sum(r.rows), 0) AS BIGINT) AS records
+FROM t LEFT JOIN m ON m.months < t.threshold_months LEFT JOIN r ON r.interest_id = m.interest_id
+WHERE t.threshold_months IS NOT NULL
+GROUP BY 1
+"""
+
+
+def low_coverage_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return low_coverage_rows(clean(metrics(spark, data_dir)))

@@ -6,6 +6,7 @@ from tests.oracle import assert_matches
 CASES = [
     (ledger.reallocation_days_job, ledger.LEDGER_REALLOCATION_DAYS_SQL),
     (interest.top_composition_job, interest.INTEREST_TOP_COMPOSITION_SQL),
+    (interest.low_coverage_rows_job, interest.INTEREST_LOW_COVERAGE_ROWS_SQL),
 ]
 
 
