@@ -83,7 +83,12 @@ class TableStore:
         configured = spark.conf.get(OUTPUT_DIR_KEY, None)
         if configured:
             return configured
-        checkpoint = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+        try:
+            checkpoint = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            # Sessions without a local SparkContext (Spark Connect) expose only the setting.
+            checkpoint = None
+        checkpoint = checkpoint or spark.conf.get("spark.checkpoint.dir", None)
         if checkpoint:
             return os.path.join(checkpoint.rstrip("/"), "tables")
         return os.path.join(spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "storelens")
