@@ -57,3 +57,20 @@ def test_balance_stream_equals_batch_after_restart(spark, odd_dir):
     streamed = current_balances(spark, os.path.join(folder, "balances"))
     batch = ledger.closing_balance(ledger.transactions(spark, odd_dir))
     assert _rows(streamed) == _rows(batch)
+
+
+def test_funnel_stream_with_state_horizon(spark, odd_dir):
+    """Files arriving in time order with a 10-day horizon: finished visits are evicted, result unchanged."""
+    scratch = tempfile.mkdtemp(prefix="funnel-horizon-")
+    src = os.path.join(odd_dir, "web_events.parquet")
+    files = _split(src, os.path.join(scratch, "in"), 3, "event_time")
+    for path, table in files:
+        pq.write_table(table, path)
+    catalogue = read_table(spark, odd_dir, "page_hierarchy")
+    folder = os.path.join(scratch, "out")
+    start_funnel_stream(
+        spark, os.path.join(scratch, "in"), catalogue, folder, max_files_per_trigger=1, horizon_days=10
+    ).awaitTermination()
+    streamed = read_funnel(spark, folder, catalogue)
+    batch = click.product_funnel(click.events(spark, odd_dir), catalogue)
+    assert _rows(streamed) == _rows(batch)
