@@ -36,9 +36,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+BROADCAST_LITERAL_ROWS = 10_000
+
+
 def values(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
-    """A small literal table with a declared schema (lookups such as plan names)."""
-    return spark.createDataFrame([tuple(r) for r in rows], ddl)
+    """A small literal table with a declared schema (lookups such as plan names).
+
+    Rows built on the driver carry no size statistics, so the planner cannot see that they are
+    small; their count is known here, and up to ``BROADCAST_LITERAL_ROWS`` rows are marked for
+    broadcast.
+    """
+    rows = [tuple(r) for r in rows]
+    df = spark.createDataFrame(rows, ddl)
+    return F.broadcast(df) if len(rows) <= BROADCAST_LITERAL_ROWS else df
 
 
 def update_where(df: DataFrame, col: str, value: Column, where: Column | None = None) -> DataFrame:
