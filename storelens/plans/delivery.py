@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions.dates import sunday_week
 from storelens.functions.numbers import percent, ratio
 from storelens.functions.text import explode_list, is_missing, normalize_missing, split_ids, strip_units
 from storelens.operators.ranking import best_per_group, top_k
@@ -124,23 +125,22 @@ def delivered_orders(typed: DataFrame) -> DataFrame:
     return typed.filter("delivered").select("order_id").distinct()
 
 
+def _topping_ids(df: DataFrame, keep: list[str]) -> DataFrame:
+    """``kind`` ('exclusion' or 'extra') and ``topping_id`` per listed id, with the ``keep`` columns."""
+    lists = F.array(
+        F.struct(F.lit("exclusion").alias("kind"), split_ids("exclusions").alias("ids")),
+        F.struct(F.lit("extra").alias("kind"), split_ids("extras").alias("ids")),
+    )
+    per_list = df.select(*keep, F.explode(lists).alias("_l"))
+    return per_list.select(F.col("_l.kind").alias("kind"), *keep, F.explode("_l.ids").alias("topping_id"))
+
+
 def topping_bridges(lines: DataFrame) -> DataFrame:
     """One row per topping id in each line's exclusions and extras lists, with ``kind``.
 
     Lists are split on commas and blanks; non-numeric pieces are dropped; repeats are kept.
     """
-    both = lines.select(
-        "order_id",
-        "pizza_id",
-        F.array(
-            F.struct(F.lit("exclusion").alias("kind"), split_ids("exclusions").alias("ids")),
-            F.struct(F.lit("extra").alias("kind"), split_ids("extras").alias("ids")),
-        ).alias("_lists"),
-    )
-    per_list = both.select("order_id", "pizza_id", F.explode("_lists").alias("_l"))
-    return per_list.select(
-        F.col("_l.kind").alias("kind"), "order_id", "pizza_id", F.explode("_l.ids").alias("topping_id")
-    )
+    return _topping_ids(lines, ["order_id", "pizza_id"])
 
 
 DELIVERY_TOPPING_BRIDGES_SQL = r"""
@@ -449,8 +449,7 @@ def top_toppings(lines: DataFrame, topping_names: DataFrame) -> DataFrame:
     explode run once per distinct text rather than once per line.
     """
     per_text = lines.groupBy("exclusions", "extras").agg(F.count("*").alias("n"))
-    bridged = topping_bridges(per_text.withColumn("order_id", F.lit(None)).withColumn("pizza_id", F.col("n")))
-    counts = bridged.groupBy("kind", "topping_id").agg(F.sum(F.col("pizza_id").cast("bigint")).alias("times"))
+    counts = _topping_ids(per_text, ["n"]).groupBy("kind", "topping_id").agg(F.sum("n").alias("times"))
     best = best_per_group(counts, ["kind"], [F.col("times").desc(), F.col("topping_id").asc()])
     names = topping_names.select("topping_id", "topping_name")
     return best.join(names, "topping_id", "left").select("kind", "topping_id", "topping_name", "times")
@@ -575,7 +574,5 @@ def orphan_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_signups(runners: DataFrame, anchor) -> DataFrame:
     """Runners registered per Sunday-based week, counted from the week of ``anchor`` as week 1."""
-    from storelens.functions.dates import sunday_week
-
     week = sunday_week("registration_date") - sunday_week(F.lit(anchor)) + 1
     return runners.groupBy(week.cast("int").alias("week")).agg(F.count("*").alias("runners"))
