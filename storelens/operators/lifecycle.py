@@ -61,11 +61,24 @@ def transitions(
 def state_at(df: DataFrame, key: str, start: str, state: str, when: Column) -> DataFrame:
     """The row in force on ``when`` per entity: the latest row starting on or before it.
 
-    ``max`` over a ``(start, state)`` struct is an aggregation with a map-side step, so an entity
-    with a long history is reduced before the shuffle. Entities whose first row starts later have
-    no row.
+    Ties on the start are settled by the larger ``state``. It is an aggregation with a map-side
+    step, so an entity with a long history is reduced before the shuffle. For a date ``start`` and
+    an integer ``state`` the pair is packed into one exactly ordered long (days in the high 32 bits,
+    the state offset to unsigned in the low 32 bits), so Spark runs a hash aggregation; other types
+    take the maximum of a ``(start, state)`` struct. Entities whose first row starts later have no row.
     """
-    latest = df.filter(F.col(start) <= when).groupBy(key).agg(F.max(F.struct(start, state)).alias("_s"))
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    eligible = df.filter(F.col(start) <= when)
+    if types.get(start) == "date" and types.get(state) == "int":
+        days = F.unix_date(F.col(start)).cast("bigint")
+        packed = F.shiftleft(days, 32) + (F.col(state).cast("bigint") + 2**31)
+        latest = eligible.groupBy(key).agg(F.max(packed).alias("_p"))
+        return latest.select(
+            key,
+            F.date_from_unix_date(F.shiftright("_p", 32).cast("int")).alias(start),
+            (F.col("_p").bitwiseAND(F.lit(0xFFFFFFFF)) - 2**31).cast("int").alias(state),
+        )
+    latest = eligible.groupBy(key).agg(F.max(F.struct(start, state)).alias("_s"))
     return latest.select(key, F.col(f"_s.{start}").alias(start), F.col(f"_s.{state}").alias(state))
 
 

@@ -195,3 +195,13 @@ def test_with_calendar(spark):
     rows = {r["v"]: tuple(r) for r in with_calendar(df, "wd").collect()}
     assert rows[1] == (1, D(2023, 6, 12), 24, 6, 2023)
     assert rows[2] == (2, None, None, None, None)
+
+
+def test_state_at_packed_and_struct_paths_agree(spark):
+    rows = [(1, 7, D(1969, 12, 30)), (1, -3, D(1969, 12, 31)), (1, 2147483647, D(1969, 12, 31)),
+            (2, -2147483648, D(2024, 2, 29)), (2, 5, D(2024, 3, 1)), (3, 1, None)]
+    df = spark.createDataFrame(rows, "c INT, s INT, d DATE")
+    packed = sorted(tuple(r) for r in state_at(df, "c", "d", "s", F.lit(D(2024, 2, 29))).collect())
+    as_long = df.withColumn("s", F.col("s").cast("bigint"))
+    generic = sorted(tuple(r) for r in state_at(as_long, "c", "d", "s", F.lit(D(2024, 2, 29))).collect())
+    assert packed == generic == [(1, D(1969, 12, 31), 2147483647), (2, D(2024, 2, 29), -2147483648)]
