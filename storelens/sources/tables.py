@@ -93,12 +93,15 @@ class TableStore:
         configured = spark.conf.get(OUTPUT_DIR_KEY, None)
         if configured:
             return configured
-        try:
-            checkpoint = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            # Sessions without a local SparkContext (Spark Connect) expose only the setting.
-            checkpoint = None
-        checkpoint = checkpoint or spark.conf.get("spark.checkpoint.dir", None)
+        # The configured folder is stable across sessions (the context's own checkpoint folder gets
+        # a fresh subfolder per session), so streams and tables written under it survive restarts.
+        checkpoint = spark.conf.get("spark.checkpoint.dir", None)
+        if not checkpoint:
+            try:
+                checkpoint = spark.sparkContext.getCheckpointDir()
+            except Exception:
+                # Sessions without a local SparkContext (Spark Connect) expose only the setting.
+                checkpoint = None
         if checkpoint:
             return os.path.join(checkpoint.rstrip("/"), "tables")
         return os.path.join(spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "storelens")
