@@ -80,3 +80,19 @@ def test_recode_first_match_wins_case_ignored(spark):
     assert _one(spark, recode("s", rules, "unknown"), rows, "s STRING") == [
         "Young", "Middle", "Old", "unknown", "unknown", "Young",
     ]
+
+
+def test_money_formats(spark):
+    from storelens.functions import money
+
+    rows = [(Decimal("1200"),), (Decimal("2.345"),), (Decimal("1234567.891"),), (None,)]
+    assert _one(spark, money("x"), rows, "x DECIMAL(20,3)") == ["$1,200.00", "$2.35", "$1,234,567.89", None]
+    assert _one(spark, money("x", "plain"), [(12,), (0,)], "x BIGINT") == ["$ 12", "$ 0"]
+
+
+def test_register_view_names_a_result(spark):
+    from storelens.sources.tables import register_view
+
+    df = spark.createDataFrame([(1,), (2,)], "k INT")
+    register_view(df, "storelens_test_view")
+    assert spark.sql("SELECT sum(k) FROM storelens_test_view").collect()[0][0] == 3
