@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,10 +65,45 @@ def first_by(df: DataFrame, by: Sequence[str], order: Sequence[str], keep: Seque
     """One row per group: the row with the smallest ``order`` tuple, with its ``keep`` columns.
 
     NULLs in an ``order`` column sort last. ``min`` over a struct is an ordinary aggregate with a
-    map-side partial step, so it is safe on hot groups, unlike a window over the raw rows.
+    map-side partial step, so it is safe on hot groups, unlike a window over the raw rows. A
+    ``(date, integer)`` order with nothing else kept is packed into one exactly ordered
+    ``decimal(38,0)`` so that Spark runs a hash aggregation instead of sorting.
     """
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    if not keep and len(order) == 2 and types.get(order[0]) == "date" and types.get(order[1]) in ("int", "bigint"):
+        return _first_by_packed(df, by, order[0], order[1], types[order[1]])
     fields = []
     for i, c in enumerate(order):
         fields += [F.col(c).isNull().alias(f"_null{i}"), F.col(c)]
     packed = F.min(F.struct(*fields, *[F.col(c) for c in keep])).alias("_first")
     return df.groupBy(*by).agg(packed).select(*by, *[F.col(f"_first.{c}").alias(c) for c in (*order, *keep)])
+
+
+# Packing of a (date, integer) pair into one decimal(38,0) that orders exactly like the pair, NULLs last:
+# days since 0001-01-01 (plus one) in the high part, the integer offset to unsigned in the low 65 bits.
+_DAY_OFFSET = 719_163
+_NULL_DAY = 4_194_303
+_LOW = 2**65
+_NULL_LOW = 2**64
+_SIGN = 2**63
+
+
+def _wide(value: int):
+    return F.lit(Decimal(value)).cast("decimal(38,0)")
+
+
+def _first_by_packed(df: DataFrame, by: Sequence[str], day: str, number: str, number_type: str) -> DataFrame:
+    wide = "decimal(38,0)"
+    dk = F.when(F.col(day).isNull(), F.lit(_NULL_DAY)).otherwise(F.unix_date(F.col(day)) + _DAY_OFFSET)
+    nk = F.when(F.col(number).isNull(), _wide(_NULL_LOW)).otherwise(
+        F.col(number).cast(wide) + _wide(_SIGN)
+    )
+    packed = dk.cast(wide) * _wide(_LOW) + nk
+    first = df.groupBy(*by).agg(F.min(packed).alias("_k"))
+    low = F.pmod(F.col("_k"), _wide(_LOW))
+    high = ((F.col("_k") - low) / _wide(_LOW)).cast("int")
+    return first.select(
+        *by,
+        F.when(high != _NULL_DAY, F.date_from_unix_date(high - _DAY_OFFSET)).alias(day),
+        F.when(low != _wide(_NULL_LOW), (low - _wide(_SIGN)).cast(number_type)).alias(number),
+    )

@@ -205,3 +205,17 @@ def test_state_at_packed_and_struct_paths_agree(spark):
     as_long = df.withColumn("s", F.col("s").cast("bigint"))
     generic = sorted(tuple(r) for r in state_at(as_long, "c", "d", "s", F.lit(D(2024, 2, 29))).collect())
     assert packed == generic == [(1, D(1969, 12, 31), 2147483647), (2, D(2024, 2, 29), -2147483648)]
+
+
+def test_first_by_packed_path_matches_struct_path(spark):
+    rows = [(1, None, 5), (1, D(2024, 1, 2), 9), (1, D(2024, 1, 2), -3), (2, None, None), (2, None, 4),
+            (3, D(1, 1, 1), 9223372036854775807), (3, D(1, 1, 1), -9223372036854775808), (4, D(9999, 12, 31), None)]
+    df = spark.createDataFrame(rows, "k INT, d DATE, p BIGINT")
+    packed = sorted(first_by(df, ["k"], ["d", "p"], []).collect(), key=lambda r: r["k"])
+    generic = sorted(first_by(df.withColumn("p", F.col("p").cast("string")), ["k"], ["d", "p"], []).collect(), key=lambda r: r["k"])
+    assert [tuple(r) for r in packed] == [
+        (1, D(2024, 1, 2), -3), (2, None, 4), (3, D(1, 1, 1), -9223372036854775808), (4, D(9999, 12, 31), None),
+    ]
+    assert [(r["k"], r["d"]) for r in generic] == [(r[0], r[1]) for r in packed]
+    plan = first_by(df, ["k"], ["d", "p"], [])._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
