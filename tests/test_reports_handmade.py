@@ -161,3 +161,37 @@ def test_basket_ties_null_member_and_half_cent(spark):
     assert basket.discount_amount(lines).collect()[0][0] == Decimal("1.50")
     avg = basket.transaction_averages(lines).collect()[0]
     assert (avg["products"], avg["discount"]) == (Decimal("1"), Decimal("0.50"))
+
+
+def test_reallocation_days_percentiles(spark):
+    from storelens.plans import ledger as ledger_plans
+
+    alloc = spark.createDataFrame(
+        [(1, 0, 1, D(2023, 1, 1), D(2023, 1, 11)), (2, 0, 2, D(2023, 1, 1), D(2023, 1, 21)),
+         (3, 0, 1, D(2023, 1, 1), D(2023, 1, 31)), (4, 0, 3, D(2023, 1, 1), D(9999, 12, 31)),
+         (5, 1, 1, D(2023, 1, 1), D(2023, 1, 2))],
+        "customer_id BIGINT, region_id INT, node_id INT, start_date DATE, end_date DATE",
+    )
+    names = spark.createDataFrame([(0, "NORTH")], "region_id INT, region_name STRING")
+    rows = {r["region_id"]: tuple(r) for r in ledger_plans.reallocation_days(alloc, names).collect()}
+    # Region 0: closed stays of 10, 20 and 30 days; the open allocation is left out.
+    assert rows[0] == (0, "NORTH", 3, Decimal("20.00"), Decimal("20.00"), Decimal("26.00"), Decimal("29.00"))
+    assert rows[1] == (1, None, 1, Decimal("1.00"), Decimal("1.00"), Decimal("1.00"), Decimal("1.00"))
+
+
+def test_low_coverage_rows(spark):
+    from storelens.plans import interest as interest_plans
+
+    # Interest 1 in three months, 2 in two, 3 and 4 in one; one undated row of 4.
+    rows = [(m, 2023, None, i, 1.0, 1.0, 1, 1.0) for i, months in ((1, 3), (2, 2), (3, 1), (4, 1)) for m in range(1, months + 1)]
+    rows.append((None, None, None, 4, 1.0, 1.0, 1, 1.0))
+    raw = spark.createDataFrame(
+        rows, "_month INT, _year INT, month_year STRING, interest_id BIGINT, composition DOUBLE, index_value DOUBLE, "
+        "ranking INT, percentile_ranking DOUBLE",
+    )
+    cleaned = interest_plans.clean(raw)
+    # Cumulative from the top: 3 months 25%, 2 months 50%, 1 month 100%; the first past 90 is 1 month.
+    assert [tuple(r) for r in interest_plans.low_coverage_rows(cleaned).collect()] == [(1, 0, 0)]
+    # Past 40 percent first at 2 months: interests 3 and 4 lie below, with 1 + 2 rows.
+    assert [tuple(r) for r in interest_plans.low_coverage_rows(cleaned, threshold=40.0).collect()] == [(2, 2, 3)]
+    assert interest_plans.low_coverage_rows(cleaned, threshold=100.0).collect() == []
