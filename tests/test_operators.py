@@ -219,3 +219,17 @@ def test_first_by_packed_path_matches_struct_path(spark):
     assert [(r["k"], r["d"]) for r in generic] == [(r[0], r[1]) for r in packed]
     plan = first_by(df, ["k"], ["d", "p"], [])._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan
+
+
+def test_table_store_round_trip(spark, tmp_path):
+    from storelens.sources.tables import TableStore
+
+    store = TableStore(spark, str(tmp_path / "tables"))
+    df = spark.createDataFrame(
+        [(2023, "a", None), (2024, "b", 1.5), (2023, "a", None), (None, "c", 2.0)], "year INT, k STRING, v DOUBLE"
+    )
+    stored = store.write(df, "t", partition_by=["year"])
+    assert stored.columns == df.columns
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    again = store.write(df.filter("k = 'b'"), "t")
+    assert [tuple(r) for r in again.collect()] == [(2024, "b", 1.5)]
