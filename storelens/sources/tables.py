@@ -8,6 +8,7 @@ are projections and filters here, so they stay in the lazy plan.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,13 +76,15 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
 
 
 class TableStore:
-    """Where derived tables are written.
+    """Where derived tables are written: a folder that every executor and the driver can reach.
 
-    The folder is, in order of preference: the session setting ``storelens.output.dir``; a
-    ``tables`` folder under the checkpoint directory the cluster names in ``spark.checkpoint.dir``;
-    a ``storelens`` folder under the session's warehouse directory. All three are shared folders
-    every executor can reach on a cluster. Writes overwrite the named table, so a re-run after a
-    lost executor or a failed job produces the same table again.
+    The folder is the session setting ``storelens.output.dir``, or else a ``tables`` folder under the
+    checkpoint directory (``spark.checkpoint.dir``, or the one set on the context). A session that names
+    neither gets an error, because a machine-local default would lose data on a cluster.
+
+    Every write goes to a new version folder of the table, so results of earlier writes stay readable,
+    and a failed or repeated job never leaves a half-written table behind. The table's name then stands for
+    the newest version in this session.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -102,13 +105,19 @@ class TableStore:
             except Exception:
                 # Sessions without a local SparkContext (Spark Connect) expose only the setting.
                 checkpoint = None
-        if checkpoint:
-            return os.path.join(checkpoint.rstrip("/"), "tables")
-        return os.path.join(spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "storelens")
+        if not checkpoint:
+            raise ValueError(
+                f"Derived tables need a folder that all executors share: set {OUTPUT_DIR_KEY} or spark.checkpoint.dir."
+            )
+        return os.path.join(checkpoint.rstrip("/"), "tables")
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    def new_folder(self, name: str) -> str:
+        """A path below table ``name`` that no earlier write has used."""
+        return os.path.join(self.path(name), f"v-{uuid.uuid4().hex}")
+
     def write(
         self,
         df: DataFrame,
@@ -116,7 +125,7 @@ class TableStore:
         partition_by: Iterable[str] = (),
         sort_within: Iterable[str] = (),
     ) -> DataFrame:
-        """Write ``df`` as table ``name`` (overwriting it) and return the stored table.
+        """Write ``df`` as the newest version of table ``name`` and return the stored rows.
 
         With ``partition_by``, every task writes its own rows into the partition folders; rows are
         sorted by the partition columns within each task so a task keeps one file open at a time.
@@ -127,17 +136,14 @@ class TableStore:
         out = df
         if partition_by or sort_within:
             out = out.sortWithinPartitions(*partition_by, *sort_within)
-        writer = out.write.mode("overwrite")
+        writer = out.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name, df.schema)
-
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        stored = reader.parquet(self.path(name))
-        if schema is not None:
-            stored = stored.select(*[F.col(f.name) for f in schema.fields])
-        return stored
+        folder = self.new_folder(name)
+        writer.parquet(folder)
+        stored = self.spark.read.schema(df.schema).parquet(folder).select(*[F.col(f"`{c}`") for c in df.columns])
+        return register_view(stored, name)
+
+    def read(self, name: str) -> DataFrame:
+        """The newest version that this session wrote of table ``name``."""
+        return self.spark.table(name)
