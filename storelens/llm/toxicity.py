@@ -30,8 +30,8 @@ from storelens.llm.workers import CACHED_WORDS, worker_state
 from storelens.sources.tables import read_table
 
 #: Labelled documents that a model is trained on, at most. Scoring covers every document.
-TRAINING_DOCUMENTS = 6000
-LANDMARKS = 200
+TRAINING_DOCUMENTS = 4000
+LANDMARKS = 120
 SHARPNESS = 3
 #: Words less similar than this count as unlike.
 FLOOR = 0.65
@@ -151,20 +151,26 @@ class StringKernel:
 class ToxicityModel:
     """A fitted machine. ``curve`` turns a document's evidence into a probability."""
 
-    kernel: StringKernel
-    weights: object  # of each landmark
+    landmarks: list[str]
+    weights: list[float]  # of each landmark
     curve: tuple[float, float]
 
+    def __post_init__(self) -> None:
+        self.kernel = StringKernel.of(self.landmarks)
+
     def scores(self, texts: list[str | None], known: dict[str, float]) -> list[float]:
         """A score from 0 to 1 per text. ``known`` keeps what single words add, from call to call."""
         import math
 
+        import numpy as np
+
         split = [sentences(t) for t in texts]
         if len(known) > CACHED_WORDS:
             known.clear()
         new = list({w for s in split for words in s for w in words if w not in known})
         known.update(dict.fromkeys(new, 0.0))
-        known.update((word, float(values @ self.weights)) for word, values in self.kernel.similar(new))
+        weights = np.array(self.weights)
+        known.update((word, float(values @ weights)) for word, values in self.kernel.similar(new))
         slope, offset = self.curve
         sums = (evidence(sum(map(known.__getitem__, words)) for words in s) for s in split)
         return [1 / (1 + math.exp(-max(-30.0, min(30.0, slope * x + offset)))) for x in sums]
@@ -226,7 +232,8 @@ def train(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     labels = np.array(toxic, dtype=bool)
     split = [[[*map(sys.intern, words)] for words in sentences(t)] for t in texts]
     tied = landmark_words(split, labels)
-    kernel = StringKernel.of(list(tied) or ["-"])
+    landmarks = list(tied) or ["-"]
+    kernel = StringKernel.of(landmarks)
     like = dict(kernel.similar(list({w for doc in split for words in doc for w in words})))
     # Sentences without a word like a landmark are all alike: one row with their number as its cost.
     owner, rows, blank = [], [], 0
@@ -259,7 +266,7 @@ def train(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
         sums = np.array([evidence(x) for x in totals])
     else:
         sums = np.zeros(len(split))
-    return ToxicityModel(kernel, weights.astype("f4"), fit_curve(sums, labels.astype(float)))
+    return ToxicityModel(landmarks, weights.tolist(), fit_curve(sums, labels.astype(float)))
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -270,6 +277,24 @@ def training_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id")
     return found.groupBy(id_col).agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
 
 
+def fitted_model(sample: DataFrame) -> tuple[list[str], list[float], list[float]]:
+    """The parts of a model trained on a bounded sample (id, text, toxic), in one task, which spares the driver the texts."""
+
+    def fit(batches):
+        import pandas as pd
+
+        # Sorted, so that the model doesn't depend on the order in which tasks end.
+        rows = pd.concat([b.iloc[:, 1:].set_index(b.iloc[:, 0]) for b in batches]).sort_index()
+        model = train(rows["text"].tolist(), rows["toxic"].tolist())
+        yield pd.DataFrame({"landmarks": [model.landmarks], "weights": [model.weights], "curve": [list(model.curve)]})
+
+    # The empty row keeps the task alive where nothing is labelled.
+    some = sample.select(F.col(sample.columns[0]).cast("string"), "text", F.col("toxic").cast("int"))
+    some = some.union(sample.sparkSession.createDataFrame([(None, None, 0)], some.schema)).coalesce(1)
+    model = some.mapInPandas(fit, "landmarks array<string>, weights array<double>, curve array<double>").first()
+    return model.landmarks, model.weights, model.curve
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with a score from 0 to 1 of each text; 1 is most likely toxic.
 
@@ -278,19 +303,18 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     replaced.
     """
     texts = docs.select(F.col(id_col), F.col(text_col).alias("text"))
-    # Sorted, so that the model doesn't depend on the order in which tasks end.
-    sample = sorted(training_sample(texts, labels, id_col).collect(), key=lambda r: r[0])
-    shared = docs.sparkSession.sparkContext.broadcast(train([r.text for r in sample], [r.toxic for r in sample]))
+    shared = docs.sparkSession.sparkContext.broadcast(fitted_model(training_sample(texts, labels, id_col)))
     name = f"toxicity words {uuid.uuid4().hex}"
 
     @F.pandas_udf("double")
     def score(texts):
         import pandas as pd
 
-        known = worker_state().setdefault(name, {})
+        model, known = worker_state().setdefault(name, None) or (ToxicityModel(*shared.value), {})
+        worker_state()[name] = model, known
         found = []
         for at in range(0, len(texts), 500):
-            found += shared.value.scores(texts.iloc[at : at + 500].tolist(), known)
+            found += model.scores(texts.iloc[at : at + 500].tolist(), known)
         return pd.Series(found, dtype="float64")
 
     return docs.withColumn("score", score(F.col(text_col)))
