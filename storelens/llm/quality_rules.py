@@ -29,10 +29,10 @@ def rules() -> dict[str, Column]:
         "few_words": F.col("n_words") < 50,
         "repeated_words": 100 * F.col("n_repeat_words") > 50 * F.col("n_words"),
         "symbols": share("n_symbols", "n_words") > 0.5,
-        "repeated_lines": share("n_dup_lines", "n_lines") > 0.3,
+        "repeated_lines": share("n_dup_lines", "n_lines") > 0.5,
         "word_length": ~(share("word_chars", "n_words").between(2, 15)),
         "capitals": share("n_capitals", "word_chars") > 0.5,
-        "one_word": share("n_top_word", "n_words") > 0.3,
+        "one_word": share("n_top_word", "n_words") > 0.4,
     }
 
 

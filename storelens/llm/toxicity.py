@@ -310,8 +310,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     def score(texts):
         import pandas as pd
 
-        model, known = worker_state().setdefault(name, None) or (ToxicityModel(*shared.value), {})
-        worker_state()[name] = model, known
+        model, known = worker_state(name, lambda: (ToxicityModel(*shared.value), {}))
         found = []
         for at in range(0, len(texts), 500):
             found += model.scores(texts.iloc[at : at + 500].tolist(), known)

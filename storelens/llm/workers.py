@@ -10,9 +10,13 @@ import types
 CACHED_WORDS = 400_000
 
 
-def worker_state() -> dict:
-    """A dictionary that lives as long as its Python worker, across the tasks that the worker runs."""
-    return sys.modules.setdefault("_storelens_worker_state", types.ModuleType("_storelens_worker_state")).__dict__
+def worker_state(key, make):
+    """What ``make`` returned for ``key`` in this Python worker, kept across its tasks until another key is asked for."""
+    state = sys.modules.setdefault("_storelens_worker_state", types.ModuleType("_storelens_worker_state")).__dict__
+    if state.get("key") != key:
+        state.update(key=None, value=None)  # frees the memory first
+        state.update(key=key, value=make())
+    return state["value"]
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -33,21 +37,25 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
+        import numpy as np
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
 
     @classmethod
     def of_worker(cls, tokenizer_json: str) -> WordEncoder:
-        state, key = worker_state(), ("encoder", hash(tokenizer_json))
-        if key not in state:
-            state[key] = cls(tokenizer_json)
-        return state[key]
+        return worker_state(("encoder", tokenizer_json), lambda: cls(tokenizer_json))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text, its ids as little-endian unsigned 32-bit integers; nothing for a null or empty text."""
+        return [ids for at in range(0, len(texts), 500) for ids in self._encode(texts[at : at + 500])]
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
@@ -68,6 +76,14 @@ class WordEncoder:
     def _learn(self, words: set[str]) -> None:
         import numpy as np
 
-        new = list(words)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        letters = [w for w in words if w.isalpha()]
+        if letters:
+            # Plain words are encoded in one text and told apart by the tokens that end a word.
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+            if len(ends) == len(letters):
+                raw = ids.tobytes()
+                self.known.update((w, raw[a:b]) for w, a, b in zip(letters, [0, *ends[:-1].tolist()], ends.tolist()))
+        others = [w for w in words if w not in self.known]
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
