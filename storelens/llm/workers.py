@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import sys
 import types
+from unicodedata import is_normalized
 
-#: Words that a worker keeps encoded before it starts afresh: about 100 MB.
-CACHED_WORDS = 400_000
+#: Words that a worker keeps encoded before it starts afresh: about 200 MB.
+CACHED_WORDS = 800_000
 
 
 def worker_state(key, make):
@@ -38,10 +39,15 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str):
         import numpy as np
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # For small letters only: nothing to normalize, and blanks are the only bounds.
+        self.plain = Tokenizer.from_str(tokenizer_json)
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.known: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -59,7 +65,7 @@ class WordEncoder:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        missing = {w for words in split for w in words if w not in self.known}
+        missing = set().union(*split).difference(self.known)
         parts = {w: self._parts(w) for w in missing}
         self._learn({p for pair in parts.values() for p in pair if p not in self.known})
         self.known.update({w: self.known[stem] + self.known[tail] for w, (stem, tail) in parts.items()})
@@ -71,15 +77,16 @@ class WordEncoder:
         stem = word.rstrip(".,!?;:")
         if not stem or not stem[-1].isalpha():
             return word, ""
-        return (stem.lower() if stem.isascii() else stem), word[len(stem):]
+        # These two letters have a small form that depends on their place.
+        return (stem if "\u03a3" in stem or "\u0130" in stem else stem.lower()), word[len(stem):]
 
     def _learn(self, words: set[str]) -> None:
         import numpy as np
 
-        letters = [w for w in words if w.isalpha()]
+        letters = [w for w in words if w.isalpha() and w == w.lower() and is_normalized("NFC", w)]
         if letters:
             # Plain words are encoded in one text and told apart by the tokens that end a word.
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ids = np.array(self.plain.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, dtype="<u4")
             ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
             if len(ends) == len(letters):
                 raw = ids.tobytes()
