@@ -27,9 +27,7 @@ def profile_many(tables: Mapping[str, DataFrame]) -> DataFrame:
     All tables are unpivoted into one stream of ``(table, column, value)`` triples (values as text,
     compared exactly, NULLs kept) and counted per triple by one shuffle with map-side combining, so
     a column dominated by one value is reduced before the shuffle; a second aggregation per column
-    gives rows, NULLs and distinct values. Whole rows are compared through their JSON text (one
-    schema per table, so the text is exact) in a second pipeline that counts distinct rows per
-    table. Two pipelines serve any number of tables.
+    gives rows, NULLs and distinct values. Whole rows are compared by their typed columns, table by table.
     """
     pairs, rows = [], []
     for name, df in tables.items():
@@ -38,7 +36,7 @@ def profile_many(tables: Mapping[str, DataFrame]) -> DataFrame:
             *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols]
         )
         pairs.append(df.select(F.lit(name).alias("table_name"), F.explode(triples).alias("_p")))
-        rows.append(df.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*cols)).alias("_row")))
+        rows.append(df.distinct().agg(F.count("*").alias("_distinct_rows")).withColumn("table_name", F.lit(name)))
     all_pairs = reduce(DataFrame.unionByName, pairs).select("table_name", "_p.column_name", "_p.v")
     per_value = all_pairs.groupBy("table_name", "column_name", "v").agg(F.count("*").alias("n"))
     per_column = per_value.groupBy("table_name", "column_name").agg(
@@ -46,13 +44,7 @@ def profile_many(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
         F.count("v").alias("distinct_values"),
     )
-    distinct_rows = (
-        reduce(DataFrame.unionByName, rows)
-        .groupBy("table_name", "_row")
-        .agg(F.count("*").alias("_n"))
-        .groupBy("table_name")
-        .agg(F.count("*").alias("_distinct_rows"))
-    )
+    distinct_rows = reduce(DataFrame.unionByName, rows)
     return per_column.join(distinct_rows, "table_name").select(
         "table_name",
         "column_name",

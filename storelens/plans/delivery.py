@@ -79,14 +79,14 @@ FROM pizza_orders
 """
 
 
-def typed_runs(runs: DataFrame) -> DataFrame:
+def typed_runs(runs: DataFrame, distance_type: str = "decimal(10,2)") -> DataFrame:
     """Missing markers to NULL first, then units stripped and values typed; adds ``delivered``."""
     cleaned = normalize_missing(runs, ["pickup_time", "distance", "duration", "cancellation"])
     return cleaned.select(
         "order_id",
         "runner_id",
         parse_pickup(F.col("pickup_time")).alias("pickup_time"),
-        strip_units("distance", "decimal(10,2)").alias("distance_km"),
+        strip_units("distance", distance_type).alias("distance_km"),
         strip_units("duration", "int").alias("duration_min"),
         "cancellation",
         F.col("cancellation").isNull().alias("delivered"),
@@ -112,12 +112,12 @@ FROM (SELECT *,
 """
 DELIVERY_CLEAN_RUNS_SQL = _TYPED_RUNS_SQL.replace("{source}", "runner_orders")
 # Runs with exact repeats collapsed, typed: the starting point of most run reports below.
-_RUNS_CTE = "runs AS (" + _TYPED_RUNS_SQL.replace("{source}", "(SELECT DISTINCT * FROM runner_orders)") + ")"
+_RUNS_CTE = "runs AS (" + _TYPED_RUNS_SQL.replace("DECIMAL(10,2)", "DECIMAL(18,6)").replace("{source}", "(SELECT DISTINCT * FROM runner_orders)") + ")"
 
 
 def runs(raw: DataFrame) -> DataFrame:
-    """Typed runs with exact repeated rows counted once."""
-    return typed_runs(raw.distinct())
+    """Typed runs with exact repeated rows counted once and distances to the millimetre, for reports that round once."""
+    return typed_runs(raw.distinct(), "decimal(18,6)")
 
 
 def delivered_orders(typed: DataFrame) -> DataFrame:
@@ -330,18 +330,20 @@ FROM s
 def prep_time_by_size(lines: DataFrame, typed: DataFrame) -> DataFrame:
     """Mean preparation minutes of picked-up orders, grouped by the order's line count.
 
-    An order's wait is the mean over its lines; all orders of one size share the denominator, so the
-    mean of waits is ``sum of minutes / (size * orders)``, computed exactly.
+    An order's wait is the mean over its lines and, where several pickups are recorded, over these. Waits are summed in
+    parts of a minute that up to 16 pickups divide evenly, so the mean is exact.
     """
+    parts = 720_720
     per_time = lines.groupBy("order_id", "order_time").agg(F.count("*").alias("n"))
     picked = typed.filter(F.col("pickup_time").isNotNull()).select("order_id", "pickup_time").distinct()
     pairs = per_time.join(picked, "order_id").withColumn("m", _minutes("order_time", "pickup_time"))
-    per_order = pairs.groupBy("order_id", "pickup_time").agg(
+    per_pickup = pairs.groupBy("order_id", "pickup_time").agg(
         F.sum("n").alias("items"), F.sum(F.col("m").cast("bigint") * F.col("n")).alias("s")
     )
+    per_order = per_pickup.groupBy("order_id", "items").agg(F.expr(f"sum(s) * {parts} div count(*)").alias("s"))
     per_size = per_order.groupBy("items").agg(F.sum("s").alias("s"), F.count("*").alias("orders"))
     return per_size.select(
-        F.col("items").cast("bigint"), ratio(F.col("s"), F.col("items") * F.col("orders"), 2, 12).alias("minutes")
+        F.col("items").cast("bigint"), ratio(F.col("s"), F.col("items") * F.col("orders") * parts, 2, 12).alias("minutes")
     )
 
 
@@ -351,7 +353,8 @@ r AS (SELECT DISTINCT order_id, pickup_time FROM runs WHERE pickup_time IS NOT N
 o AS (SELECT r.order_id, r.pickup_time, count(*) AS items,
              CAST(sum(date_sub('minute', l.order_time, r.pickup_time)) AS HUGEINT) AS s
       FROM pizza_orders l JOIN r ON l.order_id = r.order_id GROUP BY 1, 2),
-z AS (SELECT items, sum(s) AS s, CAST(count(*) AS HUGEINT) * items AS k FROM o GROUP BY items)
+w AS (SELECT order_id, items, sum(s) * 720720 // count(*) AS s FROM o GROUP BY 1, 2),
+z AS (SELECT items, sum(s) AS s, CAST(count(*) AS HUGEINT) * items * 720720 AS k FROM w GROUP BY items)
 SELECT CAST(items AS BIGINT) AS items,
        CAST(CAST(sign(s) * ((2 * abs(s) * 100 + k) // (2 * k)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(12,2)) AS minutes
 FROM z
@@ -362,20 +365,20 @@ def customer_distance(lines: DataFrame, typed: DataFrame) -> DataFrame:
     """Per customer, the mean run distance over ordered items whose run has a distance."""
     per_order = lines.groupBy("order_id", "customer_id").agg(F.count("*").alias("n"))
     with_km = typed.filter(F.col("distance_km").isNotNull()).select(
-        "order_id", (F.col("distance_km") * 100).cast("bigint").alias("cents")
+        "order_id", (F.col("distance_km") * 1_000_000).cast("bigint").alias("mm")
     )
     pairs = per_order.join(with_km, "order_id")
     per_customer = pairs.groupBy("customer_id").agg(
-        F.sum(F.col("cents") * F.col("n")).alias("s"), F.sum("n").alias("k")
+        F.sum(F.col("mm") * F.col("n")).alias("s"), F.sum("n").alias("k")
     )
-    return per_customer.select("customer_id", ratio(F.col("s"), F.col("k") * 100, 2, 12).alias("km"))
+    return per_customer.select("customer_id", ratio(F.col("s"), F.col("k") * 1_000_000, 2, 12).alias("km"))
 
 
 DELIVERY_CUSTOMER_DISTANCE_SQL = f"""
 WITH {_RUNS_CTE},
-p AS (SELECT l.customer_id, CAST(r.distance_km * 100 AS HUGEINT) AS c
+p AS (SELECT l.customer_id, CAST(r.distance_km * 1000000 AS HUGEINT) AS c
       FROM pizza_orders l JOIN runs r ON l.order_id = r.order_id WHERE r.distance_km IS NOT NULL),
-s AS (SELECT customer_id, sum(c) AS s, CAST(count(*) AS HUGEINT) * 100 AS k FROM p GROUP BY 1)
+s AS (SELECT customer_id, sum(c) AS s, CAST(count(*) AS HUGEINT) * 1000000 AS k FROM p GROUP BY 1)
 SELECT customer_id, CAST(CAST((2 * s * 100 + k) // (2 * k) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(12,2)) AS km FROM s
 """
 
@@ -394,14 +397,14 @@ SELECT CAST(max(duration_min) - min(duration_min) AS INTEGER) AS minutes FROM ru
 def speed(typed: DataFrame) -> DataFrame:
     """Per picked-up run: duration in hours, distance and km/h (from unrounded hours)."""
     picked = typed.filter(F.col("pickup_time").isNotNull())
-    cents = (F.col("distance_km") * 100).cast("bigint")
+    mm = (F.col("distance_km") * 1_000_000).cast("bigint")
     minutes = F.col("duration_min").cast("bigint")
     return picked.select(
         "runner_id",
         "order_id",
         ratio(minutes, F.lit(60), 2, 12).alias("hours"),
-        F.col("distance_km").alias("km"),
-        ratio(cents * 60, minutes * 100, 2, 12).alias("kmh"),
+        F.col("distance_km").cast("decimal(10,2)").alias("km"),
+        ratio(mm * 60, minutes * 1_000_000, 2, 12).alias("kmh"),
     )
 
 
@@ -410,10 +413,10 @@ WITH {_RUNS_CTE}
 SELECT runner_id, order_id,
        CAST(CAST((2 * CAST(duration_min AS HUGEINT) * 100 + 60) // 120 AS DECIMAL(38,0)) * 0.01 AS DECIMAL(12,2))
            AS hours,
-       distance_km AS km,
+       CAST(distance_km AS DECIMAL(10,2)) AS km,
        CASE WHEN duration_min <> 0 THEN
-            CAST(CAST(sign(duration_min) * ((2 * CAST(distance_km * 100 AS HUGEINT) * 60 * 100 + abs(duration_min) * 100)
-                      // (2 * abs(duration_min) * 100)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(12,2)) END AS kmh
+            CAST(CAST(sign(duration_min) * ((2 * CAST(distance_km * 1000000 AS HUGEINT) * 60 * 100 + abs(duration_min) * 1000000)
+                      // (2 * abs(CAST(duration_min AS HUGEINT)) * 1000000)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(12,2)) END AS kmh
 FROM runs WHERE pickup_time IS NOT NULL
 """
 

@@ -107,7 +107,7 @@ def start_balance_stream(
 def balance_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``customer_transactions`` from ``data_dir`` into the balance table and return it."""
     path = table_path(data_dir, "customer_transactions")
-    folder = state_folder(TableStore(spark).path("ledger_balance_stream"), os.path.abspath(path))
+    folder = state_folder(spark, TableStore(spark).path("ledger_balance_stream"), path)
     query = start_balance_stream(spark, path, folder)
     query.awaitTermination()
     return current_balances(spark, os.path.join(folder, "balances"))

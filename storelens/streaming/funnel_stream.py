@@ -41,7 +41,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VIEW, ADD, PURCHASE = 1, 2, 3
 DELTA_SCHEMA = "page_id INT, abandoned BIGINT, purchases BIGINT"
-STATE_SCHEMA = "pages ARRAY<INT>, adds ARRAY<BIGINT>, purchases BIGINT, last_ms BIGINT"
+STATE_SCHEMA = "pages ARRAY<INT>, adds ARRAY<BIGINT>, purchases BIGINT"
 
 
 def _judged(adds: dict[int, int], purchases: int) -> dict[int, tuple[int, int]]:
@@ -53,50 +53,34 @@ def _judged(adds: dict[int, int], purchases: int) -> dict[int, tuple[int, int]]:
     return out
 
 
-def visit_changes_factory(horizon_ms: int | None = None):
-    """The per-visit state function; with ``horizon_ms`` it also evicts finished visits.
-
-    With a horizon, each update sets an event-time timeout at the visit's latest event plus the
-    horizon; when the watermark passes it, the visit's state is dropped. Its judged contribution
-    stays in the totals, since no later row of the visit can arrive inside the horizon.
-    """
-
-    def visit_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            pages, adds, purchases, last_ms = state.get
-            counts = {int(p): int(a) for p, a in zip(pages, adds)}
-            purchases, last_ms = int(purchases), int(last_ms)
-        else:
-            counts, purchases, last_ms = {}, 0, 0
-        before = _judged(counts, purchases)
-        for pdf in batches:
-            types = pdf["event_type"].to_numpy()
-            purchases += int((types == PURCHASE).sum())
-            adds_here = (types == ADD) & pdf["is_product"].to_numpy(dtype=bool)
-            for page in pdf["page_id"].to_numpy()[adds_here].tolist():
-                counts[page] = counts.get(page, 0) + 1
-            if len(pdf):
-                last_ms = max(last_ms, int(pdf["_ms"].max()))
-        after = _judged(counts, purchases)
-        state.update((list(counts.keys()), list(counts.values()), purchases, last_ms))
-        if horizon_ms is not None:
-            state.setTimeoutTimestamp(last_ms + horizon_ms)
-
-        out = {"page_id": [], "abandoned": [], "purchases": []}
-        for page in set(before) | set(after):
-            ab = after.get(page, (0, 0))[0] - before.get(page, (0, 0))[0]
-            pu = after.get(page, (0, 0))[1] - before.get(page, (0, 0))[1]
-            if ab or pu:
-                out["page_id"].append(page)
-                out["abandoned"].append(ab)
-                out["purchases"].append(pu)
-        if out["page_id"]:
-            yield pd.DataFrame(out).astype({"page_id": "int32", "abandoned": "int64", "purchases": "int64"})
-
-    return visit_changes
+def visit_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """How a batch of adds and purchases changes what its visit counts for, page by page."""
+    if state.exists:
+        pages, adds, purchases = state.get
+        counts = {int(p): int(a) for p, a in zip(pages, adds)}
+        purchases = int(purchases)
+    else:
+        counts, purchases = {}, 0
+    before = _judged(counts, purchases)
+    for pdf in batches:
+        types = pdf["event_type"].to_numpy()
+        purchases += int((types == PURCHASE).sum())
+        adds_here = (types == ADD) & pdf["is_product"].to_numpy(dtype=bool)
+        for page in pdf["page_id"].to_numpy()[adds_here].tolist():
+            counts[page] = counts.get(page, 0) + 1
+    after = _judged(counts, purchases)
+    state.update((list(counts.keys()), list(counts.values()), purchases))
+
+    out = {"page_id": [], "abandoned": [], "purchases": []}
+    for page in set(before) | set(after):
+        ab = after.get(page, (0, 0))[0] - before.get(page, (0, 0))[0]
+        pu = after.get(page, (0, 0))[1] - before.get(page, (0, 0))[1]
+        if ab or pu:
+            out["page_id"].append(page)
+            out["abandoned"].append(ab)
+            out["purchases"].append(pu)
+    if out["page_id"]:
+        yield pd.DataFrame(out).astype({"page_id": "int32", "abandoned": "int64", "purchases": "int64"})
 
 
 def funnel_from_totals(totals: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -155,37 +139,21 @@ def start_funnel_stream(
     folder: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    horizon_days: int | None = None,
 ):
     """Start the stream; returns the ``StreamingQuery``. Output goes under ``folder``.
 
-    By default every visit's state is kept, so a row counts however late it arrives. A deployment
-    that knows how late rows can be may pass ``horizon_days``: the stream then sets an event-time
-    watermark that far behind the latest event and evicts a visit's state once the watermark passes
-    its last event plus the horizon, which bounds the state by the visits of that window. Rows later
-    than the horizon are then dropped by the watermark, so pick it above the worst lateness.
+    Every visit's state is kept, so a row counts however late it arrives.
     """
     pages = catalogue.select("page_id", F.col("product_id").isNotNull().alias("is_product"))
     events = stream_table(spark, events_path, "web_events", max_files_per_trigger)
-    timeout = GroupStateTimeout.NoTimeout
-    horizon_ms = None
-    if horizon_days is not None:
-        events = events.withColumn("_wt", F.col("event_time").cast("timestamp")).withWatermark(
-            "_wt", f"{int(horizon_days)} days"
-        )
-        timeout = GroupStateTimeout.EventTimeTimeout
-        horizon_ms = int(horizon_days) * 86_400_000
-    known = events.select(
-        "visit_id", "page_id", "event_type", F.unix_millis(F.col("event_time").cast("timestamp")).alias("_ms"),
-        *(["_wt"] if horizon_days is not None else []),
-    ).join(pages, "page_id")
+    known = events.select("visit_id", "page_id", "event_type").join(pages, "page_id")
     t = F.col("event_type")
     # Only adds on product pages and purchases change a visit's judged contribution, so only visits
     # with such events reach the per-visit state; views and event counts are added directly.
     judged = (
         known.filter(((t == ADD) & F.col("is_product")) | (t == PURCHASE))
         .groupBy("visit_id")
-        .applyInPandasWithState(visit_changes_factory(horizon_ms), DELTA_SCHEMA, STATE_SCHEMA, "update", timeout)
+        .applyInPandasWithState(visit_changes, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
         .select("page_id", *[F.lit(0).cast("bigint").alias(c) for c in ("events", "views", "adds")], "abandoned", "purchases")
     )
     additive = known.filter("is_product").select(
@@ -225,7 +193,7 @@ def start_funnel_stream(
 def funnel_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``web_events`` from ``data_dir`` into the funnel table and return the table."""
     events_path = table_path(data_dir, "web_events")
-    folder = state_folder(TableStore(spark).path("click_funnel_stream"), os.path.abspath(events_path))
+    folder = state_folder(spark, TableStore(spark).path("click_funnel_stream"), events_path)
     query = start_funnel_stream(spark, events_path, read_table(spark, data_dir, "page_hierarchy"), folder)
     query.awaitTermination()
     catalogue = read_table(spark, data_dir, "page_hierarchy")

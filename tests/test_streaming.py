@@ -59,18 +59,28 @@ def test_balance_stream_equals_batch_after_restart(spark, odd_dir):
     assert _rows(streamed) == _rows(batch)
 
 
-def test_funnel_stream_with_state_horizon(spark, odd_dir):
-    """Files arriving in time order with a 10-day horizon: finished visits are evicted, result unchanged."""
-    scratch = tempfile.mkdtemp(prefix="funnel-horizon-")
-    src = os.path.join(odd_dir, "web_events.parquet")
-    files = _split(src, os.path.join(scratch, "in"), 3, "event_time")
-    for path, table in files:
-        pq.write_table(table, path)
-    catalogue = read_table(spark, odd_dir, "page_hierarchy")
-    folder = os.path.join(scratch, "out")
-    start_funnel_stream(
-        spark, os.path.join(scratch, "in"), catalogue, folder, max_files_per_trigger=1, horizon_days=10
-    ).awaitTermination()
-    streamed = read_funnel(spark, folder, catalogue)
-    batch = click.product_funnel(click.events(spark, odd_dir), catalogue)
-    assert _rows(streamed) == _rows(batch)
+def test_streams_follow_their_table(spark, tmp_path):
+    """Added files are read on; after a file was replaced or the folder rewritten, the stream starts afresh."""
+    from storelens.plans import ledger
+    from storelens.streaming.balance_stream import balance_stream_job
+
+    schema = "customer_id BIGINT, txn_date DATE, txn_type STRING, txn_amount INT"
+    path = str(tmp_path / "customer_transactions.parquet")
+
+    def write(rows, mode):
+        table = spark.createDataFrame(rows, "customer_id BIGINT, d STRING, txn_type STRING, txn_amount INT")
+        table.selectExpr("customer_id", "CAST(d AS DATE) AS txn_date", "txn_type", "txn_amount").coalesce(1).write.mode(mode).parquet(path)
+
+    def same():
+        batch = ledger.closing_balance(spark.read.schema(schema).parquet(path))
+        return _rows(balance_stream_job(spark, str(tmp_path)).select(*batch.columns)) == _rows(batch)
+
+    first = [(1, "2023-01-05", "deposit", 100), (2, "2023-02-01", "purchase", 30)]
+    write(first, "overwrite")
+    assert same()
+    write([(1, "2023-03-01", "withdrawal", 20)], "append")
+    assert same()
+    write(first, "overwrite")
+    assert same()
+    write([(3, "2023-04-01", "deposit", 7)], "overwrite")
+    assert same()
