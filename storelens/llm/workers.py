@@ -65,20 +65,26 @@ class WordEncoder:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        missing = set().union(*split).difference(self.known)
-        parts = {w: self._parts(w) for w in missing}
-        self._learn({p for pair in parts.values() for p in pair if p not in self.known})
-        self.known.update({w: self.known[stem] + self.known[tail] for w, (stem, tail) in parts.items()})
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        known = self.known
+        wanted, made = set(), []  # what the tokenizer has to encode, and words that are put together from it
+        for word in set().union(*split).difference(known):
+            stem = word if word.isalpha() else self._stem(word)
+            # These two letters have a small form that depends on their place.
+            small = stem if stem.islower() or "\u03a3" in stem or "\u0130" in stem else stem.lower()
+            wanted.add(small)
+            if small != word:
+                wanted.add(tail := word[len(stem):])
+                made.append((word, small, tail))
+        self._learn(wanted.difference(known))
+        for word, stem, tail in made:
+            known[word] = known[stem] + known[tail]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        """A word and the punctuation that ends it, which are encoded apart when a letter stands before it."""
+    def _stem(word: str) -> str:
+        """A word without the punctuation that ends it, which is encoded apart when a letter stands before it."""
         stem = word.rstrip(".,!?;:")
-        if not stem or not stem[-1].isalpha():
-            return word, ""
-        # These two letters have a small form that depends on their place.
-        return (stem if "\u03a3" in stem or "\u0130" in stem else stem.lower()), word[len(stem):]
+        return stem if stem and stem[-1].isalpha() else word
 
     def _learn(self, words: set[str]) -> None:
         import numpy as np
