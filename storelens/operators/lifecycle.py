@@ -29,16 +29,17 @@ def nearest_to_milestone(tagged: DataFrame, key: str, at: str, since: str, direc
 
     ``direction='after'`` keeps events on the first day on or after the milestone (inclusive);
     ``'before'`` keeps events on the last day strictly before it. Entities without a milestone, or
-    with no event on that side, have no rows. The nearest day per entity is an aggregation joined
-    back, so an entity with very many events is reduced map-side.
+    with no event on that side, have no rows. Spark keeps only the nearest day's events of each task before
+    it shuffles them, so events are read once and an entity with very many of them stays small.
     """
-    from storelens.operators.ranking import ties_at_max, ties_at_min
-
     if direction == "after":
-        return ties_at_min(tagged.filter(F.col(at) >= F.col(since)), [key], at)
-    if direction == "before":
-        return ties_at_max(tagged.filter(F.col(at) < F.col(since)), [key], at)
-    raise ValueError(f"direction must be 'after' or 'before', not {direction!r}")
+        side, order = F.col(at) >= F.col(since), F.col(at).asc()
+    elif direction == "before":
+        side, order = F.col(at) < F.col(since), F.col(at).desc()
+    else:
+        raise ValueError(f"direction must be 'after' or 'before', not {direction!r}")
+    ranked = tagged.filter(side).withColumn("_day", F.rank().over(Window.partitionBy(key).orderBy(order)))
+    return ranked.filter("_day = 1").drop("_day")
 
 
 def transitions(

@@ -27,18 +27,21 @@ def filled_balance(net: DataFrame, key: str, period_name: str = "month") -> Data
     """Carry a monthly net forward over idle months, from each key's first month to the last month.
 
     ``net`` has one row per key and active month. Every key gets every month from its first one
-    through the latest month in the table, idle months with net 0, and the running total.
+    through the latest month in the table, idle months with net 0, and the running total. Each active month
+    is repeated until the next one, so nothing is joined; other columns keep their value meanwhile.
+    ``net`` is read twice, once for the latest month: pass a stored table where it is costly.
     """
     last = net.agg(F.max(period_name)).scalar()
-    firsts = net.groupBy(key).agg(F.min(period_name).alias("_first"))
-    grid = firsts.select(
-        key, F.explode(F.sequence(F.col("_first"), last, F.expr("INTERVAL 1 MONTH"))).alias(period_name)
-    )
-    filled = grid.join(net.select(key, period_name, "net"), [key, period_name], "left").withColumn(
-        "net", F.coalesce(F.col("net"), F.lit(0).cast(net.schema["net"].dataType))
-    )
-    w = Window.partitionBy(key).orderBy(period_name).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return filled.withColumn("closing_balance", F.sum("net").over(w))
+    by_month = Window.partitionBy(key).orderBy(period_name)
+    value = F.coalesce("net", F.lit(0).cast(net.schema["net"].dataType))
+    until = F.coalesce(F.add_months(F.lead(period_name).over(by_month), -1), last)
+    balances = net.filter(F.col(period_name).isNotNull()).withColumn("net", value).withColumn("_until", until).withColumn(
+        "closing_balance", F.sum("net").over(by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    months = F.explode(F.sequence(period_name, "_until", F.expr("INTERVAL 1 MONTH")))
+    grid = balances.withColumn("_month", months)
+    active = F.col("_month") == F.col(period_name)
+    grid = grid.withColumn("net", F.when(active, F.col("net")).otherwise(F.lit(0).cast(net.schema["net"].dataType)))
+    return grid.withColumn(period_name, F.col("_month")).select(*net.columns, "closing_balance")
 
 
 def missing_periods(df: DataFrame, col: str, lo: int, hi: int, out: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from storelens.functions.dates import to_month
 from storelens.functions.numbers import percent, ratio
@@ -187,8 +188,8 @@ def visit_flags(ev: DataFrame, catalogue: DataFrame, checkout_page: str = CHECKO
     """Per visit: cookie, event counts per funnel step, checkout views and first and last event time."""
     named = ev.join(catalogue.select("page_id", "page_name"), "page_id", "left")
     t = F.col("event_type")
-    return named.groupBy("visit_id").agg(
-        F.min("cookie_id").alias("cookie_id"),
+    # The smallest text of a group makes Spark sort its rows, so it is taken from sums and not from events.
+    sums = named.groupBy("visit_id", "cookie_id").agg(
         F.count("*").alias("events"),
         F.count_if(t == VIEW).alias("views"),
         F.count_if(t == ADD).alias("cart_adds"),
@@ -197,6 +198,10 @@ def visit_flags(ev: DataFrame, catalogue: DataFrame, checkout_page: str = CHECKO
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
     )
+    counts = ["events", "views", "cart_adds", "purchases", "checkout_views"]
+    return sums.groupBy("visit_id").agg(
+        F.min("cookie_id").alias("cookie_id"), *[F.sum(c).alias(c) for c in counts],
+        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
 
 
 CLICK_VISIT_FLAGS_SQL = """
@@ -210,6 +215,48 @@ FROM web_events e LEFT JOIN page_hierarchy p ON e.page_id = p.page_id GROUP BY 1
 """
 
 
+def visits_of_cookies(ev: DataFrame) -> DataFrame:
+    """Per cookie and visit: first and last event time, seconds between, pages viewed, and whether cart and purchase were reached."""
+    t, by = F.col("event_type"), ["cookie_id", "visit_id"]
+    pages_seen = ev.groupBy(*by, "page_id").agg(
+        F.min("event_time").alias("start_time"), F.max("event_time").alias("end_time"), F.max(t == VIEW).alias("viewed"),
+        F.max(t == ADD).alias("reached_cart"), F.max(t == PURCHASE).alias("reached_purchase"))
+    return pages_seen.groupBy(*by).agg(
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
+        F.timestamp_diff("SECOND", F.min("start_time"), F.max("end_time")).alias("duration_seconds"), F.count_if("viewed").alias("pages"),
+        F.max("reached_cart").alias("reached_cart"), F.max("reached_purchase").alias("reached_purchase"))
+
+
+def numbered_visits(visits: DataFrame) -> DataFrame:
+    """``visits`` with visit_number, each visit's place among those of its cookie by start time.
+
+    Visits are numbered within each hour and shifted by the number of visits in earlier hours, so a crawler's visits
+    are never sorted in one task. ``visits`` is read twice: pass a stored table.
+    """
+    hour = [F.to_date("start_time").alias("_day"), F.hour("start_time").alias("_hour")]
+    timed = visits.select("*", *hour)
+    keys = ["cookie_id", "_day", "_hour"]
+    before = Window.partitionBy("cookie_id").orderBy("_day", "_hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = timed.groupBy(*keys).agg(F.count("*").alias("_n")).select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier"))
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy("start_time", "visit_id"))
+    numbered = timed.withColumn("_place", within).join(earlier, keys)
+    return numbered.select(
+        "cookie_id", "visit_id", (F.col("_place") + F.col("_earlier")).alias("visit_number"), "start_time", "end_time", "duration_seconds",
+        "pages", "reached_cart", "reached_purchase")
+
+
+CLICK_VISIT_SESSIONS_SQL = """
+WITH v AS (SELECT cookie_id, visit_id, min(event_time) AS start_time, max(event_time) AS end_time,
+                  count(DISTINCT page_id) FILTER (WHERE event_type = 1) AS pages,
+                  bool_or(event_type = 2) AS reached_cart, bool_or(event_type = 3) AS reached_purchase
+           FROM web_events GROUP BY 1, 2)
+SELECT cookie_id, visit_id, row_number() OVER (PARTITION BY cookie_id ORDER BY start_time, visit_id) AS visit_number,
+       start_time, end_time, (epoch_us(end_time) - epoch_us(start_time)) // 1000000 AS duration_seconds,
+       pages, reached_cart, reached_purchase
+FROM v
+"""
+
+
 # ---------------------------------------------------------------- product funnels
 
 
@@ -222,8 +269,12 @@ def product_funnel(ev: DataFrame, catalogue: DataFrame, exact_once: bool = True)
     has a purchase at all, abandoned otherwise.
     """
     known = on_known_pages(ev.select("visit_id", "page_id", "event_type"), catalogue.select("page_id"))
-    counts = session_page_counts(known, "visit_id", "page_id", _steps())
-    funnel = item_funnel(counts, "visit_id", "page_id", exact_once=exact_once)
+    # Most events are views, which need no look at their visit: only adds and purchases are grouped by it.
+    steps = known.filter(F.col("event_type").isin(ADD, PURCHASE))
+    counts = session_page_counts(steps, "visit_id", "page_id", _steps())
+    judged = item_funnel(counts, "visit_id", "page_id", exact_once=exact_once).drop("views")
+    views = known.groupBy("page_id").agg(F.sum(F.when(F.col("event_type") == VIEW, F.lit(1))).alias("views"))
+    funnel = views.join(judged, "page_id", "left").fillna(0, ["abandoned", "purchases"])
     product_pages = catalogue.filter(F.col("product_id").isNotNull()).select(
         "page_id", F.col("page_name").alias("product"), "product_category"
     )
@@ -379,6 +430,13 @@ def product_funnel_at_least_once_job(spark: SparkSession, data_dir: str) -> Data
     return product_funnel(events(spark, data_dir), pages(spark, data_dir), exact_once=False)
 
 
+def visit_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each cookie's visits in order as ``click_visit_sessions``."""
+    store = TableStore(spark)
+    visits = store.write(visits_of_cookies(events(spark, data_dir)), "click_visits_of_cookies")
+    return store.write(numbered_visits(visits), "click_visit_sessions")
+
+
 def category_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_funnel(product_funnel(events(spark, data_dir), pages(spark, data_dir)))
 

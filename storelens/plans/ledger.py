@@ -136,7 +136,11 @@ FROM n
 
 def closing_balance_filled(txns: DataFrame, deposit: str = "deposit") -> DataFrame:
     """Closing balance for every month from each customer's first through the table's last month."""
-    net = closing_balance(txns, deposit).select("customer_id", "month", "net")
+    return with_idle_months(closing_balance(txns, deposit).select("customer_id", "month", "net"))
+
+
+def with_idle_months(net: DataFrame) -> DataFrame:
+    """The same from each customer's net change in active months."""
     return filled_balance(net, "customer_id").select("customer_id", "month", "net", "closing_balance")
 
 
@@ -184,8 +188,8 @@ def closing_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closing_balance_filled_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the gap-filled monthly balances as ``ledger_closing_balance_filled``."""
-    filled = closing_balance_filled(transactions(spark, data_dir))
-    return TableStore(spark).write(filled, "ledger_closing_balance_filled")
+    active = closing_balance_job(spark, data_dir).select("customer_id", "month", "net")
+    return TableStore(spark).write(with_idle_months(active), "ledger_closing_balance_filled")
 
 
 OPEN_END = "9999-12-31"

@@ -17,9 +17,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from storelens.functions.dates import to_month
 from storelens.functions.numbers import percent, ratio
 from storelens.operators.lifecycle import histogram, state_at, time_between, transitions
+from storelens.operators.periods import filled_balance
 from storelens.sources.tables import TableStore, read_table, values
 
 TRIAL, BASIC, PRO, ANNUAL, CHURN = 0, 1, 2, 3, 4
@@ -251,6 +254,40 @@ WHERE plan_id = 2 AND next_plan_id = 1 AND year(next_start_date) = 2022
 """
 
 
+def cohort_retention(subs: DataFrame) -> DataFrame:
+    """Per joining month and later month, how many of the cohort's customers are subscribed at the month's end.
+
+    A customer's last plan in a month holds until the next change. Joins and leavings are summed per cohort and month
+    first; the running total of these few sums is the number of subscribers.
+    """
+    dated = subs.filter(F.col("start_date").isNotNull())
+    ends = dated.groupBy("customer_id", to_month("start_date").alias("month")).agg(F.max(F.struct("start_date", "plan_id")).alias("last"))
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    active = (F.col("last.plan_id") != CHURN).cast("bigint")
+    steps = ends.select("customer_id", "month", F.first("month").over(by_month).alias("cohort"), active.alias("active"))
+    steps = steps.withColumn("net", F.col("active") - F.coalesce(F.lag("active").over(by_month), F.lit(0)))
+    sums = steps.groupBy("cohort", "month").agg(F.sum("net").alias("net"), F.count_if(F.col("month") == F.col("cohort")).alias("joined"))
+    sized = sums.withColumn("customers", F.sum("joined").over(Window.partitionBy("cohort")))
+    months = filled_balance(sized.select("cohort", "month", "customers", "net"), "cohort")
+    return months.select(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_since"), "customers",
+        F.col("closing_balance").alias("active"), percent(F.col("closing_balance"), F.col("customers"), 2, 5).alias("retention"))
+
+
+SUBSCRIPTION_COHORT_RETENTION_SQL = """
+WITH s AS (SELECT customer_id, plan_id, start_date, CAST(date_trunc('month', start_date) AS DATE) AS month
+           FROM subscriptions WHERE start_date IS NOT NULL),
+c AS (SELECT customer_id, min(month) AS cohort FROM s GROUP BY 1),
+g AS (SELECT customer_id, cohort, CAST(unnest(generate_series(cohort, (SELECT max(month) FROM s), INTERVAL 1 MONTH)) AS DATE) AS month FROM c),
+e AS (SELECT g.customer_id, g.cohort, g.month, arg_max(s.plan_id, (s.start_date, s.plan_id)) AS plan_id
+      FROM g JOIN s ON s.customer_id = g.customer_id AND s.month <= g.month GROUP BY 1, 2, 3),
+n AS (SELECT cohort, month, count(*) AS customers, count(*) FILTER (WHERE plan_id <> 4) AS active FROM e GROUP BY 1, 2)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, customers, active,
+       CAST(((2 * active * 10000 + customers) // (2 * customers)) * 0.01 AS DECIMAL(5,2)) AS retention
+FROM n
+"""
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 SINCE = dt.date(2023, 1, 1)
@@ -300,5 +337,9 @@ def days_to_annual_buckets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return days_to_annual_buckets(subscriptions(spark, data_dir))
 
 
+def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_retention(subscriptions(spark, data_dir))
+
+
 def downgrades_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return downgrades(subscriptions(spark, data_dir), DOWNGRADE_YEAR)

@@ -134,6 +134,10 @@ class TableStore:
         stored = self.spark.read.schema(df.schema).parquet(folder).select(*[F.col(f"`{c}`") for c in df.columns])
         return register_view(stored, name)
 
+    def declare(self, name: str, schema: str) -> DataFrame:
+        """Write table ``name`` without rows, typed by ``schema`` (``"id INT, name STRING"``)."""
+        return self.write(self.spark.createDataFrame([], schema), name)
+
     def read(self, name: str) -> DataFrame:
         """The newest version that this session wrote of table ``name``."""
         return self.spark.table(name)

@@ -12,6 +12,7 @@ CASES = [
     (click.top_pages_job, click.CLICK_TOP_PAGES_SQL),
     (click.category_activity_job, click.CLICK_CATEGORY_ACTIVITY_SQL),
     (click.visit_flags_job, click.CLICK_VISIT_FLAGS_SQL),
+    (click.visit_sessions_job, click.CLICK_VISIT_SESSIONS_SQL),
     (click.product_funnel_job, click.CLICK_PRODUCT_FUNNEL_SQL),
     (click.product_funnel_at_least_once_job, click.CLICK_PRODUCT_FUNNEL_AT_LEAST_ONCE_SQL),
     (click.category_funnel_job, click.CLICK_CATEGORY_FUNNEL_SQL),

@@ -22,6 +22,7 @@ CASES = [
     (subscription.days_to_annual_job, subscription.SUBSCRIPTION_DAYS_TO_ANNUAL_SQL),
     (subscription.days_to_annual_buckets_job, subscription.SUBSCRIPTION_DAYS_TO_ANNUAL_BUCKETS_SQL),
     (subscription.downgrades_job, subscription.SUBSCRIPTION_DOWNGRADES_SQL),
+    (subscription.cohort_retention_job, subscription.SUBSCRIPTION_COHORT_RETENTION_SQL),
 ]
 
 

@@ -233,3 +233,31 @@ def test_table_store_round_trip(spark, tmp_path):
     assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     again = store.write(df.filter("k = 'b'"), "t")
     assert [tuple(r) for r in again.collect()] == [(2024, "b", 1.5)]
+
+
+def test_points_boosts_do_not_stack(spark):
+    from storelens.operators.points import points
+
+    rows = [("a", 3, True, True), ("a", 5, False, True), ("a", 7, None, False), ("b", None, True, False)]
+    df = spark.createDataFrame(rows, "who STRING, spent INT, double BOOLEAN, triple BOOLEAN")
+    found = points(df, ["who"], F.col("spent"), 10, [(F.col("double"), 2), (F.col("triple"), 3)])
+    assert {r.who: r.points for r in found.collect()} == {"a": 3 * 30 + 5 * 30 + 7 * 10, "b": None}
+    assert {r.who: r.points for r in points(df, ["who"], F.col("spent")).collect()} == {"a": 15, "b": None}
+
+
+def test_declared_table_is_typed_and_empty(spark):
+    from storelens.sources.tables import TableStore
+
+    table = TableStore(spark).declare("declared_for_test", "customer_id STRING, order_date DATE, product_id INT")
+    assert table.count() == 0
+    assert [f.dataType.simpleString() for f in table.schema.fields] == ["string", "date", "int"]
+
+
+def test_nearest_to_milestone_reads_events_once(spark):
+    from storelens.operators.lifecycle import nearest_to_milestone
+
+    df = spark.createDataFrame([("a", 1, 1), ("a", 1, 1), ("a", 2, 1)], "k STRING, at INT, since INT")
+    nearest = nearest_to_milestone(df, "k", "at", "since", "after")
+    assert [tuple(r) for r in nearest.collect()] == [("a", 1, 1)] * 2
+    plan = nearest._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "WindowGroupLimit" in plan
