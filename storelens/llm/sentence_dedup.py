@@ -1,18 +1,22 @@
-"""Removal of passages that several documents share, sentence by sentence.
+"""Removal of passages that several documents share, piece by piece.
 
-From every sentence of a text, a span runs forward until it holds at least ``SENTENCES`` sentences and ``WORDS`` words,
-and another one runs back. All spans are hashed and compared across the corpus. The first occurrence, by document id and place, stays;
-sentences that any later occurrence covers are removed. So one copy of each passage survives, and common short
-phrases never count.
+From every piece of a text, a span runs forward until it holds at least ``WORDS`` words, and another one runs back. All spans are
+hashed and compared across the corpus. The first occurrence, by document id and place, stays; pieces that any later occurrence
+covers are removed. So one copy of each passage survives, and common short phrases never count.
 
-A sentence ends with ``.``, ``!`` or ``?`` before a blank, or with a line; longer ones are cut every 20 words from
-their start. Words are compared as they are, blanks between them are not. Rows with the same id and text are one document and
-all stay; null ids come first. Null texts stay null.
+A piece ends with a sentence (``.``, ``!`` or ``?`` before a blank), with a line, or where ``WINDOW`` words in a row hold neither:
+then after the one of them with the least hash. So ends depend on the words around them alone, and a passage is cut alike wherever
+it begins. Any passage of 51 words or more is found, and fewer than ``WINDOW`` words at either end of it may stay.
+
+Words are compared as they are, blanks between them are not. Rows with the same id and text are one document and all stay; null ids
+come first. Null texts stay null.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import islice
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,26 +24,48 @@ from pyspark.sql import functions as F
 from storelens.llm.keys import ROW_KEY, row_key
 from storelens.sources.tables import TableStore, read_table
 
-SENTENCES = 3
 WORDS = 25
-#: A word, the sign that ends its sentence, and the blanks after it.
-WORD = re.compile(r"\S+?([.!?]+)?(?!\S)(\s*)")
-
-
-def sentence_places(text: str) -> list[tuple[int, int]]:
-    """Start and end of each sentence; blanks after a sentence belong to it."""
-    starts, words = [0], 0
-    for word in WORD.finditer(text):
-        words += 1
-        if words == 20 or word[1] or "\n" in word[2]:
-            starts.append(word.end())
-            words = 0
-    ends = [*starts[1:], len(text)]
-    return [(a, b) for a, b in zip(starts, ends) if a < b and not text[a:b].isspace()]
+#: No piece is longer. A shared passage of n words has at least n + 1 - 2 * WINDOW words between ends that all its copies have, and a
+#: span takes up to WORDS - 1 + WINDOW.
+WINDOW = 9
+WORD = re.compile(r"\s*\S+\s*")
+
+
+def pieces(text: str) -> list[list[str]]:
+    """The words of each piece."""
+    found = []
+    for line in text.split("\n"):
+        words = line.split()
+        ends = [k for k, w in enumerate(words, 1) if w[-1] in ".!?" and len(w) > 1]
+        if words and (not ends or ends[-1] < len(words)):
+            ends.append(len(words))
+        start = 0
+        for end in ends:
+            inner = inner_ends(words[start : end - 1]) if end - start > WINDOW else []
+            for cut in [*(start + k for k in inner), end]:
+                found.append(words[start:cut])
+                start = cut
+    return found
+
+
+def inner_ends(words: list[str]) -> list[int]:
+    """Ends of pieces within a sentence: after the first least hash of every window."""
+    hashes = [crc32(w.encode()) for w in words]
+    least, found = -1, []
+    for last in range(WINDOW - 1, len(hashes)):
+        first = last - WINDOW + 1
+        if least < first:
+            least = hashes.index(min(hashes[first : last + 1]), first)
+        elif hashes[last] < hashes[least]:
+            least = last
+        else:
+            continue
+        found.append(least + 1)
+    return found
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Sentences to remove: the hashes of id and text of a document, and ``spans`` of sentence numbers (first, last)."""
+    """Pieces to remove: the hashes of id and text of a document, and ``spans`` of piece numbers (first, last)."""
     store = TableStore(docs.sparkSession)
 
     @F.pandas_udf("array<struct<hash:long,first:int,last:int>>")
@@ -49,36 +75,38 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).alias("id"), *row_key(id_col, text_col), F.explode(spans(F.coalesce(F.col(text_col), F.lit("")))).alias("s"))
     rows = store.write(rows.select("id", *ROW_KEY, "s.*"), "sentence_spans")
     place = F.struct("id", *ROW_KEY, "first")
-    several = rows.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("other"))
-    several = store.write(several.filter(~F.col("kept").eqNullSafe(F.col("other"))).select("hash", "kept"), "sentence_repeats")
-    later = rows.join(several, "hash").filter(~place.eqNullSafe(F.col("kept")))
+    # Most spans occur once; counting drops them before whole places are compared.
+    several = rows.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
+    rows = store.write(rows.join(several, "hash", "left_semi"), "sentence_repeats")
+    kept = rows.groupBy("hash").agg(F.min(place).alias("kept"))
+    later = rows.join(kept, "hash").filter(~place.eqNullSafe(F.col("kept")))
     return later.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
 
 def hashed_spans(text: str) -> list[tuple[int, int, int]]:
-    """Hash, first and last sentence of the spans that start or end at each sentence."""
+    """Hash, first and last piece of the spans that start or end at each piece."""
     from xxhash import xxh64_intdigest
 
-    split = [text[a:b].split() for a, b in sentence_places(text)]
+    split = pieces(text)
     found = {}
     for step in (1, -1):
-        # The shortest span from each sentence on, or back: its other end only moves on.
+        # The shortest span from each piece on, or back: its other end only moves on.
         order = range(len(split)) if step > 0 else range(len(split) - 1, -1, -1)
-        words, count, far = 0, 0, order.start
+        words, far = 0, order.start
         for k in order:
-            while 0 <= far < len(split) and (count < SENTENCES or words < WORDS):
-                words, count, far = words + len(split[far]), count + 1, far + step
-            if count < SENTENCES or words < WORDS:
+            while 0 <= far < len(split) and words < WORDS:
+                words, far = words + len(split[far]), far + step
+            if words < WORDS:
                 break
             found[min(k, far - step), max(k, far - step)] = None
-            words, count = words - len(split[k]), count - 1
+            words -= len(split[k])
     joined = [" ".join(s) for s in split]
     # Unsigned hashes become the signed integers that Spark stores.
     return [((xxh64_intdigest(" ".join(joined[a : b + 1])) + (1 << 63)) % (1 << 64) - (1 << 63), a, b) for a, b in found]
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without repeated passages, with the number of sentences removed in ``n_removed``."""
+    """``docs`` without repeated passages, with the number of pieces removed in ``n_removed``."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "n_removed")]).alias("row")
     repeats = TableStore(docs.sparkSession).write(repeated_spans(docs, id_col, text_col), "sentence_removals")
 
@@ -94,9 +122,14 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def removed(text: str, spans) -> tuple[str, int]:
-    """The text without the sentences that ``spans`` cover, and their number."""
+    """The text without the pieces that ``spans`` cover, and their number."""
     gone = {k for s in spans for k in range(s["first"], s["last"] + 1)}
-    return "".join(text[a:b] for k, (a, b) in enumerate(sentence_places(text)) if k not in gone).rstrip(), len(gone)
+    words, kept = WORD.finditer(text), []
+    for k, piece in enumerate(pieces(text)):
+        found = [w[0] for w in islice(words, len(piece))]
+        if k not in gone:
+            kept += found
+    return "".join(kept).rstrip(), len(gone)
 
 
 def sentence_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
