@@ -33,8 +33,11 @@ from storelens.sources.tables import read_table
 TRAINING_DOCUMENTS = 4000
 LANDMARKS = 120
 SHARPNESS = 3
-#: Words less similar than this count as unlike.
+#: Words less similar than this count as unlike. One foreign letter changes a short word more, so words of up to SHORT letters have a
+#: floor of their own.
 FLOOR = 0.65
+SHORT = 8
+SHORT_FLOOR = 0.55
 DECAY = 0.7
 #: Offsets of the second and third letter of a subsequence.
 SPANS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
@@ -136,15 +139,17 @@ class StringKernel:
             shared = (self.features[slot] == hashes) & (hashes > 0)
             # Repeated subsequences within a word are rare, so its length is taken as if they were apart.
             length = np.sqrt(((hashes > 0) * weights**2).sum(axis=1))
+            floor = np.array([SHORT_FLOOR if len(bare[k]) <= SHORT + 1 else FLOOR for k in rows], dtype="f4")
             # No similarity exceeds the part of the word that the landmarks know.
-            shared &= (np.sqrt((shared * weights**2).sum(axis=1)) >= FLOOR * length)[:, None]
+            shared &= (np.sqrt((shared * weights**2).sum(axis=1)) >= floor * length)[:, None]
             word, column = np.nonzero(shared)
             if len(word):
                 some, word = np.unique(word, return_inverse=True)
                 parts = np.zeros((len(some), len(self.table)), dtype="f4")
                 parts[word, self.slots[slot[some[word], column]]] = weights[column]
-                out[rows[some]] = parts @ self.table / length[some, None]
-        return np.where(out < FLOOR, 0, np.minimum(out, 1)) ** SHARPNESS
+                like = parts @ self.table / length[some, None]
+                out[rows[some]] = np.where(like < floor[some, None], 0, np.minimum(like, 1))
+        return out**SHARPNESS
 
 
 @dataclass
