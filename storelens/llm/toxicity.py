@@ -41,8 +41,10 @@ SHORT_FLOOR = 0.55
 DECAY = 0.7
 #: Offsets of the second and third letter of a subsequence.
 SPANS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
-#: Letters of a word that count; a longer word is judged in pieces.
+#: Letters of a word, at most. A longer one, or a row of more than SHORT single letters, is judged by the pieces of PIECE letters that start
+#: at each of its letters: in a longer piece, a short insult would not stand out.
 WORD = 24
+PIECE = 5
 #: Sentences that a document is judged by.
 WORST = 5
 #: What a sentence on the wrong side of the margin costs in training.
@@ -61,11 +63,24 @@ def sentences(text: str | None) -> list[list[str]]:
     for part in ENDS.split((text or "").lower()):
         words = part.split()
         if any(len(a) == 1 == len(b) for a, b in zip(words, words[1:])):
-            words += [re.sub(r"\s", "", run) for run in SPELLED.findall(part)]
+            words += [piece for run in SPELLED.findall(part) for piece in pieces(re.sub(r"\s", "", run), SHORT)]
+        if any(len(w) > WORD for w in words):
+            words = [piece for w in words for piece in pieces(w, WORD)]
         found += [words[k : k + SENTENCE] for k in range(0, len(words), SENTENCE)]
     return found
 
 
+def pieces(word: str, most: int) -> list[str]:
+    """The word itself if it has at most ``most`` letters, or else its overlapping pieces."""
+    if len(word) <= most or len(bare := letters_of(word)) <= most:
+        return [word]
+    return [bare[k : k + PIECE] for k in range(len(bare) - 2)]
+
+
+def letters_of(word: str) -> str:
+    return word if word.isalpha() else OTHER.sub("", word)
+
+
 def subsequences(words: list[str]):
     """The weighted three-letter subsequences of each word: hashes and weights, a row per word. 0: none."""
     import numpy as np
@@ -84,7 +99,7 @@ def subsequences(words: list[str]):
 
 def marked(word: str) -> str:
     """The letters of a word after a sign for its start."""
-    return "^" + (word if word.isalpha() else OTHER.sub("", word))[:WORD]
+    return "^" + letters_of(word)
 
 
 @dataclass
