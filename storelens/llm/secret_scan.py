@@ -3,12 +3,12 @@
 Three kinds have a form of their own: values assigned to a name like ``password`` (*assign*), access key ids (*access*) and long
 hexadecimal numbers (*hex*). Other secrets are runs of characters that look random (*random*). Each run of 20 or more
 letters, digits and ``+/_=-`` gets a battery of tests against the alphabet that it seems to be written in: chi-squared for
-uniform use of the alphabet, the number of runs of digits, capitals and small letters, and the correlation of neighbours. Their
-sum is the departure from randomness.
+uniform use of the alphabet, the shares of capitals, small letters and digits, the number of runs of these, and the correlation of
+neighbours. Their sum is the departure from randomness.
 
-Long words of plain letters show how small a departure ordinary text reaches by chance. For each class of lengths, the
-largest departure is accepted at which such words are at most ``FALSE_SHARE`` of what would be reported. So short
-strings, on which the tests say little, need a cleaner result than long ones.
+A run is reported if its departure lies within a fixed bar for its length, ``ACCEPTED``. The bars come from ordinary long strings: the
+names, paths and assignments in the sources of Python's standard library. So a verdict depends on the run alone, and a single key is
+found in a corpus of any size. Plain words are never reported as random.
 
 Positions count code points, ends are exclusive. Null texts are empty. Repeated rows are judged alike.
 """
@@ -30,11 +30,10 @@ RUN = r"[A-Za-z0-9+/_=-]{20,}"
 WORD = "^[A-Za-z]?[a-z]+$|^[A-Z]+$"
 KINDS = ["assign", "access", "hex", "random"]
 
-#: Least lengths of the classes in which departures are compared.
+#: Least lengths of the classes that have a bar of their own.
 LENGTHS = [20, 28, 40, 64]
-FALSE_SHARE = 0.05
-#: A departure beyond this, the 0.1 % point of chi-squared with 3 degrees of freedom, is not random at any length.
-REJECTED = 16.0
+#: Largest departures that count as random. Short strings, on which the tests say little, need a cleaner result than long ones.
+ACCEPTED = [10.0, 16.0, 16.0, 16.0]
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -58,7 +57,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def departure(run: Column) -> Column:
-    """How far a run of ASCII characters is from random; about chi-squared with 3 degrees of freedom if it is random."""
+    """How far a run of ASCII characters is from random; a few units if it is random."""
     n = F.length(run).cast("double")
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_="
 
@@ -69,50 +68,34 @@ def departure(run: Column) -> Column:
         return n - F.length(F.translate(run, some, ""))
 
     size = (F.when(run.rlike("^[0-9]+$"), 10.0).when(run.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16.0)
-            .when(run.rlike("^[A-Z2-7=]+$"), 32.0).otherwise(64.0))
+            .when(run.rlike("^[A-Z2-7=]+$"), 32.0).when(run.rlike("^[a-z0-9]+$"), 36.0).otherwise(64.0))
     squares = sum((F.pow(count(c), F.lit(2)) for c in letters), F.lit(0.0))
     uniform = F.greatest((size / n * squares - n - (size - 1)) / F.sqrt(2 * (size - 1)), F.lit(0.0))
 
     classes = [letters[:26], letters[26:52], letters[52:62], letters[62:]]
     kinds = F.translate(run, "".join(classes), "".join(c * len(s) for c, s in zip("Aa0+", classes)))
+    shares = [F.pow(count(s) - len(s) * n / size, F.lit(2)) / (len(s) * n / size) for s in classes[:3]]
+    mixed = F.when(size == 64, sum(shares, F.lit(0.0))).when(size == 36, shares[1] + shares[2]).otherwise(0.0)
     changes = F.length(F.regexp_replace(kinds, r"(.)\1+", "$1"))
     second, third = (sum((F.pow(count(s), F.lit(p)) for s in classes), F.lit(0.0)) for p in (2, 3))
     expected = 1 + (n * n - second) / n
     spread = (second * (second + n * (n + 1)) - 2 * n * third - n * n * n) / (n * n * (n - 1))
-    runs = F.when(spread > 0, (changes - expected) / F.sqrt(spread)).otherwise(0.0)
+    # Ordinary strings change less often than random ones, not more.
+    runs = F.when(spread > 0, F.least((changes - expected) / F.sqrt(spread), F.lit(0.0))).otherwise(0.0)
 
     codes = F.transform(F.sequence(F.lit(1), F.length(run)), lambda k: F.ascii(F.substring(run, k, F.lit(1))).cast("double"))
     mean = total(codes) / n
     ahead = total(F.transform(codes, lambda x: (x - mean) * (x - mean)))
     pairs = total(F.zip_with(codes, F.slice(codes, 2, F.length(run)), lambda x, y: F.coalesce((x - mean) * (y - mean), F.lit(0.0))))
     serial = F.when(ahead > 0, pairs / ahead * F.sqrt(n)).otherwise(F.sqrt(n))
-    return uniform * uniform + runs * runs + serial * serial
+    return uniform * uniform + mixed + runs * runs + serial * serial
 
 
 def length_class(length: Column) -> Column:
     return reduce(lambda found, k: F.when(length >= LENGTHS[k], k).otherwise(found), range(1, len(LENGTHS)), F.lit(0))
 
 
-def accepted_departures(docs: DataFrame, text_col: str = "text") -> list[float]:
-    """For each class of lengths, the largest departure at which false reports stay rare enough; -1 for none."""
-    runs = docs.select(F.explode(F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(f"({RUN})"), F.lit(1))).alias("run"))
-    words = F.col("run").rlike(WORD)
-    # A few hundred rows, whatever the size of the corpus.
-    bars = runs.select(length_class(F.length("run")).alias("class"), words.alias("word"), F.ceil(F.least(departure(F.col("run")), F.lit(REJECTED + 1)) * 2).alias("bar"))
-    counts = {(r["class"], r.word, r.bar): r["count"] for r in bars.groupBy("class", "word", "bar").count().collect()}
-    accepted = []
-    for k in range(len(LENGTHS)):
-        best, words, others = -1.0, 0, 0
-        for bar in range(int(REJECTED * 2) + 1):
-            words += counts.get((k, True, bar), 0)
-            others += counts.get((k, False, bar), 0)
-            if words + 1 <= FALSE_SHARE * others:
-                best = bar / 2
-        accepted.append(best)
-    return accepted
-
-
-def secret_spans(text: Column, accepted: list[float]) -> Column:
+def secret_spans(text: Column, accepted: list[float] = ACCEPTED) -> Column:
     """All secrets of a text by start: start, end and kind (a position in ``KINDS``)."""
     text = F.coalesce(text, F.lit(""))
 
@@ -124,7 +107,7 @@ def secret_spans(text: Column, accepted: list[float]) -> Column:
     limits = F.array(*map(F.lit, accepted))
 
     def random(m: Column) -> Column:
-        return ~m["match"].rlike(WORD) & (F.ceil(departure(m["match"]) * 2) / 2 <= F.get(limits, length_class(F.length(m["match"]))))
+        return ~m["match"].rlike(WORD) & (departure(m["match"]) <= F.get(limits, length_class(F.length(m["match"]))))
 
     runs = F.filter(matches(text, RUN), random)
     other = F.filter(runs, lambda m: ~F.exists(known, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
@@ -134,7 +117,7 @@ def secret_spans(text: Column, accepted: list[float]) -> Column:
 
 def without_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
     """``docs`` with ``mark`` in place of each secret; overlapping ones are replaced together. Null texts stay null."""
-    spans = secret_spans(F.col(text_col), accepted_departures(docs, text_col))
+    spans = secret_spans(F.col(text_col))
     text = F.col(text_col)
 
     def cut(state: Column, s: Column) -> Column:
@@ -150,7 +133,7 @@ def without_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secre
 def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each of ``documents`` holds secrets."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = docs.select("doc_id", secret_spans(F.col("text"), accepted_departures(docs)).alias("spans"))
+    found = docs.select("doc_id", secret_spans(F.col("text")).alias("spans"))
     names = F.array(*map(F.lit, KINDS))
 
     def listed(spans: Column) -> Column:
