@@ -1,7 +1,8 @@
 """Main text of web pages by composite text density.
 
 A page is read into a tree. Parts that state their purpose in their tag, role, class or id (menus, forms, adverts, comments and
-the like) are pruned. Each remaining element's density is its characters per tag, lowered by the share of characters in links. An
+the like) are pruned, unless they wrap the article: layout elements are often named after the sidebar or comments that they also hold.
+Each remaining element's density is its characters per tag, lowered by the share of characters in links. An
 element's score is the sum of its children's densities, so the parent of many dense paragraphs wins over any single one. From the
 winner, the choice climbs towards the body while the parent is denser than the whole page, and stops at an
 ``article`` or ``main`` element.
@@ -31,6 +32,8 @@ PRUNED = {
     "aside", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "script", "select", "style",
     "svg", "template", "textarea",
 }
+#: Share of the text that an element holds if it wraps the article.
+WRAPPED = 0.8
 ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "form", "navigation", "search"}
 #: Words in a class or id that mark what is not the article.
 LABELS = re.compile(
@@ -46,10 +49,11 @@ ENDS_PARAGRAPH = BLOCKS - {"body", "html", "caption", "tbody", "thead", "tfoot",
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "pruned", "chars", "linked", "tags")
+    __slots__ = ("tag", "parent", "parts", "pruned", "wrapper", "chars", "linked", "tags")
 
     def __init__(self, tag: str, parent: Element | None, pruned: bool = False):
         self.tag, self.parent, self.pruned = tag, parent, pruned
+        self.wrapper = False  # pruned for a reason that doesn't hold if it wraps the article
         self.parts: list[Element | str] = []
         self.chars = self.linked = self.tags = 0
 
@@ -87,6 +91,7 @@ class Reader(HTMLParser):
         pruned = (tag in PRUNED or found.get("role") in ROLES or "hidden" in found or tag not in ("article", "main", "body", "html") and LABELS.search(labels) is not None
                   or tag == "header" and not self.inside({"article", "main"}))
         node = Element(tag, self.at, pruned)
+        node.wrapper = pruned and (tag not in PRUNED or tag == "form") and "hidden" not in found
         self.at.parts.append(node)
         self.order.append(node)
         if tag not in VOID:
@@ -112,12 +117,44 @@ class Reader(HTMLParser):
         self.at.parts.append(data)
 
 
+def keep_wrappers(order: list[Element]) -> None:
+    """Undo the pruning of elements that wrap the article; what is pruned inside them stays so."""
+    held, dropped = {}, set()
+    for node in order:  # parents come before their children
+        if node.pruned and not node.wrapper or node.parent in dropped:
+            dropped.add(node)
+    for node in reversed(order):
+        own = 0 if node in dropped or node.tag == "a" else sum(len("".join(x.split())) for x in node.parts if isinstance(x, str))
+        held[node] = own + (0 if node.tag == "a" else sum(held[x] for x in node.parts if isinstance(x, Element)))
+
+    def wrapped(node: Element) -> bool:
+        while node and not node.pruned:
+            node = node.parent
+        return node is not None
+
+    # The main element, or else an article outside of pruned parts, or else the longest one.
+    tops = [x for x in order if x.tag in ("main", "article") and held[x] and x not in dropped]
+    top = max(tops, key=lambda x: (x.tag == "main", not wrapped(x), held[x]), default=order[0])
+    above = top.parent
+    while above:
+        above.pruned = above.pruned and not above.wrapper
+        above = above.parent
+    inside = {top}
+    for node in order:
+        if node.parent in inside:
+            inside.add(node)
+            if node.wrapper and held[node] >= WRAPPED * held[top] > 0:
+                node.pruned = False
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, or an empty text."""
     reader = Reader()
     reader.feed(html or "")
     reader.close()
     whole = reader.root
+    if any(node.wrapper for node in reader.order):
+        keep_wrappers(reader.order)
     for node in reader.order:  # parents come before their children
         node.pruned = node.pruned or node.parent is not None and node.parent.pruned
     for node in reversed(reader.order):
