@@ -1,9 +1,10 @@
 """URL verdicts from a list of rules and, where no rule fits, from path templates.
 
 The templates of a host form a tree by path segment. Segments that vary become wildcards: those with a digit at once, and any other that
-few of the host's pages share at its depth. Templates that differ only in fixed segments are branches of one shape. A branch is
+few of the host's pages, and few of its labelled ones, share at its depth. Templates that differ only in fixed segments are branches of one shape. A branch is
 merged with the rest of its shape if it has labels of its own and their share of blocked pages doesn't differ significantly.
-A template is rejected if its smoothed share of blocked pages among labelled ones reaches ``PURITY``. Smoothing adds one blocked and
+A template is rejected if its smoothed share of blocked pages among labelled ones reaches ``PURITY`` and labelled pages make up
+``LABELLED`` of it or more, so that a few labels don't speak for many other pages. Smoothing adds one blocked and
 one allowed page, so a handful of labels never blocks a template, and a template without labels is allowed.
 
 Null urls and urls without ``://`` have an empty host and path. Repeated rows are judged alike and count as often as they occur.
@@ -20,9 +21,10 @@ from storelens.sources.tables import TableStore, read_table
 RULES = [
     ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"),
 ]
-#: A segment is fixed if this share of the host's pages has it at its depth.
+#: A segment is fixed if this share of the host's pages, or of its labelled pages, has it at its depth.
 FIXED_SHARE = 0.02
 PURITY = 0.9
+LABELLED = 0.5
 #: Labels that a branch needs before it is compared, and the standard errors that make a difference.
 LEAST_LABELS = 5
 APART = 2.0
@@ -54,25 +56,28 @@ def template_verdicts(urls: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.count("blocked").alias("labels"), F.sum(F.col("blocked").cast("long")).alias("blocked"))
     leaves = store.write(leaves.withColumn("blocked", F.coalesce("blocked", F.lit(0))), "url_leaves")
 
-    nodes = leaves.select("host", "n", F.posexplode("template").alias("depth", "segment"))
-    shares = nodes.groupBy("host", "depth", "segment").agg(F.sum("n").alias("n"))
-    pages = shares.groupBy("host", "depth").agg(F.sum("n").alias("all"))
-    fixed = shares.join(pages, ["host", "depth"]).filter((F.col("n") >= FIXED_SHARE * F.col("all")) & (F.col("segment") != "*"))
-    # At most 1 / FIXED_SHARE segments at each depth of a host.
+    nodes = leaves.select("host", "n", "labels", F.posexplode("template").alias("depth", "segment"))
+    shares = nodes.groupBy("host", "depth", "segment").agg(F.sum("n").alias("n"), F.sum("labels").alias("labels"))
+    pages = shares.groupBy("host", "depth").agg(F.sum("n").alias("all"), F.sum("labels").alias("all_labels"))
+    common = F.col("n") >= FIXED_SHARE * F.col("all")
+    labelled = (F.col("labels") > 0) & (F.col("labels") >= FIXED_SHARE * F.col("all_labels"))
+    fixed = shares.join(pages, ["host", "depth"]).filter((common | labelled) & (F.col("segment") != "*"))
+    # At most 2 / FIXED_SHARE segments at each depth of a host.
     fixed = fixed.groupBy("host").agg(F.collect_set(F.struct("depth", "segment")).alias("fixed"))
     general = F.transform("template", lambda s, k: F.when(F.array_contains(F.col("fixed"), F.struct(k.alias("depth"), s.alias("segment"))), s).otherwise("*"))
     tree = leaves.join(fixed, "host", "left").select(
-        "host", "template", F.coalesce(general, F.transform("template", lambda s: F.lit("*"))).alias("general"), "labels", "blocked")
+        "host", "template", F.coalesce(general, F.transform("template", lambda s: F.lit("*"))).alias("general"), "n", "labels", "blocked")
     tree = store.write(tree, "url_tree")
 
-    branches = tree.groupBy("host", "general").agg(F.sum("labels").alias("labels"), F.sum("blocked").alias("blocked"))
+    branches = tree.groupBy("host", "general").agg(F.sum("n").alias("n"), F.sum("labels").alias("labels"), F.sum("blocked").alias("blocked"))
     branches = branches.withColumn("shape", F.size("general"))
     shapes = branches.groupBy("host", "shape").agg(F.sum("labels").alias("all_labels"), F.sum("blocked").alias("all_blocked"))
     share, pooled = F.col("blocked") / F.col("labels"), F.col("all_blocked") / F.col("all_labels")
     error = F.sqrt(pooled * (1 - pooled) / F.col("labels"))
     alike = F.when(F.col("labels") >= LEAST_LABELS, F.abs(share - pooled) <= APART * error).otherwise(False)
     purity = F.when(alike, (F.col("all_blocked") + 1) / (F.col("all_labels") + 2)).otherwise((F.col("blocked") + 1) / (F.col("labels") + 2))
-    judged = branches.join(shapes, ["host", "shape"]).select("host", "general", F.when(purity >= PURITY, "block").otherwise("allow").alias("by_template"))
+    rejected = (purity >= PURITY) & (F.col("labels") >= LABELLED * F.col("n"))
+    judged = branches.join(shapes, ["host", "shape"]).select("host", "general", F.when(rejected, "block").otherwise("allow").alias("by_template"))
     return tree.join(judged, ["host", "general"]).select("host", "template", F.array_join("general", "/").alias("general"), "by_template")
 
 
