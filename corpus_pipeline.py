@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.decontamination import without_contaminated
-from storelens.llm.packing import packed_documents
+from storelens.llm.packing import pack, token_pieces
 from storelens.llm.secret_scan import without_secrets
 from storelens.llm.simhash import without_near_duplicates
 from storelens.llm.toxicity import held_out, toxicity_scores
+from storelens.llm.workers import read_tokenizer
 from storelens.sources.tables import TableStore, read_table
 
 
@@ -39,8 +40,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of each document's token ids in the training sequences."""
-    return packed_documents(docs)
+    """The token ids of each document and their place in the training sequences."""
+    return pack(token_pieces(docs.select("doc_id", "text"), read_tokenizer()))
 
 
 STAGES = [

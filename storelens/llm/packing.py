@@ -182,11 +182,6 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "length"
 
 
 def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all of ``documents``: a row per piece with its checksum and place."""
-    return packed_documents(read_table(spark, data_dir, "documents"))
-
-
-def packed_documents(docs: DataFrame) -> DataFrame:
-    """Tokenize and pack documents; of the ids, the checksum is kept."""
-    pieces = token_pieces(docs.select("doc_id", "text"), read_tokenizer())
+    """Pack all of ``documents``: a row per piece with the checksum of its ids and its place."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), read_tokenizer())
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
