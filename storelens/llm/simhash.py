@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.components import connected_components
+from storelens.llm.components import connected_components, join_trees
 from storelens.llm.keys import ROW_KEY, row_key
 from storelens.sources.tables import TableStore, read_table
 
@@ -70,15 +70,6 @@ def trie_trees(prints, groups, lots, distance: int):
 
     parent = np.arange(len(prints))
 
-    def connect(a, b) -> None:
-        while len(a):
-            a, b = parent[a], parent[b]
-            apart = a != b
-            a, b = a[apart], b[apart]
-            np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-            while (parent[parent] != parent).any():
-                np.copyto(parent, parent[parent])
-
     edges = np.flatnonzero(np.concatenate(([True], groups[1:] != groups[:-1], [True])))
     low, high = edges[:-1], edges[1:]
     cross = np.maximum.reduceat(lots, low) != np.minimum.reduceat(lots, low) if len(low) else low
@@ -103,7 +94,7 @@ def trie_trees(prints, groups, lots, distance: int):
                 near = (i < j) | (np.repeat(a0[small][part] != b0[small][part], size))
                 near &= np.bitwise_count(prints[i] ^ prints[j]) <= distance
                 near &= ~np.repeat(cross[small][part], size) | (lots[i] != lots[j])
-                connect(i[near], j[near])
+                join_trees(parent, i[near], j[near])
         a0, a1, b0, b1, errors, cross = (x[~small] for x in (a0, a1, b0, b1, errors, cross))
         if not len(a0):
             continue

@@ -25,7 +25,12 @@ def read_tokenizer(path: str | None = None) -> str:
 
     Jobs send this text to the workers, so the file need only exist where the job starts.
     """
-    with open(os.path.join(os.environ.get("TOKENIZER_DIR", ""), path or "word_bpe_49k.json"), encoding="utf-8") as f:
+    return tokenizer_file(path or "word_bpe_49k.json").decode()
+
+
+def tokenizer_file(path: str) -> bytes:
+    """A tokenizer file's content, looked up like that of ``read_tokenizer``."""
+    with open(os.path.join(os.environ.get("TOKENIZER_DIR", ""), path), "rb") as f:
         return f.read()
 
 
