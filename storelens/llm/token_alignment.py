@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from storelens.llm.workers import tokenizer_file, worker_state
 from storelens.sources.tables import TableStore, read_table
 
-#: Windows and words that a worker remembers before it starts afresh: about 200 MB.
-REMEMBERED = 400_000
+#: Windows and words that a worker remembers before it starts afresh: about 100 MB.
+REMEMBERED = 250_000
+#: Characters of a block of documents, unless a single one has more.
+BLOCK = 4_000_000
 #: A blank before another one: there a tokenizer may join blanks of two words.
 BLANKS = re.compile(r" \s| $")
 
@@ -173,7 +175,8 @@ def aligned_windows(docs: DataFrame, a_json: str, b_model: bytes, id_col: str =
         import pandas as pd
 
         aligner = worker_state("aligner", lambda: Aligner(*shared.value))
-        for k, batch in enumerate(batches):
+        parts = (part for batch in batches for _, part in batch.groupby(batch["text"].fillna("").str.len().cumsum() // BLOCK))
+        for k, batch in enumerate(parts):
             block = TaskContext.get().partitionId() << 24 | k
             documents = aligner.documents(batch["text"].tolist())
             windows = np.fromiter((w for x in documents for w in x), dtype="i8")
@@ -196,7 +199,7 @@ def aligned_windows(docs: DataFrame, a_json: str, b_model: bytes, id_col: str =
             raw = steps.astype(width).tobytes()
             groups, size = aligner.groups, np.dtype(width).itemsize
             yield pd.DataFrame({
-                "block": block, "id": batch["id"], **dict(zip(("n_a", "n_b", "n_groups", "n_links"), np.diff(sums, axis=0).T)),
+                "block": block, "id": batch["id"].to_numpy(), **dict(zip(("n_a", "n_b", "n_groups", "n_links"), np.diff(sums, axis=0).T)),
                 "groups_sha256": [hashlib.sha256(";".join(map(groups.__getitem__, x)).encode()).hexdigest() if x else "" for x in documents],
                 "links": [raw[size * low : size * high] for low, high in zip(bounds, bounds[1:])], "pairs": None, "totals": None,
             })
