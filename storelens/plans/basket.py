@@ -15,11 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions.dates import to_month
 from storelens.functions.numbers import ratio
+from storelens.operators.itemsets import association_rules as rules_of_sets
+from storelens.operators.itemsets import frequent_sets
 from storelens.operators.ranking import best_per_group, top_k
 from storelens.operators.shares import penetration as penetration_op
 from storelens.operators.shares import share_of_total
-from storelens.sources.tables import read_table
+from storelens.sources.tables import TableStore, read_table
 
 
 
@@ -364,3 +367,67 @@ category_best_seller_job = _job(category_best_seller)
 product_share_job = _job(product_share)
 segment_share_job = _job(segment_share)
 category_share_job = _job(category_share)
+
+
+def association_rules(spark: SparkSession, basket: DataFrame, min_percent: int = 1) -> DataFrame:
+    """Rules from one or more products to another, with support, confidence and lift, for every frequent set of products.
+
+    A set is frequent when at least ``min_percent`` of all transactions contain it. The sets are stored as ``basket_product_sets``.
+    """
+    store = TableStore(spark)
+    baskets = store.write(basket.groupBy("txn_id").agg(F.collect_set("prod_id").alias("products")), "basket_products")
+    total = baskets.count()
+    sets = store.write(frequent_sets(baskets, "products", total, min_percent), "basket_product_sets")
+    return rules_of_sets(sets, total)
+
+
+def association_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Repeats don't change the set of products, so the raw lines are used as they are.
+    return association_rules(spark, read_table(spark, data_dir, "basket_lines"))
+
+
+def monthly_report(basket: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Transactions, units, revenue, discount and net revenue per month by product, segment, category and in total.
+
+    Lines of unknown products stay, under the name ``unknown``. Each line counts once on each of the four levels; they are summed per
+    transaction first, so distinct transactions need no second pass and no level's counting is left to a single task.
+    """
+    def level(name: str, item, label):
+        return F.struct(F.lit(name).alias("level"), F.coalesce(item, F.lit("unknown")).alias("item"), F.coalesce(label, F.lit("unknown")).alias("name"))
+
+    levels = F.explode(F.array(
+        level("product", F.col("prod_id"), F.col("product_name")),
+        level("segment", F.col("segment_id").cast("string"), F.col("segment_name")),
+        level("category", F.col("category_id").cast("string"), F.col("category_name")),
+        level("total", F.lit("all"), F.lit("all"))))
+    lines = basket.join(catalogue.drop("price"), basket.prod_id == catalogue.product_id, "left")
+    lines = lines.select(to_month("start_txn_time").alias("month"), levels.alias("l"), "txn_id", _qty().alias("q"), _revenue().alias("r"), _discount_hundredths().alias("d"))
+    keys = ["month", "level", "item"]
+    per_txn = lines.select("month", "l.*", "txn_id", "q", "r", "d").groupBy(*keys, "txn_id").agg(
+        F.min("name").alias("name"), *[F.sum(c).alias(c) for c in "qrd"])
+    totals = per_txn.groupBy(*keys).agg(
+        F.min("name").alias("name"), F.count("*").alias("transactions"), F.sum("q").alias("quantity"), F.sum("r").alias("revenue"), F.sum("d").alias("d"))
+    return totals.select(
+        *keys, "name", "transactions", "quantity", "revenue", ratio(F.col("d"), F.lit(100), 2, 20).alias("discount"),
+        ratio(F.col("revenue") * 100 - F.col("d"), F.lit(100), 2, 20).alias("net_revenue"))
+
+
+BASKET_MONTHLY_REPORT_SQL = """
+WITH l AS (SELECT DISTINCT * FROM basket_lines),
+j AS (SELECT CAST(date_trunc('month', l.start_txn_time) AS DATE) AS month, l.*, p.* EXCLUDE (price)
+      FROM l LEFT JOIN product_details p ON l.prod_id = p.product_id),
+u AS (SELECT 'product' AS level, prod_id AS item, coalesce(product_name, 'unknown') AS name, * FROM j UNION ALL
+      SELECT 'segment', coalesce(CAST(segment_id AS VARCHAR), 'unknown'), coalesce(segment_name, 'unknown'), * FROM j UNION ALL
+      SELECT 'category', coalesce(CAST(category_id AS VARCHAR), 'unknown'), coalesce(category_name, 'unknown'), * FROM j UNION ALL
+      SELECT 'total', 'all', 'all', * FROM j)
+SELECT month, level, item, min(name) AS name, CAST(count(DISTINCT txn_id) AS BIGINT) AS transactions,
+       CAST(sum(qty) AS BIGINT) AS quantity, CAST(sum(CAST(qty AS BIGINT) * price) AS BIGINT) AS revenue,
+       CAST(CAST(sum(CAST(qty AS HUGEINT) * price * discount) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) AS discount,
+       CAST(CAST(sum(CAST(qty AS HUGEINT) * price * (100 - discount)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) AS net_revenue
+FROM u GROUP BY 1, 2, 3
+"""
+
+
+def monthly_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the report as ``basket_monthly_report``."""
+    return TableStore(spark).write(monthly_report(lines(spark, data_dir), products(spark, data_dir)), "basket_monthly_report")

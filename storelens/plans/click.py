@@ -457,3 +457,93 @@ def users_summary(users: DataFrame) -> DataFrame:
     pairs = users.select("user_id", "cookie_id").distinct()
     totals = pairs.agg(F.count("*").alias("_pairs"), F.count_distinct("user_id").alias("users"))
     return totals.select("users", ratio(F.col("_pairs"), F.col("users"), 1, 10).alias("cookies"))
+
+
+CAMPAIGN_STEPS = [("viewed", 1), ("carted", 2), ("impressions", 4), ("clicks", 5)]
+
+
+def campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "campaign_identifier")
+
+
+def campaign_visits(ev: DataFrame, catalogue: DataFrame, running: DataFrame) -> DataFrame:
+    """A row per visit and campaign that ran on the day it began, with what the visit did on pages of the campaign's products.
+
+    A visit's events shrink to one row with the pages of each event type, at most the catalogue. Campaigns become a row per day, so
+    visits find theirs by equality, and only visits are shuffled.
+    """
+    pages_of = {f"_{name}": F.collect_set(F.when(F.col("event_type") == kind, F.col("page_id"))) for name, kind in CAMPAIGN_STEPS}
+    visits = ev.groupBy("visit_id").agg(
+        F.to_date(F.min("event_time")).alias("day"), F.bool_or(F.col("event_type") == 3).alias("_purchase"),
+        *[pages.alias(name) for name, pages in pages_of.items()])
+    last = ev.agg(F.to_date(F.max("event_time"))).scalar()
+    products = catalogue.filter("product_id IS NOT NULL").agg(F.collect_set(F.struct("product_id", "page_id"))).scalar()
+    advertised = F.filter("_products", lambda p: p["product_id"].between(
+        F.coalesce("first_product_id", p["product_id"]), F.coalesce("last_product_id", p["product_id"])))
+    days = running.withColumns({"_end": F.least("end_date", last), "_products": products}).filter("start_date <= _end").select(
+        "campaign_id", F.transform(advertised, lambda p: p["page_id"]).alias("_pages"), F.explode(F.sequence("start_date", "_end")).alias("day"))
+    found = visits.join(days, "day")
+    flags = [F.arrays_overlap(f"_{name}", "_pages").alias(name) for name, _ in CAMPAIGN_STEPS]
+    return found.select("visit_id", "campaign_id", "day", *flags, (F.arrays_overlap("_carted", "_pages") & F.col("_purchase")).alias("purchased"))
+
+
+def campaign_attribution(visits: DataFrame, running: DataFrame) -> DataFrame:
+    """Per campaign, its visits and how many of them got to each step with its products; campaigns without visits have zeros."""
+    steps = [name for name, _ in CAMPAIGN_STEPS] + ["purchased"]
+    counts = visits.groupBy("campaign_id").agg(F.count("*").alias("visits"), *[F.count_if(name).alias(name) for name in steps])
+    joined = running.select("campaign_id", "campaign_name").join(counts, "campaign_id", "left").fillna(0, ["visits", *steps])
+    return joined.withColumn("purchase_rate", percent("purchased", "visits"))
+
+
+CLICK_CAMPAIGN_ATTRIBUTION_SQL = """
+WITH v AS (SELECT visit_id, CAST(min(event_time) AS DATE) AS day, bool_or(event_type = 3) AS bought FROM web_events GROUP BY 1),
+e AS (SELECT DISTINCT w.visit_id, w.event_type, p.product_id FROM web_events w JOIN page_hierarchy p USING (page_id) WHERE p.product_id IS NOT NULL),
+c AS (SELECT c.campaign_id, v.visit_id, v.bought,
+             coalesce(bool_or(e.event_type = 1), false) AS viewed, coalesce(bool_or(e.event_type = 2), false) AS carted,
+             coalesce(bool_or(e.event_type = 4), false) AS impressions, coalesce(bool_or(e.event_type = 5), false) AS clicks
+      FROM campaign_identifier c JOIN v ON v.day >= c.start_date AND (c.end_date IS NULL OR v.day <= c.end_date)
+      LEFT JOIN e ON e.visit_id = v.visit_id AND (c.first_product_id IS NULL OR e.product_id >= c.first_product_id)
+                 AND (c.last_product_id IS NULL OR e.product_id <= c.last_product_id)
+      GROUP BY 1, 2, 3),
+n AS (SELECT i.campaign_id, i.campaign_name, count(c.visit_id) AS visits, count(*) FILTER (viewed) AS viewed, count(*) FILTER (carted) AS carted,
+             count(*) FILTER (impressions) AS impressions, count(*) FILTER (clicks) AS clicks, count(*) FILTER (carted AND bought) AS purchased
+      FROM campaign_identifier i LEFT JOIN c USING (campaign_id) GROUP BY 1, 2)
+SELECT campaign_id, campaign_name, CAST(visits AS BIGINT) AS visits, CAST(viewed AS BIGINT) AS viewed, CAST(carted AS BIGINT) AS carted,
+       CAST(impressions AS BIGINT) AS impressions, CAST(clicks AS BIGINT) AS clicks, CAST(purchased AS BIGINT) AS purchased,
+       CASE WHEN visits > 0 THEN CAST(CAST((2 * CAST(purchased AS HUGEINT) * 10000 + visits) // (2 * visits) AS DECIMAL(38,0)) * 0.01
+                                      AS DECIMAL(5,2)) END AS purchase_rate
+FROM n
+"""
+
+
+def campaign_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the visits of each campaign as ``click_campaign_visits`` and report on them."""
+    running = campaigns(spark, data_dir)
+    visits = TableStore(spark).write(campaign_visits(events(spark, data_dir), pages(spark, data_dir), running), "click_campaign_visits")
+    return campaign_attribution(visits, running)
+
+
+def page_flow(ev: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Where visits go from each page: the pages that they view next, or ``exit``, with each one's share of the page's views."""
+    views = ev.filter(F.col("event_type") == 1).distinct()
+    in_order = Window.partitionBy("visit_id").orderBy("sequence_number", "event_time", "page_id")
+    following = F.coalesce(F.lead("page_id").over(in_order).cast("string"), F.lit("exit"))
+    moves = views.select("page_id", following.alias("next_page")).groupBy("page_id", "next_page").agg(F.count("*").alias("moves"))
+    of_page = F.sum("moves").over(Window.partitionBy("page_id"))  # as many rows as there are pages
+    shares = moves.withColumn("share", percent("moves", of_page)).join(catalogue.select("page_id", "page_name"), "page_id", "left")
+    return shares.select("page_id", "page_name", "next_page", "moves", "share")
+
+
+CLICK_PAGE_FLOW_SQL = """
+WITH v AS (SELECT page_id, lead(page_id) OVER (PARTITION BY visit_id ORDER BY sequence_number, event_time, page_id) AS following
+           FROM (SELECT DISTINCT * FROM web_events WHERE event_type = 1)),
+m AS (SELECT page_id, coalesce(CAST(following AS VARCHAR), 'exit') AS next_page, count(*) AS moves FROM v GROUP BY 1, 2),
+t AS (SELECT *, CAST(sum(moves) OVER (PARTITION BY page_id) AS HUGEINT) AS total FROM m)
+SELECT page_id, page_name, next_page, CAST(moves AS BIGINT) AS moves,
+       CAST(CAST((2 * CAST(moves AS HUGEINT) * 10000 + total) // (2 * total) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(5,2)) AS share
+FROM t LEFT JOIN page_hierarchy USING (page_id)
+"""
+
+
+def page_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_flow(events(spark, data_dir), pages(spark, data_dir))

@@ -15,10 +15,10 @@ come from the shared ``region`` and ``nation`` tables (pizza id is ``r_regionkey
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.dates import sunday_week
+from storelens.functions.dates import sunday_week, to_month
 from storelens.functions.numbers import percent, ratio
 from storelens.functions.text import explode_list, is_missing, normalize_missing, split_ids, strip_units
 from storelens.operators.ranking import best_per_group, top_k
@@ -579,3 +579,76 @@ def weekly_signups(runners: DataFrame, anchor) -> DataFrame:
     """Runners registered per Sunday-based week, counted from the week of ``anchor`` as week 1."""
     week = sunday_week("registration_date") - sunday_week(F.lit(anchor)) + 1
     return runners.groupBy(week.cast("int").alias("week")).agg(F.count("*").alias("runners"))
+
+
+def ingredient_usage(lines: DataFrame, typed: DataFrame, recipes: DataFrame, topping_names: DataFrame) -> DataFrame:
+    """Portions of each topping used per month for delivered items: those of the recipe, less removed ones, plus added ones.
+
+    ``recipes`` has a row per pizza and topping. A line removes a topping of its recipe once, however often it names it; each named extra
+    is a portion. Lines are counted per month and pizza before they meet recipes.
+    """
+    delivered = lines.join(delivered_orders(typed).select("order_id"), "order_id", "left_semi").withColumn("month", to_month("order_time"))
+    keys, n = ["month", "topping_id"], F.count("*").alias("n")
+    recipes = recipes.select("pizza_id", "topping_id")
+    standard = delivered.groupBy("month", "pizza_id").agg(n).join(recipes, "pizza_id").select(*keys, F.lit("standard").alias("kind"), "n")
+    removed = delivered.select("month", "pizza_id", F.explode(F.array_distinct(split_ids("exclusions"))).alias("topping_id"))
+    removed = removed.groupBy("month", "pizza_id", "topping_id").agg(n).join(recipes, ["pizza_id", "topping_id"], "left_semi")
+    added = delivered.select("month", F.explode(split_ids("extras")).alias("topping_id")).groupBy(*keys).agg(n)
+    every = standard.union(removed.select(*keys, F.lit("removed"), "n")).union(added.select(*keys, F.lit("added"), "n"))
+    totals = every.groupBy(*keys).agg(*[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(k) for k in ("standard", "removed", "added")])
+    used = totals.withColumn("used", F.col("standard") - F.col("removed") + F.col("added"))
+    return used.join(topping_names.select("topping_id", "topping_name"), "topping_id", "left").select(
+        *keys, "topping_name", "standard", "removed", "added", "used")
+
+
+_IDS_SQL = "list_filter(regexp_split_to_array(coalesce({}, ''), '[,\\s]+'), lambda x: regexp_full_match(x, '[0-9]+') AND TRY_CAST(x AS INTEGER) IS NOT NULL)"
+DELIVERY_INGREDIENT_USAGE_SQL = f"""
+WITH d AS (SELECT DISTINCT order_id FROM runner_orders WHERE cancellation IS NULL OR regexp_full_match(lower(trim(cancellation)), '(null)?')),
+l AS (SELECT row_number() OVER () AS line, CAST(date_trunc('month', order_time) AS DATE) AS month, pizza_id,
+             {_IDS_SQL.format('exclusions')} AS gone, {_IDS_SQL.format('extras')} AS more FROM pizza_orders SEMI JOIN d USING (order_id)),
+p AS (SELECT month, n_nationkey AS topping_id, 1 AS standard, CASE WHEN list_contains(list_transform(gone, lambda x: CAST(x AS INTEGER)), n_nationkey) THEN 1 ELSE 0 END AS removed, 0 AS added
+      FROM l JOIN nation ON n_regionkey = pizza_id
+      UNION ALL SELECT month, CAST(unnest(more) AS INTEGER), 0, 0, 1 FROM l)
+SELECT month, CAST(topping_id AS INTEGER) AS topping_id, n_name AS topping_name, CAST(sum(standard) AS BIGINT) AS standard, CAST(sum(removed) AS BIGINT) AS removed,
+       CAST(sum(added) AS BIGINT) AS added, CAST(sum(standard) - sum(removed) + sum(added) AS BIGINT) AS used
+FROM p LEFT JOIN nation ON topping_id = n_nationkey GROUP BY 1, 2, 3
+"""
+
+
+def ingredient_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = toppings(spark, data_dir)
+    return ingredient_usage(order_lines(spark, data_dir), runs(raw_runs(spark, data_dir)), names, names)
+
+
+def runner_satisfaction(raw: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Runners ranked by the mean rating of the orders they delivered; runners without ratings have no rank.
+
+    An order's rating is its latest from 1 to 5 stars, the lowest if several came at once.
+    """
+    valid = ratings.filter(F.col("rating").between(1, 5))
+    latest = valid.groupBy("order_id").agg(F.max_by("rating", F.struct("rated_at", -F.col("rating"))).alias("rating"))
+    orders = raw.select("runner_id", F.when(is_missing("cancellation"), F.col("order_id")).alias("order_id")).distinct()
+    per_runner = orders.join(latest, "order_id", "left").groupBy("runner_id").agg(
+        F.count("order_id").alias("delivered"), F.count("rating").alias("rated"), F.sum("rating").alias("_sum"))
+    mean = F.col("_sum") / F.col("rated")
+    # Equal quotients are equal as doubles. The ranking has a row per runner.
+    rank = F.rank().over(Window.orderBy(F.when(F.col("rated") > 0, mean).desc_nulls_last())).cast("bigint")
+    return per_runner.select(
+        "runner_id", "delivered", "rated", ratio("_sum", "rated", 2, 3).alias("average_rating"), F.when(F.col("rated") > 0, rank).alias("satisfaction_rank"))
+
+
+DELIVERY_RUNNER_SATISFACTION_SQL = """
+WITH r AS (SELECT order_id, rating FROM runner_ratings WHERE rating BETWEEN 1 AND 5
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY rated_at DESC, rating) = 1),
+o AS (SELECT DISTINCT runner_id, order_id FROM runner_orders WHERE cancellation IS NULL OR regexp_full_match(lower(trim(cancellation)), '(null)?')),
+s AS (SELECT runner_id, count(o.order_id) AS delivered, count(r.rating) AS rated, CAST(sum(r.rating) AS HUGEINT) AS total
+      FROM (SELECT DISTINCT runner_id FROM runner_orders) LEFT JOIN o USING (runner_id) LEFT JOIN r USING (order_id) GROUP BY 1)
+SELECT runner_id, CAST(delivered AS BIGINT) AS delivered, CAST(rated AS BIGINT) AS rated,
+       CASE WHEN rated > 0 THEN CAST(CAST((200 * total + rated) // (2 * rated) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(3,2)) END AS average_rating,
+       CASE WHEN rated > 0 THEN CAST(1 + (SELECT count(*) FROM s t WHERE t.rated > 0 AND t.total * s.rated > s.total * t.rated) AS BIGINT) END AS satisfaction_rank
+FROM s
+"""
+
+
+def runner_satisfaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runner_satisfaction(raw_runs(spark, data_dir), read_table(spark, data_dir, "runner_ratings"))

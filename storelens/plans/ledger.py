@@ -237,3 +237,70 @@ FROM s LEFT JOIN region r ON s.region_id = r.r_regionkey
 
 def reallocation_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reallocation_days(nodes_table(spark, data_dir), regions(spark, data_dir))
+
+
+def node_balances(alloc: DataFrame, txns: DataFrame, deposit: str = "deposit") -> DataFrame:
+    """Customers on each node at every month's end, and the money that they hold.
+
+    Allocations and balances both become a row per customer and month end, within the months that have transactions, so they meet by
+    equality. Balances are carried over idle months; a customer without any transaction so far has 0.
+    """
+    months = txns.agg(F.min(to_month("txn_date")).alias("first"), F.max(to_month("txn_date")).alias("last"))
+    first, last = months.select("first").scalar(), months.select("last").scalar()
+    start = F.greatest(to_month("start_date"), first)
+    # The month of the end date counts only if the allocation lasts to its last day.
+    end = F.add_months(to_month(F.date_add(F.least("end_date", F.last_day(last)), 1)), -1)
+    held = alloc.withColumns({"_start": start, "_end": end}).filter("_start <= _end").select(
+        "customer_id", "region_id", "node_id", F.explode(F.sequence("_start", "_end", F.expr("INTERVAL 1 MONTH"))).alias("month")).distinct()
+    balances = closing_balance_filled(txns, deposit).select("customer_id", "month", "closing_balance")
+    return held.join(balances, ["customer_id", "month"], "left").groupBy(F.last_day("month").alias("month_end"), "region_id", "node_id").agg(
+        F.count("*").alias("customers"), F.coalesce(F.sum("closing_balance"), F.lit(0).cast("bigint")).alias("balance"))
+
+
+LEDGER_NODE_BALANCES_SQL = """
+WITH e AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(txn_date)), max(txn_date), INTERVAL 1 MONTH)) AS DATE) AS m
+           FROM customer_transactions),
+d AS (SELECT last_day(m) AS month_end FROM e),
+n AS (SELECT DISTINCT d.month_end, c.region_id, c.node_id, c.customer_id FROM d JOIN customer_nodes c ON d.month_end BETWEEN c.start_date AND c.end_date),
+t AS (SELECT customer_id, txn_date, sum(CASE WHEN txn_type = 'deposit' THEN coalesce(txn_amount, 0) ELSE -coalesce(txn_amount, 0) END) AS net
+      FROM customer_transactions GROUP BY 1, 2),
+b AS (SELECT d.month_end, t.customer_id, sum(t.net) AS balance FROM d JOIN t ON t.txn_date <= d.month_end GROUP BY 1, 2)
+SELECT month_end, region_id, node_id, CAST(count(*) AS BIGINT) AS customers, CAST(coalesce(sum(b.balance), 0) AS BIGINT) AS balance
+FROM n LEFT JOIN b USING (month_end, customer_id) GROUP BY 1, 2, 3
+"""
+
+
+def node_balances_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return node_balances(nodes_table(spark, data_dir), transactions(spark, data_dir))
+
+
+def balance_forecast(alloc: DataFrame, txns: DataFrame, months: int = 3, deposit: str = "deposit") -> DataFrame:
+    """The money held in each region: ``months`` ahead, and a check of the method on the last known ``months``.
+
+    A forecast goes on from the last balance it may know by the mean monthly change of the ``months`` before it. A region is that of its
+    customers' latest allocation, the smallest on a tie.
+    """
+    latest = alloc.groupBy("customer_id").agg(F.min_by("region_id", F.struct(-F.datediff("start_date", F.lit("1970-01-01")), "region_id")).alias("region_id"))
+    last = txns.agg(F.max(to_month("txn_date"))).scalar()
+    amount = F.coalesce(F.col("txn_amount").cast("bigint"), F.lit(0).cast("bigint"))
+    net = txns.groupBy("customer_id", to_month("txn_date").alias("month")).agg(F.sum(F.when(F.col("txn_type") == deposit, amount).otherwise(-amount)).alias("net"))
+    known = latest.join(net, "customer_id", "left")
+
+    def balance(before: int):
+        """The balance at the end of the month that lies ``before`` months before the last."""
+        return F.coalesce(F.sum(F.when(F.col("month") <= F.add_months(last, -before), F.col("net"))), F.lit(0).cast("bigint"))
+
+    regions = known.groupBy("region_id").agg(*[balance(k).alias(f"b{k}") for k in range(2 * months + 1)])
+
+    def row(kind: str, ahead: int, base: int):
+        step = (F.col(f"b{base}") - F.col(f"b{base + months}")) / months
+        actual = F.col(f"b{base - ahead}") if kind == "check" else F.lit(None).cast("bigint")
+        return F.struct(F.add_months(last, ahead - base).alias("month"), F.lit(kind).alias("kind"), actual.alias("actual"),
+                        (F.col(f"b{base}") + ahead * step).cast("double").alias("forecast"))
+
+    rows = [row(kind, ahead, base) for kind, base in (("check", months), ("forecast", 0)) for ahead in range(1, months + 1)]
+    return regions.select("region_id", F.explode(F.array(*rows)).alias("r")).select("region_id", "r.*")
+
+
+def balance_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balance_forecast(nodes_table(spark, data_dir), transactions(spark, data_dir))

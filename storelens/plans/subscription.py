@@ -14,6 +14,7 @@ customer. Snapshots and first/last rows use struct ``min``/``max`` aggregations
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -343,3 +344,61 @@ def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downgrades_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return downgrades(subscriptions(spark, data_dir), DOWNGRADE_YEAR)
+
+
+# Prices of the paid plans, and the months between two payments.
+PRICES = [(BASIC, "9.90", 1), (PRO, "19.90", 1), (ANNUAL, "199.00", 12)]
+
+
+def store_price_list(spark: SparkSession) -> DataFrame:
+    """The plans with their prices, stored as ``subscription_plans``; plans without a price are free."""
+    store = TableStore(spark)
+    store.declare("subscription_plans", "plan_id INT, plan_name STRING, price DECIMAL(5,2), months INT")
+    prices = {plan: (Decimal(price), months) for plan, price, months in PRICES}
+    rows = [(plan, name, *prices.get(plan, (None, None))) for plan, name in PLANS]
+    return store.write(values(spark, rows, "plan_id INT, plan_name STRING, price DECIMAL(5,2), months INT"), "subscription_plans")
+
+
+def payments(subs: DataFrame, price_list: DataFrame, year: int) -> DataFrame:
+    """What each customer's history makes due in ``year``: a row per payment.
+
+    Payments are due on the start date and every so many months counted from it, on the last day where a month lacks that day, while the
+    plan runs. The first payment after a cheaper paid plan is lower by that plan's price. A plan that another one follows on the same
+    day never runs.
+    """
+    running = subs.filter("start_date IS NOT NULL").groupBy("customer_id", "start_date").agg(F.max("plan_id").alias("plan_id"))
+    by_start = Window.partitionBy("customer_id").orderBy("start_date")
+    priced = running.join(price_list, "plan_id", "left").withColumns(
+        {"_next": F.lead("start_date").over(by_start), "_before": F.lag("price").over(by_start)})
+    first, last = F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))
+    until = F.least(F.date_add("_next", -1), last)
+    paid = priced.filter(F.col("price").isNotNull()).withColumn("_until", until).filter("start_date <= _until")
+    number = F.sequence(F.lit(0), F.floor(F.months_between(F.last_day("_until"), F.trunc("start_date", "month")) / F.col("months")).cast("int"))
+    due = paid.withColumn("_k", F.explode(number)).withColumn("payment_date", F.add_months("start_date", F.col("_k") * F.col("months")))
+    due = due.filter(F.col("payment_date").between(first, F.col("_until")))
+    credit = F.when((F.col("_k") == 0) & (F.col("_before") < F.col("price")), F.col("_before")).otherwise(F.lit(0))
+    by_date = Window.partitionBy("customer_id").orderBy("payment_date")
+    return due.select(
+        "customer_id", "payment_date", F.row_number().over(by_date).alias("payment_number"), "plan_id", "plan_name",
+        (F.col("price") - credit).cast("decimal(5,2)").alias("amount"))
+
+
+_PRICES_SQL = "(VALUES " + ", ".join(f"({plan}, {price}, {months})" for plan, price, months in PRICES) + ")"
+SUBSCRIPTION_PAYMENTS_SQL = f"""
+WITH r AS (SELECT customer_id, start_date, max(plan_id) AS plan_id FROM subscriptions WHERE start_date IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT r.*, n.plan_name, c.price, c.months, lead(start_date) OVER w AS following, lag(c.price) OVER w AS previous
+      FROM r LEFT JOIN {_PRICES_SQL} c(plan_id, price, months) USING (plan_id) LEFT JOIN {_PLANS_SQL} n(plan_id, plan_name) USING (plan_id)
+      WINDOW w AS (PARTITION BY customer_id ORDER BY start_date)),
+d AS (SELECT p.*, k, CAST(start_date + to_months(CAST(k * months AS INTEGER)) AS DATE) AS payment_date FROM p, range(0, 400) t(k) WHERE price IS NOT NULL)
+SELECT customer_id, payment_date, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY payment_date) AS INTEGER) AS payment_number, plan_id, plan_name,
+       CAST(price - CASE WHEN k = 0 AND previous < price THEN previous ELSE 0 END AS DECIMAL(5,2)) AS amount
+FROM d WHERE year(payment_date) = 2023 AND (following IS NULL OR payment_date < following)
+"""
+
+
+def payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the payments of 2023 as ``subscription_payments``."""
+    store, price_list = TableStore(spark), store_price_list(spark)
+    store.declare(
+        "subscription_payments", "customer_id BIGINT, payment_date DATE, payment_number INT, plan_id INT, plan_name STRING, amount DECIMAL(5,2)")
+    return store.write(payments(subscriptions(spark, data_dir), price_list, 2023), "subscription_payments")

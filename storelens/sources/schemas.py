@@ -20,6 +20,9 @@ SCHEMAS: dict[str, str] = {
         "event_time TIMESTAMP_NTZ"
     ),
     "page_hierarchy": _schema("page_id INT, page_name STRING, product_category STRING, product_id INT"),
+    "campaign_identifier": _schema(
+        "campaign_id BIGINT, campaign_name STRING, first_product_id BIGINT, last_product_id BIGINT, start_date DATE, end_date DATE"
+    ),
     # basket
     "basket_lines": _schema(
         "prod_id STRING, qty INT, price INT, discount INT, member BOOLEAN, txn_id STRING, "
@@ -56,6 +59,7 @@ SCHEMAS: dict[str, str] = {
     "runner_orders": _schema(
         "order_id BIGINT, runner_id INT, pickup_time STRING, distance STRING, duration STRING, cancellation STRING"
     ),
+    "runner_ratings": _schema("order_id BIGINT, rating INT, rated_at TIMESTAMP_NTZ"),
     # shared lookups
     "region": _schema("r_regionkey INT, r_name STRING"),
     "nation": _schema("n_nationkey INT, n_name STRING, n_regionkey INT"),

@@ -1,12 +1,19 @@
 import pytest
 
-from storelens.plans import interest, ledger
+from storelens.plans import basket, click, delivery, interest, ledger, subscription
 from tests.oracle import assert_matches
 
 CASES = [
     (ledger.reallocation_days_job, ledger.LEDGER_REALLOCATION_DAYS_SQL),
     (interest.top_composition_job, interest.INTEREST_TOP_COMPOSITION_SQL),
     (interest.low_coverage_rows_job, interest.INTEREST_LOW_COVERAGE_ROWS_SQL),
+    (basket.monthly_report_job, basket.BASKET_MONTHLY_REPORT_SQL),
+    (click.campaign_attribution_job, click.CLICK_CAMPAIGN_ATTRIBUTION_SQL),
+    (click.page_flow_job, click.CLICK_PAGE_FLOW_SQL),
+    (delivery.ingredient_usage_job, delivery.DELIVERY_INGREDIENT_USAGE_SQL),
+    (delivery.runner_satisfaction_job, delivery.DELIVERY_RUNNER_SATISFACTION_SQL),
+    (ledger.node_balances_job, ledger.LEDGER_NODE_BALANCES_SQL),
+    (subscription.payments_job, subscription.SUBSCRIPTION_PAYMENTS_SQL),
 ]
 
 
