@@ -8,8 +8,8 @@ A piece ends with a sentence (``.``, ``!`` or ``?`` before a blank), with a line
 then after the one of them with the least hash. So ends depend on the words around them alone, and a passage is cut alike wherever
 it begins. Any passage of 51 words or more is found, and fewer than ``WINDOW`` words at either end of it may stay.
 
-Words are compared as they are, blanks between them are not. Rows with the same id and text are one document and all stay; null ids
-come first. Null texts stay null.
+Words are compared as they are, blanks between them are not. Ids are whole numbers. Rows that share an id are one document, so passages
+that they share all stay, as do repeated rows; rows without an id come first, told apart by their texts. Null texts stay null.
 """
 
 from __future__ import annotations
@@ -65,26 +65,37 @@ def inner_ends(words: list[str]) -> list[int]:
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Pieces to remove: the hashes of id and text of a document, and ``spans`` of piece numbers (first, last)."""
+    """Pieces to remove: the hashes of id and text of a document, and ``spans`` of piece numbers (first, last).
+
+    A document keeps its spans in one row. What is shuffled for each span is its hash and the document's id: first to find hashes that
+    several documents have, and the smallest id of each; then, with the piece numbers, to find the later occurrences.
+    """
     store = TableStore(docs.sparkSession)
 
-    @F.pandas_udf("array<struct<hash:long,first:int,last:int>>")
+    @F.pandas_udf("struct<spans:array<struct<hash:long,first:int,last:int>>,again:array<struct<first:int,last:int>>>")
     def spans(texts):
-        return texts.map(hashed_spans)
-
-    rows = docs.select(F.col(id_col).alias("id"), *row_key(id_col, text_col), F.explode(spans(F.coalesce(F.col(text_col), F.lit("")))).alias("s"))
-    rows = store.write(rows.select("id", *ROW_KEY, "s.*"), "sentence_spans")
-    place = F.struct("id", *ROW_KEY, "first")
-    # Most spans occur once; counting drops them before whole places are compared.
-    several = rows.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    rows = store.write(rows.join(several, "hash", "left_semi"), "sentence_repeats")
-    kept = rows.groupBy("hash").agg(F.min(place).alias("kept"))
-    later = rows.join(kept, "hash").filter(~place.eqNullSafe(F.col("kept")))
-    return later.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-
+        import pandas as pd
 
-def hashed_spans(text: str) -> list[tuple[int, int, int]]:
-    """Hash, first and last piece of the spans that start or end at each piece."""
+        return pd.DataFrame(map(hashed_spans, texts), columns=["spans", "again"])
+
+    # Rows without an id take their place by their text.
+    place = F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col).bitwiseOR(F.lit(-(1 << 63))))
+    rows = docs.select(place.alias("place"), *row_key(id_col, text_col), spans(F.coalesce(F.col(text_col), F.lit(""))).alias("s"))
+    rows = store.write(rows.select("place", *ROW_KEY, "s.*"), "sentence_spans")
+    each = rows.select("place", F.explode("spans").alias("s"))
+    several = each.groupBy("s.hash").agg(F.min("place").alias("kept"), F.max("place").alias("latest")).filter("kept < latest").select("hash", "kept")
+    number = F.shiftleft(F.col("s.first").cast("long"), 32).bitwiseOR(F.col("s.last").cast("long")).alias("span")
+    later = each.select("place", F.col("s.hash").alias("hash"), number).join(several, "hash").filter("place > kept")
+    later = later.groupBy("place").agg(F.collect_set("span").alias("later"))
+    found = rows.select("place", *ROW_KEY, "again").join(later, "place", "left")
+    last = F.lit((1 << 32) - 1)
+    repeated = F.transform("later", lambda x: F.struct(F.shiftright(x, 32).cast("int").alias("first"), x.bitwiseAND(last).cast("int").alias("last")))
+    found = found.select(*ROW_KEY, F.concat("again", F.coalesce(repeated, F.array())).alias("spans")).filter(F.size("spans") > 0)
+    return found.dropDuplicates(ROW_KEY)
+
+
+def hashed_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int]]]:
+    """Hash, first and last piece of the spans that start or end at each piece, and the spans whose hash came before in the text."""
     from xxhash import xxh64_intdigest
 
     split = pieces(text)
@@ -101,8 +112,13 @@ def hashed_spans(text: str) -> list[tuple[int, int, int]]:
             found[min(k, far - step), max(k, far - step)] = None
             words -= len(split[k])
     joined = [" ".join(s) for s in split]
-    # Unsigned hashes become the signed integers that Spark stores.
-    return [((xxh64_intdigest(" ".join(joined[a : b + 1])) + (1 << 63)) % (1 << 64) - (1 << 63), a, b) for a, b in found]
+    first, again = {}, []
+    for a, b in sorted(found):
+        # Unsigned hashes become the signed integers that Spark stores.
+        hashed = (xxh64_intdigest(" ".join(joined[a : b + 1])) + (1 << 63)) % (1 << 64) - (1 << 63)
+        if first.setdefault(hashed, (a, b)) != (a, b):
+            again.append((a, b))
+    return [(hashed, *span) for hashed, span in first.items()], again
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
