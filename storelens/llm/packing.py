@@ -10,8 +10,8 @@ is packed as a histogram too, so a decision covers all pieces of a length at onc
 2. Best fit, longest first, packs what remains.
 
 The plan is a list of runs ("the next 500 pieces of length 1300 go, 2 each, to sequences 7000 and after, from place 1496").
-Every piece then finds its place from its rank among the pieces of its length. Ranks come from counts per length and hash
-bucket, so a length that a third of all pieces share is spread over all tasks.
+Every piece then finds its place from its rank among the pieces of its length. Ranks come from counts per length and task, so
+a length that a third of all pieces share is spread over all tasks, and the pieces stay where they are.
 """
 
 from __future__ import annotations
@@ -149,19 +149,32 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "length"
     a place of their own. An empty table stays empty.
     """
     spark = pieces.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def counted(batches):
+        """For each piece, how many of its length came before it in its task."""
+        import numpy as np
+
+        seen = np.zeros(0, dtype="i8")
+        for lengths in batches:
+            seen = np.concatenate((seen, np.zeros(max(0, int(lengths.max()) + 1 - len(seen)), dtype="i8")))
+            yield lengths.groupby(lengths).cumcount() + seen[lengths]
+            seen += np.bincount(lengths, minlength=len(seen))
+
+    # Ranks are counted where the pieces are written, so token ids need no shuffle.
+    length = F.col(length_col).cast("long")
+    rank = F.pandas_udf(counted, "long", F.PandasUDFType.SCALAR_ITER)
     row = F.struct(*[F.col(f"`{c}`") for c in pieces.columns])
-    keyed = pieces.select(row.alias("row"), F.col(length_col).cast("long").alias("length"), F.xxhash64(row).alias("tie"))
-    stored = TableStore(spark).write(keyed.withColumn("bucket", F.pmod("tie", F.lit(buckets))), "packing_pieces")
+    fits = F.when(length.between(1, capacity), length).otherwise(F.raise_error(F.lit(f"lengths must lie between 1 and {capacity}")))
+    stored = TableStore(spark).write(
+        pieces.select(row.alias("row"), fits.cast("long").alias("length")).select("row", "length", F.spark_partition_id().alias("task"), rank("length").alias("rank")),
+        "packing_pieces")
 
-    groups = stored.groupBy("length", "bucket").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    groups = stored.groupBy("length", "task").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     groups = TableStore(spark).write(
-        groups.select("length", "bucket", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")), "packing_groups"
+        groups.select("length", "task", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")), "packing_groups"
     )
     counts = {r.length: r.n for r in groups.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # capacity rows at most
-    if counts and not 1 <= min(counts) <= max(counts) <= capacity:
-        raise ValueError(f"lengths must lie between 1 and {capacity}")
     runs = spark.sparkContext.broadcast(sorted(pack_histogram(counts, capacity)))
 
     @F.pandas_udf("sequence_id long, offset long")
@@ -175,8 +188,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "length"
         i = rank.to_numpy() - first_rank[k]
         return pd.DataFrame({"sequence_id": first[k] + i // each[k], "offset": offset[k] + i % each[k] * size[k]})
 
-    within = Window.partitionBy("length", "bucket").orderBy("tie")
-    ranked = stored.withColumn("rank", F.row_number().over(within) - 1).join(groups, ["length", "bucket"])
+    ranked = stored.join(groups.select("length", "task", "before"), ["length", "task"])
     placed = ranked.select("row", place("length", F.col("rank") + F.col("before")).alias("place"))
     return placed.select("row.*", "place.*")
 
