@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import sys
 import types
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 #: Words that a worker keeps encoded before it starts afresh: about 200 MB.
 CACHED_WORDS = 800_000
@@ -87,9 +87,12 @@ class WordEncoder:
 
     @staticmethod
     def _stem(word: str) -> str:
-        """A word without the punctuation that ends it, which is encoded apart when a letter stands before it."""
+        """A word without the punctuation that ends it, which is encoded apart when a letter stands before it.
+
+        The letter must still be one once it is small and normalized: some become a letter and a mark, which joins the punctuation.
+        """
         stem = word.rstrip(".,!?;:")
-        return stem if stem and stem[-1].isalpha() else word
+        return stem if stem and normalize("NFC", stem[-1].lower())[-1].isalpha() and stem[-1].isalpha() else word
 
     def _learn(self, words: set[str]) -> None:
         import numpy as np
