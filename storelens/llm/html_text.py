@@ -1,7 +1,8 @@
 """Main text of web pages by composite text density.
 
 A page is read into a tree. Parts that state their purpose in their tag, role, class or id (menus, forms, adverts, comments and
-the like) are pruned, unless they wrap the article: layout elements are often named after the sidebar or comments that they also hold.
+the like) are pruned, unless they wrap the article: layout elements are often named after the sidebar or comments that they also hold. Within the article, a name that only has
+such a word in it counts if the element is mostly links or very short.
 Each remaining element's density is its characters per tag, lowered by the share of characters in links. An
 element's score is the sum of its children's densities, so the parent of many dense paragraphs wins over any single one. From the
 winner, the choice climbs towards the body while the parent is denser than the whole page, and stops at an
@@ -40,6 +41,10 @@ LABELS = re.compile(
     r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|disqus|replies|"
     r"respond|sidebar|aside|widget|related|recommended|share|sharing|social|breadcrumbs?|menu|nav|navbar|navigation|masthead|footer|pagination|"
     r"site-header|page-header|topbar)(?![a-z])")
+#: Those of readers' comments, which have as much text as an article.
+REPLIES = re.compile(r"(?<![a-z])(comments?|disqus|replies|respond)(?![a-z])")
+#: Characters that a block with a doubtful name must have to count as text, unless it is a paragraph or a heading.
+TEXT_LENGTH = 80
 #: Tags that an opening tag closes, as their closing tags are optional; the search stops at the second set.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
@@ -49,11 +54,12 @@ ENDS_PARAGRAPH = BLOCKS - {"body", "html", "caption", "tbody", "thead", "tfoot",
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "pruned", "wrapper", "chars", "linked", "tags")
+    __slots__ = ("tag", "parent", "parts", "pruned", "wrapper", "doubtful", "chars", "linked", "tags")
 
     def __init__(self, tag: str, parent: Element | None, pruned: bool = False):
         self.tag, self.parent, self.pruned = tag, parent, pruned
         self.wrapper = False  # pruned for a reason that doesn't hold if it wraps the article
+        self.doubtful = False  # part of the article by its place, but not by a part of its name
         self.parts: list[Element | str] = []
         self.chars = self.linked = self.tags = 0
 
@@ -88,9 +94,13 @@ class Reader(HTMLParser):
             self.close_up_to(*CLOSES[tag])
         found = dict(attrs)
         labels = f"{found.get('class') or ''} {found.get('id') or ''}".lower()
-        pruned = (tag in PRUNED or found.get("role") in ROLES or "hidden" in found or tag not in ("article", "main", "body", "html") and LABELS.search(labels) is not None
+        named = tag not in ("article", "main", "body", "html") and LABELS.search(labels) is not None
+        # Within the article a word may also belong to its subject, such as share-price or related-work.
+        doubtful = named and not REPLIES.search(labels) and not any(map(LABELS.fullmatch, labels.split())) and self.inside({"article", "main"})
+        pruned = (tag in PRUNED or found.get("role") in ROLES or "hidden" in found or named and not doubtful
                   or tag == "header" and not self.inside({"article", "main"}))
         node = Element(tag, self.at, pruned)
+        node.doubtful = doubtful and not pruned
         node.wrapper = pruned and (tag not in PRUNED or tag == "form") and "hidden" not in found
         self.at.parts.append(node)
         self.order.append(node)
@@ -147,12 +157,29 @@ def keep_wrappers(order: list[Element]) -> None:
                 node.pruned = False
 
 
+def settle_doubtful(order: list[Element]) -> None:
+    """Prune elements with a doubtful name that are mostly links or hold little text."""
+    chars, linked = dict.fromkeys(order, 0), dict.fromkeys(order, 0)
+    for node in reversed(order):
+        chars[node] += sum(len("".join(x.split())) for x in node.parts if isinstance(x, str))
+        if node.tag == "a":
+            linked[node] = chars[node]
+        if node.doubtful:
+            short = chars[node] < TEXT_LENGTH and node.tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "span", "li", "td")
+            node.pruned = short or 2 * linked[node] >= chars[node]
+        if node.parent:
+            chars[node.parent] += chars[node]
+            linked[node.parent] += linked[node]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, or an empty text."""
     reader = Reader()
     reader.feed(html or "")
     reader.close()
     whole = reader.root
+    if any(node.doubtful for node in reader.order):
+        settle_doubtful(reader.order)
     if any(node.wrapper for node in reader.order):
         keep_wrappers(reader.order)
     for node in reader.order:  # parents come before their children

@@ -23,3 +23,19 @@ def test_wrappers_keep_the_article(page):
 def test_comments_beside_an_article_stay_out():
     comments = "<article class=comment><p>" + "A long comment. " * 30 + "</p></article>"
     assert "comment" not in html_text.main_text(f"<body><article>{TEXT}</article><div id=comments>{comments}</div></body>")
+
+
+@pytest.mark.parametrize("part,kept", [
+    ('<p class="share-price">Shares rose by a tenth.</p>', True),
+    ('<p class="notice-period">It ends in May.</p>', True),
+    ('<section id="related-work"><h2>Earlier studies</h2><p>Two earlier studies looked at the same lake, with other methods and a smaller boat.</p></section>', True),
+    ('<div class="share-buttons"><a href=x>Post it</a> <a href=y>Mail it</a></div>', False),
+    ('<div class="related-posts"><h3>More</h3><ul><li><a href=x>Another long story about lakes and the boats on them</a><li><a href=y>And one more</a></ul></div>', False),
+    ('<div class="cookie-notice">We use cookies.</div>', False),
+    ('<div class="comments-area"><p>A reader writes at length about the lake, the boat and all that was left out above.</p></div>', False),
+    ('<p class="notice">This site is moving.</p>', False),
+])
+def test_names_within_the_article(part, kept):
+    expected = html_text.main_text(f"<body><article>{TEXT}</article></body>")
+    found = html_text.main_text(f"<body><article>{TEXT}{part}</article></body>")
+    assert found.startswith(expected) and (found != expected) == kept
