@@ -65,37 +65,38 @@ def inner_ends(words: list[str]) -> list[int]:
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Pieces to remove: the hashes of id and text of a document, and ``spans`` of piece numbers (first, last).
+    """Pieces to remove: the hashes of id and text of a document, and ``spans`` of pieces, as first * 2**32 + last.
 
     A document keeps its spans in one row. What is shuffled for each span is its hash and the document's id: first to find hashes that
     several documents have, and the smallest id of each; then, with the piece numbers, to find the later occurrences.
     """
     store = TableStore(docs.sparkSession)
 
-    @F.pandas_udf("struct<spans:array<struct<hash:long,first:int,last:int>>,again:array<struct<first:int,last:int>>>")
+    @F.pandas_udf("struct<hashes:array<long>,spans:array<long>,again:array<long>>")
     def spans(texts):
         import pandas as pd
 
-        return pd.DataFrame(map(hashed_spans, texts), columns=["spans", "again"])
+        return pd.DataFrame(map(hashed_spans, texts), columns=["hashes", "spans", "again"])
 
     # Rows without an id take their place by their text.
     place = F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col).bitwiseOR(F.lit(-(1 << 63))))
     rows = docs.select(place.alias("place"), *row_key(id_col, text_col), spans(F.coalesce(F.col(text_col), F.lit(""))).alias("s"))
     rows = store.write(rows.select("place", *ROW_KEY, "s.*"), "sentence_spans")
-    each = rows.select("place", F.explode("spans").alias("s"))
-    several = each.groupBy("s.hash").agg(F.min("place").alias("kept"), F.max("place").alias("latest")).filter("kept < latest").select("hash", "kept")
-    number = F.shiftleft(F.col("s.first").cast("long"), 32).bitwiseOR(F.col("s.last").cast("long")).alias("span")
-    later = each.select("place", F.col("s.hash").alias("hash"), number).join(several, "hash").filter("place > kept")
+    each = rows.select("place", F.explode(F.arrays_zip("hashes", "spans")).alias("s"))
+    several = each.groupBy(F.col("s.hashes").alias("hash")).agg(F.min("place").alias("kept"), F.max("place").alias("latest")).filter("kept < latest").select("hash", "kept")
+    later = each.select("place", F.col("s.hashes").alias("hash"), F.col("s.spans").alias("span")).join(several, "hash").filter("place > kept")
     later = later.groupBy("place").agg(F.collect_set("span").alias("later"))
     found = rows.select("place", *ROW_KEY, "again").join(later, "place", "left")
-    last = F.lit((1 << 32) - 1)
-    repeated = F.transform("later", lambda x: F.struct(F.shiftright(x, 32).cast("int").alias("first"), x.bitwiseAND(last).cast("int").alias("last")))
-    found = found.select(*ROW_KEY, F.concat("again", F.coalesce(repeated, F.array())).alias("spans")).filter(F.size("spans") > 0)
+    found = found.select(*ROW_KEY, F.concat("again", F.coalesce("later", F.array().cast("array<long>"))).alias("spans")).filter(F.size("spans") > 0)
     return found.dropDuplicates(ROW_KEY)
 
 
-def hashed_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int]]]:
-    """Hash, first and last piece of the spans that start or end at each piece, and the spans whose hash came before in the text."""
+def hashed_spans(text: str) -> tuple:
+    """Hashes of the spans that start or end at each piece, these spans, and the spans whose hash came before in the text.
+
+    The results are arrays, as a long text has many spans. A span is first * 2**32 + last.
+    """
+    import numpy as np
     from xxhash import xxh64_intdigest
 
     split = pieces(text)
@@ -117,8 +118,8 @@ def hashed_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
         # Unsigned hashes become the signed integers that Spark stores.
         hashed = (xxh64_intdigest(" ".join(joined[a : b + 1])) + (1 << 63)) % (1 << 64) - (1 << 63)
         if first.setdefault(hashed, (a, b)) != (a, b):
-            again.append((a, b))
-    return [(hashed, *span) for hashed, span in first.items()], again
+            again.append(a << 32 | b)
+    return np.array(list(first), dtype="i8"), np.array([a << 32 | b for a, b in first.values()], dtype="i8"), np.array(again, dtype="i8")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -139,7 +140,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def removed(text: str, spans) -> tuple[str, int]:
     """The text without the pieces that ``spans`` cover, and their number."""
-    gone = {k for s in spans for k in range(s["first"], s["last"] + 1)}
+    gone = {k for s in spans for k in range(s >> 32, (s & 0xFFFFFFFF) + 1)}
     words, kept = WORD.finditer(text), []
     for k, piece in enumerate(pieces(text)):
         found = [w[0] for w in islice(words, len(piece))]
