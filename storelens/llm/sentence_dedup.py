@@ -65,14 +65,14 @@ def inner_ends(words: list[str]) -> list[int]:
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Pieces to remove: the hashes of id and text of a document, and ``spans`` of pieces, as first * 2**32 + last.
+    """Pieces to remove: the hashes of id and text of a document, and ``spans`` of pieces, as ``hashed_spans`` has them.
 
     A document keeps its spans in one row. What is shuffled for each span is its hash and the document's id: first to find hashes that
     several documents have, and the smallest id of each; then, with the piece numbers, to find the later occurrences.
     """
     store = TableStore(docs.sparkSession)
 
-    @F.pandas_udf("struct<hashes:array<long>,spans:array<long>,again:array<long>>")
+    @F.pandas_udf("struct<hashes:array<long>,spans:array<int>,again:array<int>>")
     def spans(texts):
         import pandas as pd
 
@@ -83,18 +83,19 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(place.alias("place"), *row_key(id_col, text_col), spans(F.coalesce(F.col(text_col), F.lit(""))).alias("s"))
     rows = store.write(rows.select("place", *ROW_KEY, "s.*"), "sentence_spans")
     each = rows.select("place", F.explode(F.arrays_zip("hashes", "spans")).alias("s"))
-    several = each.groupBy(F.col("s.hashes").alias("hash")).agg(F.min("place").alias("kept"), F.max("place").alias("latest")).filter("kept < latest").select("hash", "kept")
+    several = each.groupBy(F.col("s.hashes").alias("hash")).agg(F.min("place").alias("kept"), F.count("*").alias("n")).filter("n > 1").select("hash", "kept")
     later = each.select("place", F.col("s.hashes").alias("hash"), F.col("s.spans").alias("span")).join(several, "hash").filter("place > kept")
     later = later.groupBy("place").agg(F.collect_set("span").alias("later"))
     found = rows.select("place", *ROW_KEY, "again").join(later, "place", "left")
-    found = found.select(*ROW_KEY, F.concat("again", F.coalesce("later", F.array().cast("array<long>"))).alias("spans")).filter(F.size("spans") > 0)
+    found = found.select(*ROW_KEY, F.concat("again", F.coalesce("later", F.array().cast("array<int>"))).alias("spans")).filter(F.size("spans") > 0)
     return found.dropDuplicates(ROW_KEY)
 
 
 def hashed_spans(text: str) -> tuple:
     """Hashes of the spans that start or end at each piece, these spans, and the spans whose hash came before in the text.
 
-    The results are arrays, as a long text has many spans. A span is first * 2**32 + last.
+    The results are arrays, as a long text has many spans. A span is one number, first * WORDS + last - first: each piece has a word, so
+    it never holds more than WORDS of them.
     """
     import numpy as np
     from xxhash import xxh64_intdigest
@@ -118,8 +119,8 @@ def hashed_spans(text: str) -> tuple:
         # Unsigned hashes become the signed integers that Spark stores.
         hashed = (xxh64_intdigest(" ".join(joined[a : b + 1])) + (1 << 63)) % (1 << 64) - (1 << 63)
         if first.setdefault(hashed, (a, b)) != (a, b):
-            again.append(a << 32 | b)
-    return np.array(list(first), dtype="i8"), np.array([a << 32 | b for a, b in first.values()], dtype="i8"), np.array(again, dtype="i8")
+            again.append(a * WORDS + b - a)
+    return np.array(list(first), dtype="i8"), np.array([a * WORDS + b - a for a, b in first.values()], dtype="i4"), np.array(again, dtype="i4")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -140,7 +141,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def removed(text: str, spans) -> tuple[str, int]:
     """The text without the pieces that ``spans`` cover, and their number."""
-    gone = {k for s in spans for k in range(s >> 32, (s & 0xFFFFFFFF) + 1)}
+    gone = {k for s in spans for k in range(s // WORDS, s // WORDS + s % WORDS + 1)}
     words, kept = WORD.finditer(text), []
     for k, piece in enumerate(pieces(text)):
         found = [w[0] for w in islice(words, len(piece))]
