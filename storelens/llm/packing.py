@@ -23,6 +23,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storelens.llm.keys import small
 from storelens.llm.workers import WordEncoder, read_tokenizer
 from storelens.sources.tables import TableStore, read_table
 
@@ -188,7 +189,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "length"
         i = rank.to_numpy() - first_rank[k]
         return pd.DataFrame({"sequence_id": first[k] + i // each[k], "offset": offset[k] + i % each[k] * size[k]})
 
-    ranked = stored.join(groups.select("length", "task", "before"), ["length", "task"])
+    ranked = stored.join(small(groups.select("length", "task", "before")), ["length", "task"])  # three numbers a row
     placed = ranked.select("row", place("length", F.col("rank") + F.col("before")).alias("place"))
     return placed.select("row.*", "place.*")
 
