@@ -652,3 +652,38 @@ FROM s
 
 def runner_satisfaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return runner_satisfaction(raw_runs(spark, data_dir), read_table(spark, data_dir, "runner_ratings"))
+
+
+def order_facts(lines: DataFrame, raw: DataFrame, ratings: DataFrame) -> DataFrame:
+    """All orders with their items, run and rating: a row per run, and one for each order without a run.
+
+    Item lines and ratings are reduced together to a row per order before they meet the runs. An order's rating is its latest from 1 to 5
+    stars, the lowest if several came at once.
+    """
+    ordered = lines.select("order_id", "customer_id", "order_time", F.lit(1).alias("_item"))
+    stars = ratings.select("order_id", "rating", F.when(F.col("rating").between(1, 5), F.struct("rated_at", -F.col("rating"))).alias("_rank"))
+    orders = ordered.unionByName(stars, allowMissingColumns=True).groupBy("order_id").agg(
+        F.min("customer_id").alias("customer_id"), F.min("order_time").alias("ordered_at"), F.count("_item").alias("items"),
+        F.max_by("rating", "_rank").alias("rating"))
+    facts = orders.join(typed_runs(raw.distinct()), "order_id", "full")
+    return facts.withColumnRenamed("pickup_time", "picked_up_at").select(
+        "order_id", "customer_id", "ordered_at", F.coalesce("items", F.lit(0)).alias("items"), "runner_id", "delivered", "picked_up_at",
+        _minutes("ordered_at", "picked_up_at").alias("wait_min"), "distance_km", "duration_min", "rating")
+
+
+DELIVERY_ORDER_FACTS_SQL = f"""
+WITH runs AS ({_TYPED_RUNS_SQL.replace("{source}", "(SELECT DISTINCT * FROM runner_orders)")}),
+l AS (SELECT order_id, min(customer_id) AS customer_id, min(order_time) AS ordered_at, count(*) AS items FROM pizza_orders GROUP BY 1),
+g AS (SELECT order_id, rating FROM runner_ratings WHERE rating BETWEEN 1 AND 5
+      QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY rated_at DESC, rating) = 1),
+o AS (SELECT order_id FROM pizza_orders UNION SELECT order_id FROM runner_ratings UNION SELECT order_id FROM runner_orders)
+SELECT order_id, customer_id, ordered_at, CAST(coalesce(items, 0) AS BIGINT) AS items, runner_id, delivered, pickup_time AS picked_up_at,
+       date_sub('minute', ordered_at, pickup_time) AS wait_min, distance_km, duration_min, rating
+FROM o LEFT JOIN l USING (order_id) LEFT JOIN runs USING (order_id) LEFT JOIN g USING (order_id)
+"""
+
+
+def order_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the facts of all orders as ``delivery_order_facts``."""
+    facts = order_facts(order_lines(spark, data_dir), raw_runs(spark, data_dir), read_table(spark, data_dir, "runner_ratings"))
+    return TableStore(spark).write(facts, "delivery_order_facts")

@@ -8,10 +8,11 @@ share a name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.dates import month_start
+from storelens.functions.numbers import ratio
 from storelens.operators.quality import orphan_keys
 from storelens.operators.shares import cumulative_share, period_coverage
 from storelens.sources.tables import TableStore, delete_where, read_table, update_where
@@ -312,3 +313,47 @@ GROUP BY 1
 
 def low_coverage_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return low_coverage_rows(clean(metrics(spark, data_dir)))
+
+
+def trends(raw: DataFrame, imap: DataFrame) -> DataFrame:
+    """Each interest's composition by month, beside the month before and the mean of three months, ranked by its rise.
+
+    Missing months stay missing: they give no previous value and are left out of the mean. The ranks of a month are counted over its distinct
+    changes, which are few, and then joined to the interests.
+    """
+    dated = clean(raw).filter(F.col("month_year").isNotNull())
+    monthly = dated.groupBy("interest_id", F.col("month_year").alias("month")).agg(
+        F.round(F.max("composition"), 2).cast("decimal(10,2)").alias("composition"))
+    number = F.year("month") * 12 + F.month("month")
+    recent = Window.partitionBy("interest_id").orderBy(number)
+    last, three = recent.rangeBetween(-1, -1), recent.rangeBetween(-2, Window.currentRow)
+    cents = (F.col("composition") * 100).cast("decimal(38,0)")
+    moved = monthly.withColumns({
+        "previous": F.max("composition").over(last),
+        "mean_3": ratio(F.sum(cents).over(three), F.count("*").over(three) * 100, 2, 10),
+    }).withColumn("change", (F.col("composition") - F.col("previous")).cast("decimal(10,2)"))
+    larger = Window.partitionBy("month").orderBy(F.desc("change")).rowsBetween(Window.unboundedPreceding, -1)
+    counted = moved.filter(F.col("change").isNotNull()).groupBy("month", "change").agg(F.count("*").alias("_n"))
+    ranks = counted.select("month", "change", (F.coalesce(F.sum("_n").over(larger), F.lit(0)) + 1).alias("rise_rank"))
+    names = imap.filter(F.col("id").isNotNull()).groupBy(F.col("id").alias("interest_id")).agg(F.min("interest_name").alias("interest_name"))
+    return moved.join(ranks, ["month", "change"], "left").join(names, "interest_id", "left").select(
+        "interest_id", "month", "interest_name", "composition", "previous", "change", "mean_3", "rise_rank")
+
+
+INTEREST_TRENDS_SQL = f"""
+WITH m AS (SELECT interest_id, month_year AS month, CAST(max(CAST(CAST(composition AS VARCHAR) AS DECIMAL(10,2))) AS DECIMAL(10,2)) AS composition
+           FROM ({INTEREST_CLEAN_SQL}) WHERE month_year IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT m.*, b.composition AS previous, CAST(m.composition - b.composition AS DECIMAL(10,2)) AS change
+      FROM m LEFT JOIN m b ON b.interest_id = m.interest_id AND b.month = m.month - INTERVAL 1 MONTH),
+t AS (SELECT m.interest_id, m.month, CAST(sum(b.composition) * 100 AS HUGEINT) AS cents, count(*) AS k
+      FROM m JOIN m b ON b.interest_id = m.interest_id AND b.month BETWEEN m.month - INTERVAL 2 MONTH AND m.month GROUP BY 1, 2),
+n AS (SELECT id AS interest_id, min(interest_name) AS interest_name FROM interest_map WHERE id IS NOT NULL GROUP BY 1)
+SELECT interest_id, month, interest_name, composition, previous, change,
+       CAST(CAST((2 * cents + k) // (2 * k) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(10,2)) AS mean_3,
+       CASE WHEN change IS NOT NULL THEN CAST(rank() OVER (PARTITION BY month ORDER BY change DESC NULLS LAST) AS BIGINT) END AS rise_rank
+FROM p JOIN t USING (interest_id, month) LEFT JOIN n USING (interest_id)
+"""
+
+
+def trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends(metrics(spark, data_dir), interest_map(spark, data_dir))

@@ -9,7 +9,7 @@ most one row per month of a customer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.dates import to_month
@@ -304,3 +304,42 @@ def balance_forecast(alloc: DataFrame, txns: DataFrame, months: int = 3, deposit
 
 def balance_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_forecast(nodes_table(spark, data_dir), transactions(spark, data_dir))
+
+
+def overdrafts(txns: DataFrame, deposit: str = "deposit") -> DataFrame:
+    """Every unbroken run of days on which a customer's balance was below zero, up to the table's last day.
+
+    A balance holds from its day until the next one with transactions, so idle days need no rows. An overdraft that lasts to the last day
+    is open and has no end date.
+    """
+    amount = F.coalesce("txn_amount", F.lit(0))
+    signed = F.when(F.col("txn_type") == deposit, amount).otherwise(-amount)
+    daily = txns.groupBy("customer_id", "txn_date").agg(F.sum(signed).alias("_net"))
+    by_day = Window.partitionBy("customer_id").orderBy("txn_date")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balances = daily.withColumns({"balance": F.sum("_net").over(so_far), "_until": F.date_add(F.lead("txn_date").over(by_day), -1)})
+    # Days at zero or above, counted so far, tell the runs between them apart.
+    runs = balances.withColumn("_run", F.count_if(F.col("balance") >= 0).over(so_far)).filter("balance < 0")
+    found = runs.groupBy("customer_id", "_run").agg(
+        F.min("txn_date").alias("start_date"), F.max_by(F.struct("_until"), "txn_date")["_until"].alias("end_date"), F.min("balance").alias("lowest_balance"))
+    last = txns.agg(F.max("txn_date")).scalar()
+    days = F.date_diff(F.coalesce("end_date", last), "start_date") + 1
+    return found.select("customer_id", "start_date", "end_date", days.alias("days"), "lowest_balance")
+
+
+LEDGER_OVERDRAFTS_SQL = """
+WITH t AS (SELECT customer_id, txn_date, sum(CASE WHEN txn_type = 'deposit' THEN coalesce(txn_amount, 0) ELSE -coalesce(txn_amount, 0) END) AS net
+           FROM customer_transactions GROUP BY 1, 2),
+f AS (SELECT customer_id, min(txn_date) AS first, (SELECT max(txn_date) FROM customer_transactions) AS last FROM t GROUP BY 1),
+d AS (SELECT customer_id, last, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day FROM f),
+b AS (SELECT d.*, sum(coalesce(net, 0)) OVER (PARTITION BY d.customer_id ORDER BY day) AS balance
+      FROM d LEFT JOIN t ON t.customer_id = d.customer_id AND t.txn_date = d.day),
+r AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY customer_id ORDER BY day) AS INTEGER) AS run FROM b WHERE balance < 0)
+SELECT customer_id, min(day) AS start_date, CASE WHEN max(day) < any_value(last) THEN max(day) END AS end_date,
+       CAST(count(*) AS INTEGER) AS days, CAST(min(balance) AS BIGINT) AS lowest_balance
+FROM r GROUP BY customer_id, run
+"""
+
+
+def overdrafts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overdrafts(transactions(spark, data_dir))

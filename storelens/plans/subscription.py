@@ -402,3 +402,106 @@ def payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store.declare(
         "subscription_payments", "customer_id BIGINT, payment_date DATE, payment_number INT, plan_id INT, plan_name STRING, amount DECIMAL(5,2)")
     return store.write(payments(subscriptions(spark, data_dir), price_list, 2023), "subscription_payments")
+
+
+def monthly_values(price_list: DataFrame) -> DataFrame:
+    """What a paid plan brings in a month, rounded half up to cents."""
+    value = F.round(F.col("price") / F.col("months"), 2).cast("decimal(18,2)")
+    return price_list.select("plan_id", value.alias("value"))
+
+
+def revenue_changes(subs: DataFrame, price_list: DataFrame) -> DataFrame:
+    """Monthly recurring revenue from each month's end to the next, and what moved it.
+
+    Only months in which a customer's plan changes can move revenue, so a customer has a row for these alone; the balance of all
+    customers is then carried over a row per month.
+    """
+    dated = subs.filter(F.col("start_date").isNotNull())
+    ends = dated.groupBy("customer_id", to_month("start_date").alias("month")).agg(F.max(F.struct("start_date", "plan_id"))["plan_id"].alias("plan_id"))
+    zero = F.lit(0).cast("decimal(18,2)")
+    valued = ends.join(F.broadcast(monthly_values(price_list)), "plan_id", "left").withColumn("value", F.coalesce("value", zero))
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    before = F.coalesce(F.lag("value").over(by_month), zero)
+    paid_before = F.coalesce(F.max("value").over(by_month.rowsBetween(Window.unboundedPreceding, -1)), zero) > 0
+    moved = valued.select("month", "value", before.alias("before"), paid_before.alias("known"), (F.col("value") - before).alias("change"))
+    starts, stops = (F.col("before") == 0) & (F.col("value") > 0), (F.col("before") > 0) & (F.col("value") == 0)
+    stays = (F.col("before") > 0) & (F.col("value") > 0)
+    kinds = {"new_revenue": starts & ~F.col("known"), "returned": starts & F.col("known"), "upgraded": stays & (F.col("change") > 0),
+             "downgraded": stays & (F.col("change") < 0), "lost": stops}
+    per_month = moved.groupBy("month").agg(
+        F.sum(starts.cast("bigint") - stops.cast("bigint")).alias("_more"), *(F.sum(F.when(is_kind, F.col("change"))).alias(name) for name, is_kind in kinds.items()))
+    months = dated.agg(F.min(to_month("start_date")).alias("first"), F.max(to_month("start_date")).alias("last")).filter("first IS NOT NULL")
+    months = months.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    # The calendar bounds the rows of this window.
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    amounts = {name: F.coalesce(name, zero).cast("decimal(18,2)") for name in kinds}
+    report = months.join(per_month, "month", "left").withColumns(amounts).withColumn("_change", sum((F.col(name) for name in kinds), zero))
+    report = report.withColumns({"subscribers": F.coalesce(F.sum("_more").over(so_far), F.lit(0)), "closing": F.sum("_change").over(so_far).cast("decimal(18,2)")})
+    opening = (F.col("closing") - F.col("_change")).cast("decimal(18,2)")
+    return report.select("month", "subscribers", opening.alias("opening"), *kinds, "closing")
+
+
+SUBSCRIPTION_REVENUE_CHANGES_SQL = f"""
+WITH s AS (SELECT * FROM subscriptions WHERE start_date IS NOT NULL),
+m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(start_date)), max(start_date), INTERVAL 1 MONTH)) AS DATE) AS month FROM s),
+v AS (SELECT m.month, s.customer_id, coalesce(arg_max(CAST(round(CAST(p.price AS DOUBLE) / p.months, 2) AS DECIMAL(18,2)), (s.start_date, s.plan_id)), 0) AS now
+      FROM m JOIN s ON s.start_date <= last_day(m.month) JOIN (
+        SELECT * FROM {_PRICES_SQL} c(plan_id, price, months) UNION ALL SELECT plan_id, 0, 1 FROM (SELECT DISTINCT plan_id FROM s)
+        WHERE plan_id NOT IN (SELECT plan_id FROM {_PRICES_SQL} c(plan_id, price, months))) p ON p.plan_id = s.plan_id GROUP BY 1, 2),
+c AS (SELECT *, coalesce(lag(now) OVER w, 0) AS was, coalesce(max(now) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS best
+      FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY month))
+SELECT month, CAST(count(*) FILTER (now > 0) AS BIGINT) AS subscribers, CAST(sum(was) AS DECIMAL(18,2)) AS opening,
+       CAST(coalesce(sum(now - was) FILTER (was = 0 AND best = 0), 0) AS DECIMAL(18,2)) AS new_revenue,
+       CAST(coalesce(sum(now - was) FILTER (was = 0 AND best > 0), 0) AS DECIMAL(18,2)) AS returned,
+       CAST(coalesce(sum(now - was) FILTER (was > 0 AND now > was), 0) AS DECIMAL(18,2)) AS upgraded,
+       CAST(coalesce(sum(now - was) FILTER (now > 0 AND now < was), 0) AS DECIMAL(18,2)) AS downgraded,
+       CAST(coalesce(sum(now - was) FILTER (was > 0 AND now = 0), 0) AS DECIMAL(18,2)) AS lost, CAST(sum(now) AS DECIMAL(18,2)) AS closing
+FROM c GROUP BY 1
+"""
+
+
+def revenue_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    price_list = values(spark, [(plan, Decimal(price), months) for plan, price, months in PRICES], "plan_id INT, price DECIMAL(5,2), months INT")
+    return revenue_changes(subscriptions(spark, data_dir), price_list)
+
+
+#: Days ahead for which churn is estimated.
+HORIZON = 90
+#: Past days, 30 days apart, on whose customers the risk is learned.
+LESSONS = 12
+#: Customers who have kept their plan this many times 30 days or longer are judged together.
+AGE_CLASSES = 8
+#: So many customers at the wider group's rate are added to each group, which steadies the rates of small groups.
+STEADY = 20.0
+
+
+def churn_risk(subs: DataFrame, day: dt.date) -> DataFrame:
+    """The probability that each customer subscribing on ``day`` churns within ``HORIZON`` days, and whether they did.
+
+    The risk is the share that churned in as many days among past customers on the same plan for about as long. The past days end early
+    enough for their outcome to be known on ``day``, so later rows never change a risk.
+    """
+    by_start = Window.partitionBy("customer_id").orderBy("start_date", "plan_id")
+    churn = F.min(F.when(F.col("plan_id") == CHURN, F.col("start_date"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))
+    kept = unique_rows(subs).filter(F.col("start_date").isNotNull()).withColumns({"_next": F.lead("start_date").over(by_start), "_churn": churn})
+    days = F.array(F.lit(day), *(F.lit(day - dt.timedelta(HORIZON + 30 * k)) for k in range(LESSONS)))
+    held = F.filter(days, lambda d: (F.col("start_date") <= d) & (F.col("_next").isNull() | (d < F.col("_next"))))
+    seen = kept.filter(F.col("plan_id") != CHURN).withColumn("_day", F.explode(held)).select(
+        "customer_id", "plan_id", "_day", F.least(F.floor(F.date_diff("_day", "start_date") / 30), F.lit(AGE_CLASSES)).alias("_age"),
+        F.coalesce(F.col("_churn") <= F.date_add("_day", HORIZON), F.lit(False)).alias("churned"))
+
+    past = F.col("_day") < F.lit(day)
+    groups = seen.groupBy("plan_id", "_age").agg(F.count_if(past).alias("_n"), F.count_if(past & F.col("churned")).alias("_lost"))
+
+    def rate(window, wider):
+        return (F.sum("_lost").over(window) + STEADY * wider) / (F.sum("_n").over(window) + STEADY)
+
+    # A row per plan and age class.
+    everyone = (F.sum("_lost").over(Window.partitionBy()) + 1) / (F.sum("_n").over(Window.partitionBy()) + 2)
+    risk = rate(Window.partitionBy("plan_id", "_age"), rate(Window.partitionBy("_age"), everyone))
+    risks = groups.select("plan_id", "_age", risk.alias("risk"))
+    return seen.filter(~past).join(F.broadcast(risks), ["plan_id", "_age"]).select("customer_id", "plan_id", "risk", "churned")
+
+
+def churn_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn_risk(subscriptions(spark, data_dir), dt.date(2023, 3, 31))

@@ -43,3 +43,8 @@ def odd_dir():
     if not os.path.isdir(odd):
         odd = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
     return odd
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(data_root(), "sf0.1")

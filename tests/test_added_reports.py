@@ -14,6 +14,10 @@ CASES = [
     (delivery.runner_satisfaction_job, delivery.DELIVERY_RUNNER_SATISFACTION_SQL),
     (ledger.node_balances_job, ledger.LEDGER_NODE_BALANCES_SQL),
     (subscription.payments_job, subscription.SUBSCRIPTION_PAYMENTS_SQL),
+    (delivery.order_facts_job, delivery.DELIVERY_ORDER_FACTS_SQL),
+    (interest.trends_job, interest.INTEREST_TRENDS_SQL),
+    (ledger.overdrafts_job, ledger.LEDGER_OVERDRAFTS_SQL),
+    (subscription.revenue_changes_job, subscription.SUBSCRIPTION_REVENUE_CHANGES_SQL),
 ]
 
 

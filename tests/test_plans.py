@@ -15,7 +15,7 @@ JOBS = [
 # Jobs that write a derived table run it on every plan build; the checks read their sources' plans.
 WRITERS = {"clean_orders_job", "clean_runs_job", "topping_bridges_job", "visit_flags_job", "product_funnel_job",
            "closing_balance_job", "closing_balance_filled_job", "history_job", "clean_job", "association_rules_job", "monthly_report_job",
-           "payments_job"}
+           "payments_job", "order_facts_job"}
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas")
 
 
