@@ -67,8 +67,8 @@ def inner_ends(words: list[str]) -> list[int]:
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pieces to remove: the hashes of id and text of a document, and ``spans`` of pieces, as ``hashed_spans`` has them.
 
-    A document keeps its spans in one row. What is shuffled for each span is its hash and the document's id: first to find hashes that
-    several documents have, and the smallest id of each; then, with the piece numbers, to find the later occurrences.
+    A document keeps its spans in one row. What is shuffled for each span is its hash, the document's id and the piece numbers, once: to find
+    the smallest id of each hash that several documents have, and then the later occurrences.
     """
     store = TableStore(docs.sparkSession)
 
@@ -82,9 +82,11 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     place = F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col).bitwiseOR(F.lit(-(1 << 63))))
     rows = docs.select(place.alias("place"), *row_key(id_col, text_col), spans(F.coalesce(F.col(text_col), F.lit(""))).alias("s"))
     rows = store.write(rows.select("place", *ROW_KEY, "s.*"), "sentence_spans")
-    each = rows.select("place", F.explode(F.arrays_zip("hashes", "spans")).alias("s"))
-    several = each.groupBy(F.col("s.hashes").alias("hash")).agg(F.min("place").alias("kept"), F.count("*").alias("n")).filter("n > 1").select("hash", "kept")
-    later = each.select("place", F.col("s.hashes").alias("hash"), F.col("s.spans").alias("span")).join(several, "hash").filter("place > kept")
+    each = rows.select("place", F.explode(F.arrays_zip("hashes", "spans")).alias("s")).select("place", "s.hashes", "s.spans").toDF("place", "hash", "span")
+    # Both uses name all columns and drop the same nulls, so that Spark shuffles the spans once for both.
+    each = each.filter("hash IS NOT NULL AND place IS NOT NULL").repartition("hash")
+    several = each.groupBy("hash").agg(F.min("place").alias("kept"), F.count("span").alias("n")).filter("n > 1").select("hash", "kept")
+    later = each.join(several, "hash").filter("place > kept")
     later = later.groupBy("place").agg(F.collect_set("span").alias("later"))
     found = rows.select("place", *ROW_KEY, "again").join(later, "place", "left")
     found = found.select(*ROW_KEY, F.concat("again", F.coalesce("later", F.array().cast("array<int>"))).alias("spans")).filter(F.size("spans") > 0)
