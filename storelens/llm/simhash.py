@@ -4,14 +4,17 @@ Fingerprints are joined with themselves by walking a binary trie in pairs of nod
 to the pairs of children, counts a bit whenever the two paths part, and is dropped as soon as the count exceeds the
 allowed distance. Only distinct fingerprints are joined, so a thousand exact copies cost as much as one.
 
-For Spark the trie is cut into subtries. Two fingerprints within distance d agree on at least one of d + 1 blocks of bits, so
-each fingerprint goes to one subtrie per block: the one whose path is the block's value. Subtries that many
-fingerprints share are dealt out in smaller lots, and every pair of lots meets in a task of its own. A task
+For Spark the trie is cut into subtries. Of d + 3 blocks of bits, two fingerprints within distance d agree on at least three, so
+each fingerprint goes to one subtrie per set of three blocks: the fingerprints with the same bits there. For distance 4 these are 35
+copies, however many fingerprints there are, and some 27 common bits keep subtries small. Subtries that many alike
+fingerprints share nevertheless are dealt out in lots, and every pair of lots meets on its own. A task
 reports the trees that connect its fingerprints and not all links, and connected components join the trees.
 """
 
 from __future__ import annotations
 
+from itertools import chain, combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +22,11 @@ from storelens.llm.components import connected_components, join_trees
 from storelens.llm.keys import ROW_KEY, row_key
 from storelens.sources.tables import TableStore, read_table
 
-#: Fingerprints of one subtrie that go to a task together.
+#: Blocks of bits that the fingerprints of a subtrie have in common.
+COMMON = 3
+#: Fingerprints of one subtrie that are compared at a time, and rows that a task holds before it compares them.
 LOT = 2048
+ROWS = 1 << 18
 #: Node pairs that are held in memory at a time.
 PAIRS = 1 << 18
 
@@ -126,46 +132,56 @@ def split(prints, low, high, bit: int):
     return low
 
 
-def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
-    """Links (a, b) that connect all values of ``fingerprint``, which are distinct, within ``distance`` bits."""
-    blocks = distance + 1
+def subtrie_masks(distance: int) -> list[int]:
+    """The bits of each set of ``COMMON`` blocks, as signed numbers. Fingerprints within ``distance`` agree on one set at least."""
+    blocks = distance + COMMON
     bounds = [64 * k // blocks for k in range(blocks + 1)]
+    masks = [(1 << high) - (1 << low) for low, high in zip(bounds, bounds[1:])]
+    return [mask - (mask >> 63 << 64) for mask in map(sum, combinations(masks, COMMON))]
+
 
-    def subtrie(k: int):
-        # Bits are turned until the block leads; the subtrie's path is the block's value.
-        low, high = bounds[k], bounds[k + 1]
-        turned = F.shiftleft("fingerprint", low)
-        if low:
-            turned = turned.bitwiseOR(F.shiftrightunsigned("fingerprint", 64 - low))
-        return F.struct(F.lit(k).alias("block"), turned.alias("turned"), F.shiftrightunsigned(turned, 64 - high + low).alias("path"))
-
-    rows = prints.select(F.explode(F.array(*map(subtrie, range(blocks)))).alias("t")).select("t.*")
-    lots = rows.groupBy("block", "path").agg(F.count("*").alias("n")).filter("n > 1")
-    lots = TableStore(prints.sparkSession).write(lots.select("block", "path", F.ceil(F.col("n") / LOT).alias("lots")), "simhash_subtries")
-    dealt = rows.join(lots, ["block", "path"]).withColumn("lot", F.pmod(F.xxhash64("turned"), "lots"))
+def in_subtries(prints: DataFrame, distance: int) -> DataFrame:
+    """Each ``fingerprint`` once per set of blocks, with the set's ``mask`` and the fingerprint's bits there as ``path``."""
+    masks = F.array(*map(F.lit, subtrie_masks(distance)))
+    rows = prints.select("fingerprint", F.explode(masks).alias("mask"))
+    return rows.withColumn("path", F.col("fingerprint").bitwiseAND(F.col("mask")))
+
+
+def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
+    """Links (a, b) that connect all values of ``fingerprint``, which are distinct, within ``distance`` bits."""
+    rows = in_subtries(prints, distance)
+    lots = rows.groupBy("mask", "path").agg(F.count("*").alias("n")).filter("n > 1")
+    lots = TableStore(prints.sparkSession).write(lots.select("mask", "path", F.ceil(F.col("n") / LOT).alias("lots")), "simhash_subtries")
+    dealt = rows.join(lots, ["mask", "path"]).withColumn("lot", F.pmod(F.xxhash64("fingerprint"), "lots"))
     # Lot i meets every lot j: itself once, the others as the lower or the higher of the two.
     meets = F.transform(F.sequence(F.lit(0).cast("long"), F.col("lots") - 1), lambda j: F.struct(
         F.least("lot", j).alias("low"), F.greatest("lot", j).alias("high"), (F.col("lot") > j).cast("int").alias("side")))
-    dealt = dealt.select("block", "path", "turned", F.explode(meets).alias("m")).select("block", "path", "turned", "m.*")
-    keys = ["block", "path", "low", "high"]
+    dealt = dealt.select("mask", "path", "fingerprint", F.explode(meets).alias("m")).select("mask", "path", "fingerprint", "m.*")
+    keys = ["mask", "path", "low", "high"]
 
     def link(batches):
         import numpy as np
         import pandas as pd
 
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
-            return
-        rows["bits"] = rows["turned"].to_numpy("i8").view("u8")
-        rows = rows.sort_values([*keys, "bits"], ignore_index=True)
-        group = rows.groupby(keys, sort=False).ngroup().to_numpy()
-        child, root = trie_trees(rows["bits"].to_numpy(), group, rows["side"].to_numpy(), distance)
-        low = np.array(bounds)[rows["block"].to_numpy()].astype("u8")
-        bits = rows["bits"].to_numpy()
-        back = np.where(low > 0, (bits >> low) | (bits << ((np.uint64(64) - low) % np.uint64(64))), bits).view("i8")
-        yield pd.DataFrame({"a": back[child], "b": back[root]})
-
-    return dealt.repartition(*keys).mapInPandas(link, "a long, b long")
+        held, n = [], 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+                n += len(batch)
+            if not n or batch is not None and n < ROWS:
+                continue
+            rows = pd.concat(held, ignore_index=True)
+            new = (rows[keys] != rows[keys].shift()).any(axis=1).to_numpy()
+            # The last group may go on in the next batch.
+            end = n if batch is None else np.flatnonzero(new)[-1]
+            held, n = [rows[end:]], n - end
+            group, bits = np.cumsum(new[:end]), rows["fingerprint"].to_numpy("i8")[:end].view("u8")
+            order = np.lexsort((bits, group))
+            bits = bits[order]
+            child, root = trie_trees(bits, group[order], rows["side"].to_numpy()[order], distance)
+            yield pd.DataFrame({"a": bits[child].view("i8"), "b": bits[root].view("i8")})
+
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
