@@ -18,7 +18,11 @@ def running_balance(
     shuffle); the running total is a ``ROWS`` window over at most one row per period of a key.
     """
     signed = F.when(is_credit, amount).otherwise(-amount)
-    net = df.groupBy(key, period.alias(period_name)).agg(F.sum(signed).alias("net"))
+    return running_total(df.groupBy(key, period.alias(period_name)).agg(F.sum(signed).alias("net")), key, period_name)
+
+
+def running_total(net: DataFrame, key: str, period_name: str = "month") -> DataFrame:
+    """``net``, with one row per key and period, and its running total as ``closing_balance``."""
     w = Window.partitionBy(key).orderBy(period_name).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return net.withColumn("closing_balance", F.sum("net").over(w))
 

@@ -272,8 +272,14 @@ def product_funnel(ev: DataFrame, catalogue: DataFrame, exact_once: bool = True)
     # Most events are views, which need no look at their visit: only adds and purchases are grouped by it.
     steps = known.filter(F.col("event_type").isin(ADD, PURCHASE))
     counts = session_page_counts(steps, "visit_id", "page_id", _steps())
+    views = known.select("page_id", F.when(F.col("event_type") == VIEW, F.lit(1)).alias("views"))
+    return funnel_of_counts(views, counts, catalogue, exact_once)
+
+
+def funnel_of_counts(views: DataFrame, counts: DataFrame, catalogue: DataFrame, exact_once: bool = True) -> DataFrame:
+    """The product funnel from parts of each page's ``views`` and the adds and purchases (``converts``) per visit and page in ``counts``."""
     judged = item_funnel(counts, "visit_id", "page_id", exact_once=exact_once).drop("views")
-    views = known.groupBy("page_id").agg(F.sum(F.when(F.col("event_type") == VIEW, F.lit(1))).alias("views"))
+    views = views.groupBy("page_id").agg(F.sum("views").alias("views"))
     funnel = views.join(judged, "page_id", "left").fillna(0, ["abandoned", "purchases"])
     product_pages = catalogue.filter(F.col("product_id").isNotNull()).select(
         "page_id", F.col("page_name").alias("product"), "product_category"

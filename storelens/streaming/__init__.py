@@ -1,7 +1,6 @@
 """Incremental jobs on Structured Streaming: the click product funnel and the ledger balances.
 
-Both read their table as a file stream with the declared schema, keep per-key state in Spark's
-checkpointed state store (so a restart resumes from saved progress without losing or double
-counting rows), set no watermark (no row is ever dropped for being late), and write each
-micro-batch idempotently under its batch id, so a replayed batch overwrites its own output.
+Both read their table as a file stream with the declared schema and add each micro-batch to stored sums per key, so all
+work is Spark's own aggregation. They set no watermark (no row is ever dropped for being late), and a repeated micro-batch replaces its
+own sums, so a restart neither loses nor double counts rows.
 """

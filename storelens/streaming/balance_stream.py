@@ -1,75 +1,33 @@
 """Maintain monthly closing balances per customer while transactions arrive.
 
-A late transaction changes its month's net and every later closing balance of that customer. The
-stream keeps each customer's monthly nets in Spark's state store (``applyInPandasWithState`` keyed
-by customer; the state is bounded by the number of months) and, for every customer touched by a
-micro-batch, emits the rows from the earliest changed month onward with recomputed running
-balances. Each micro-batch's rows are written under its batch id (a replay overwrites its own
-folder); the balance table is the latest row per customer and month across batches, which is how
-changed customer-months are upserted without rewriting untouched ones.
+A late transaction changes its month's net and every later closing balance of that customer. Nets can be added up, so the
+stream stores them alone: each micro-batch is summed per customer and month and joins the stored sums. Balances are their
+running total, taken when the table is read, over at most one row per customer and month.
 
-No watermark is set, so no transaction is dropped for being late; offsets and state live in the
-checkpoint folder, so a restart resumes without double counting.
+No watermark is set, so no transaction is dropped for being late. The checkpoint folder records which files were read, and a
+repeated micro-batch replaces its own sums, so a restart neither loses nor double counts a row.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from storelens.functions.dates import to_month
+from storelens.operators.periods import running_total
 from storelens.sources.tables import TableStore, table_path
 from storelens.streaming.sources import state_folder, stream_table
+from storelens.streaming.sums import add_batch, current_sums
 
-# The per-key state function runs in Python workers, which may not have this package installed:
-# ship this module's code with the function instead of a reference to it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-OUTPUT_SCHEMA = "customer_id BIGINT, month DATE, net BIGINT, closing_balance BIGINT"
-STATE_SCHEMA = "months ARRAY<DATE>, nets ARRAY<BIGINT>"
-
-
-def customer_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a customer's new signed amounts into monthly nets; emit months from the earliest change."""
-    (customer_id,) = key
-    nets: dict[dt.date, int] = {}
-    if state.exists:
-        months, values = state.get
-        nets = {m: int(v) for m, v in zip(months, values)}
-    earliest = None
-    for pdf in batches:
-        for month, amount in zip(pdf["month"].tolist(), pdf["signed"].tolist()):
-            if not isinstance(month, dt.date):
-                month = pd.Timestamp(month).date()
-            nets[month] = nets.get(month, 0) + int(amount)
-            earliest = month if earliest is None or month < earliest else earliest
-    ordered = sorted(nets)
-    state.update((ordered, [nets[m] for m in ordered]))
-    if earliest is None:
-        return
-    running, rows = 0, []
-    for month in ordered:
-        running += nets[month]
-        if month >= earliest:
-            rows.append((customer_id, month, nets[month], running))
-    yield pd.DataFrame(rows, columns=["customer_id", "month", "net", "closing_balance"])
+KEYS = ["customer_id", "month"]
+SCHEMA = "customer_id BIGINT, month DATE, net BIGINT"
 
 
 def current_balances(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The balance table: the latest written row of every customer and month."""
-    log = spark.read.parquet(log_dir)
-    latest = log.groupBy("customer_id", "month").agg(
-        F.max_by(F.struct("net", "closing_balance"), "batch_id").alias("_r")
-    )
-    return latest.select("customer_id", "month", "_r.net", "_r.closing_balance")
+    """The balance table: net and closing balance of every customer and active month."""
+    return running_total(current_sums(spark, log_dir, KEYS, SCHEMA), "customer_id")
 
 
 def start_balance_stream(
@@ -83,23 +41,13 @@ def start_balance_stream(
     """Start the stream; returns the ``StreamingQuery``. Output goes under ``folder``."""
     txns = stream_table(spark, transactions_path, "customer_transactions", max_files_per_trigger)
     amount = F.coalesce(F.col("txn_amount").cast("bigint"), F.lit(0).cast("bigint"))
-    signed = txns.select(
-        "customer_id",
-        to_month("txn_date").alias("month"),
-        F.when(F.col("txn_type") == deposit, amount).otherwise(-amount).alias("signed"),
-    )
-    changes = signed.groupBy("customer_id").applyInPandasWithState(
-        customer_changes, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    log_dir = os.path.join(folder, "balances")
+    signed = F.when(F.col("txn_type") == deposit, amount).otherwise(-amount)
+    nets = txns.select("customer_id", to_month("txn_date").alias("month"), signed.alias("net"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting this batch's own folder makes a replayed batch idempotent.
-        batch.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
+        add_batch(batch, batch_id, os.path.join(folder, "balances"), KEYS, SCHEMA)
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(write_batch).option(
-        "checkpointLocation", os.path.join(folder, "checkpoint")
-    )
+    writer = nets.writeStream.foreachBatch(write_batch).option("checkpointLocation", os.path.join(folder, "checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

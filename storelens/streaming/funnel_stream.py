@@ -1,135 +1,35 @@
 """Keep the click product funnel up to date while events arrive.
 
-The funnel's abandoned and purchased counts are not additive: a visit's add is judged on the
-visit's whole history (exactly one add of the product; exactly one purchase, or none), and a late
-purchase can flip earlier adds. So the stream keeps, per visit, the add count of each product page
-and the purchase count in Spark's state store (``applyInPandasWithState`` keyed by visit). Only
-visits with an add on a product page or a purchase reach that state; for each one touched by a
-micro-batch it emits the change of its judged contribution (old retracted, new added) per product
-page. The additive view, add and event counts of product pages go straight into the same change
-stream without state. Each micro-batch's per-page changes are summed and written under the batch id (an
-audit log), and added to the previous totals to give the new funnel totals.
-
-The totals live in two alternating slots: batch ``n`` reads slot ``(n - 1) % 2`` and overwrites slot
-``n % 2``, so a replayed batch reads the same previous totals and writes the same result, and no job
-reads the folder it overwrites. Each batch touches at most one row per product page.
-
-Per-visit state is bounded by the number of product pages. There is no watermark: every delivered
-row counts, however late. The state store and offsets live in the checkpoint folder, so a restart
-resumes where the last committed batch ended.
+A visit's add counts as purchased or abandoned by the visit's whole history, so a late purchase can change earlier adds. The
+stream therefore stores what can be added up: adds and purchases per visit and page, and views per page. Each
+micro-batch is summed that way and joins the stored sums; the funnel is judged from them when it is read, by the same code as the
+batch report. Views, most of the events, take one row per page.
+
+There is no watermark: every delivered row counts, however late. The checkpoint folder records which files were read, and a
+repeated micro-batch replaces its own sums, so a restart resumes where the last finished batch ended.
 """
 
 from __future__ import annotations
 
 import os
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from storelens.plans.click import ADD, PURCHASE, VIEW, funnel_of_counts
 from storelens.sources.tables import TableStore, read_table, table_path
 from storelens.streaming.sources import state_folder, stream_table
+from storelens.streaming.sums import add_batch, current_sums
 
-# The per-key state function runs in Python workers, which may not have this package installed:
-# ship this module's code with the function instead of a reference to it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-VIEW, ADD, PURCHASE = 1, 2, 3
-DELTA_SCHEMA = "page_id INT, abandoned BIGINT, purchases BIGINT"
-STATE_SCHEMA = "pages ARRAY<INT>, adds ARRAY<BIGINT>, purchases BIGINT"
-
-
-def _judged(adds: dict[int, int], purchases: int) -> dict[int, tuple[int, int]]:
-    """(abandoned, purchased) per page for one visit, under the exactly-once rule."""
-    out = {}
-    for page, a in adds.items():
-        if a == 1:
-            out[page] = (1 if purchases == 0 else 0, 1 if purchases == 1 else 0)
-    return out
-
-
-def visit_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """How a batch of adds and purchases changes what its visit counts for, page by page."""
-    if state.exists:
-        pages, adds, purchases = state.get
-        counts = {int(p): int(a) for p, a in zip(pages, adds)}
-        purchases = int(purchases)
-    else:
-        counts, purchases = {}, 0
-    before = _judged(counts, purchases)
-    for pdf in batches:
-        types = pdf["event_type"].to_numpy()
-        purchases += int((types == PURCHASE).sum())
-        adds_here = (types == ADD) & pdf["is_product"].to_numpy(dtype=bool)
-        for page in pdf["page_id"].to_numpy()[adds_here].tolist():
-            counts[page] = counts.get(page, 0) + 1
-    after = _judged(counts, purchases)
-    state.update((list(counts.keys()), list(counts.values()), purchases))
-
-    out = {"page_id": [], "abandoned": [], "purchases": []}
-    for page in set(before) | set(after):
-        ab = after.get(page, (0, 0))[0] - before.get(page, (0, 0))[0]
-        pu = after.get(page, (0, 0))[1] - before.get(page, (0, 0))[1]
-        if ab or pu:
-            out["page_id"].append(page)
-            out["abandoned"].append(ab)
-            out["purchases"].append(pu)
-    if out["page_id"]:
-        yield pd.DataFrame(out).astype({"page_id": "int32", "abandoned": "int64", "purchases": "int64"})
-
-
-def funnel_from_totals(totals: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The funnel table from per-page totals (same columns as the batch funnel)."""
-    product_pages = catalogue.filter(F.col("product_id").isNotNull()).select(
-        "page_id", F.col("page_name").alias("product"), "product_category"
-    )
-    return (
-        totals.filter(F.col("events") > 0)
-        .join(product_pages, "page_id")
-        .select(
-            "product",
-            "product_category",
-            F.when(F.col("views") > 0, F.col("views")).alias("views"),
-            F.when(F.col("adds") > 0, F.col("adds")).alias("cart_adds"),
-            "abandoned",
-            "purchases",
-        )
-    )
-
-
-MEASURES = ("events", "views", "adds", "abandoned", "purchases")
-TOTALS_SCHEMA = "page_id INT, events BIGINT, views BIGINT, adds BIGINT, abandoned BIGINT, purchases BIGINT, batch_id BIGINT"
-
-
-def _read_slot(spark: SparkSession, path: str) -> DataFrame | None:
-    """A totals slot, or None when it has not been written yet (any file system)."""
-    try:
-        return spark.read.schema(TOTALS_SCHEMA).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-
-
-def current_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-page totals as of the last committed batch: the slot holding the larger batch id."""
-    slots = [_read_slot(spark, os.path.join(folder, "totals", f"slot={i}")) for i in (0, 1)]
-    present = [df for df in slots if df is not None]
-    if not present:
-        return spark.createDataFrame([], TOTALS_SCHEMA).drop("batch_id")
-    both = present[0] if len(present) == 1 else present[0].unionByName(present[1])
-    latest = both.agg(F.max("batch_id")).scalar()
-    return both.filter(F.col("batch_id") == latest).drop("batch_id")
+#: ``step`` tells adds and purchases, kept by visit, from all other events, whose visit is null.
+KEYS = ["step", "visit_id", "page_id"]
+SCHEMA = "step BOOLEAN, visit_id STRING, page_id INT, views BIGINT, adds BIGINT, converts BIGINT"
 
 
 def read_funnel(spark: SparkSession, folder: str, catalogue: DataFrame) -> DataFrame:
     """The funnel table maintained by the stream under ``folder``."""
-    return funnel_from_totals(current_totals(spark, folder), catalogue)
+    counts = current_sums(spark, os.path.join(folder, "changes"), KEYS, SCHEMA)
+    return funnel_of_counts(counts.select("page_id", "views"), counts.filter("step"), catalogue)
 
 
 def start_funnel_stream(
@@ -142,50 +42,19 @@ def start_funnel_stream(
 ):
     """Start the stream; returns the ``StreamingQuery``. Output goes under ``folder``.
 
-    Every visit's state is kept, so a row counts however late it arrives.
+    Every visit's counts are kept, so a row counts however late it arrives.
     """
-    pages = catalogue.select("page_id", F.col("product_id").isNotNull().alias("is_product"))
     events = stream_table(spark, events_path, "web_events", max_files_per_trigger)
-    known = events.select("visit_id", "page_id", "event_type").join(pages, "page_id")
     t = F.col("event_type")
-    # Only adds on product pages and purchases change a visit's judged contribution, so only visits
-    # with such events reach the per-visit state; views and event counts are added directly.
-    judged = (
-        known.filter(((t == ADD) & F.col("is_product")) | (t == PURCHASE))
-        .groupBy("visit_id")
-        .applyInPandasWithState(visit_changes, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-        .select("page_id", *[F.lit(0).cast("bigint").alias(c) for c in ("events", "views", "adds")], "abandoned", "purchases")
-    )
-    additive = known.filter("is_product").select(
-        "page_id",
-        F.lit(1).cast("bigint").alias("events"),
-        (t == VIEW).cast("bigint").alias("views"),
-        (t == ADD).cast("bigint").alias("adds"),
-        F.lit(0).cast("bigint").alias("abandoned"),
-        F.lit(0).cast("bigint").alias("purchases"),
-    )
-    changes = additive.unionByName(judged)
-    log_dir = os.path.join(folder, "changes")
+    step = F.coalesce(t.isin(ADD, PURCHASE), F.lit(False))
+    known = events.join(catalogue.select("page_id"), "page_id").select(
+        step.alias("step"), F.when(step, F.col("visit_id")).alias("visit_id"), "page_id",
+        *[F.when(t == kind, F.lit(1).cast("bigint")).alias(name) for name, kind in (("views", VIEW), ("adds", ADD), ("converts", PURCHASE))])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        per_page = batch.groupBy("page_id").agg(*[F.sum(c).alias(c) for c in MEASURES])
-        # Overwriting this batch's own folder makes a replayed batch idempotent.
-        per_page.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
-        changes_now = spark_.read.parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
-        previous = _read_slot(spark_, os.path.join(folder, "totals", f"slot={(batch_id - 1) % 2}"))
-        if batch_id > 0 and previous is not None:
-            prior = previous.filter(F.col("batch_id") == batch_id - 1).drop("batch_id")
-        else:
-            prior = spark_.createDataFrame([], TOTALS_SCHEMA).drop("batch_id")
-        totals = prior.unionByName(changes_now).groupBy("page_id").agg(*[F.sum(c).alias(c) for c in MEASURES])
-        totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1).write.mode("overwrite").parquet(
-            os.path.join(folder, "totals", f"slot={batch_id % 2}")
-        )
-
-    writer = changes.writeStream.outputMode("update").foreachBatch(write_batch).option(
-        "checkpointLocation", os.path.join(folder, "checkpoint")
-    )
+        add_batch(batch, batch_id, os.path.join(folder, "changes"), KEYS, SCHEMA)
+
+    writer = known.writeStream.foreachBatch(write_batch).option("checkpointLocation", os.path.join(folder, "checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -194,7 +63,7 @@ def funnel_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``web_events`` from ``data_dir`` into the funnel table and return the table."""
     events_path = table_path(data_dir, "web_events")
     folder = state_folder(spark, TableStore(spark).path("click_funnel_stream"), events_path)
-    query = start_funnel_stream(spark, events_path, read_table(spark, data_dir, "page_hierarchy"), folder)
-    query.awaitTermination()
     catalogue = read_table(spark, data_dir, "page_hierarchy")
-    return funnel_from_totals(current_totals(spark, folder), catalogue)
+    query = start_funnel_stream(spark, events_path, catalogue, folder)
+    query.awaitTermination()
+    return read_funnel(spark, folder, catalogue)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from storelens.sources.schemas import SCHEMAS
 
 # Bumped whenever a stream's state layout changes, so a new layout never resumes an old checkpoint.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
