@@ -5,7 +5,9 @@ few of the host's pages, and few of its labelled ones, share at its depth. Templ
 merged with the rest of its shape if it has labels of its own and their share of blocked pages doesn't differ significantly.
 A template is rejected if its smoothed share of blocked pages among labelled ones reaches ``PURITY`` and labelled pages make up
 ``LABELLED`` of it or more, so that a few labels don't speak for many other pages. Smoothing adds one blocked and
-one allowed page, so a handful of labels never blocks a template, and a template without labels is allowed.
+one allowed page, so a handful of labels never blocks a template. A template with fewer than ``LEAST_LABELS`` labels is an inner node
+if others go on below it, and is judged by all pages from there on: the index page ``/es`` goes with its section ``/es/*``. One without
+labels at or below it is allowed.
 
 Null urls and urls without ``://`` have an empty host and path. Repeated rows are judged alike and count as often as they occur.
 """
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from storelens.sources.tables import TableStore, read_table
 
@@ -61,22 +64,38 @@ def template_verdicts(urls: DataFrame) -> DataFrame:
     pages = shares.groupBy("host", "depth").agg(F.sum("n").alias("all"), F.sum("labels").alias("all_labels"))
     common = F.col("n") >= FIXED_SHARE * F.col("all")
     labelled = (F.col("labels") > 0) & (F.col("labels") >= FIXED_SHARE * F.col("all_labels"))
-    fixed = shares.join(pages, ["host", "depth"]).filter((common | labelled) & (F.col("segment") != "*"))
-    # At most 2 / FIXED_SHARE segments at each depth of a host.
-    fixed = fixed.groupBy("host").agg(F.collect_set(F.struct("depth", "segment")).alias("fixed"))
-    general = F.transform("template", lambda s, k: F.when(F.array_contains(F.col("fixed"), F.struct(k.alias("depth"), s.alias("segment"))), s).otherwise("*"))
-    tree = leaves.join(fixed, "host", "left").select(
-        "host", "template", F.coalesce(general, F.transform("template", lambda s: F.lit("*"))).alias("general"), "n", "labels", "blocked")
+    fixed = shares.join(pages, ["host", "depth"]).filter((common | labelled) & (F.col("segment") != "*")).select("host", "depth", "segment")
+    # One entry per depth of a host, with at most 2 / FIXED_SHARE segments.
+    fixed = fixed.unionByName(pages.select("host", "depth", F.lit(None).cast("string").alias("segment")))
+    fixed = fixed.groupBy("host", "depth").agg(F.collect_set("segment").alias("segments"))
+    fixed = fixed.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("depth", "segments")))["segments"].alias("fixed"))
+    general = F.transform("template", lambda s, k: F.when(F.array_contains(F.get("fixed", k), s), s).otherwise("*"))
+    tree = leaves.join(fixed, "host").select("host", "template", general.alias("general"), "n", "labels", "blocked")
     tree = store.write(tree, "url_tree")
 
-    branches = tree.groupBy("host", "general").agg(F.sum("n").alias("n"), F.sum("labels").alias("labels"), F.sum("blocked").alias("blocked"))
-    branches = branches.withColumn("shape", F.size("general"))
+    counts = [F.sum(c).alias(c) for c in ("n", "labels", "blocked")]
+    branches = tree.groupBy("host", "general").agg(*counts)
+    # A node is known by the hashes of the segments that lead to it, combined, so that long paths need no copy of each of their beginnings.
+    node = F.aggregate(F.transform("general", lambda s, k: F.xxhash64(k, s)), F.lit(0).cast("long"), lambda a, h: a.bitwiseXOR(h))
+    branches = branches.select("*", F.size("general").alias("shape"), node.alias("node"))
+    branches = store.write(branches, "url_branches")
+    steps = branches.select(F.xxhash64("host", "general").alias("branch"), "host", "n", "labels", "blocked", F.posexplode("general").alias("depth", "segment"))
+    so_far = Window.partitionBy("branch").orderBy("depth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = steps.select("host", "n", "labels", "blocked", F.bit_xor(F.xxhash64("depth", "segment")).over(so_far).alias("node"))
+    below = steps.groupBy("host", "node").agg(*counts)
+    below = below.toDF("host", "node", "n_below", "labels_below", "blocked_below")
     shapes = branches.groupBy("host", "shape").agg(F.sum("labels").alias("all_labels"), F.sum("blocked").alias("all_blocked"))
     share, pooled = F.col("blocked") / F.col("labels"), F.col("all_blocked") / F.col("all_labels")
     error = F.sqrt(pooled * (1 - pooled) / F.col("labels"))
-    alike = F.when(F.col("labels") >= LEAST_LABELS, F.abs(share - pooled) <= APART * error).otherwise(False)
-    purity = F.when(alike, (F.col("all_blocked") + 1) / (F.col("all_labels") + 2)).otherwise((F.col("blocked") + 1) / (F.col("labels") + 2))
-    rejected = (purity >= PURITY) & (F.col("labels") >= LABELLED * F.col("n"))
+    alike = F.abs(share - pooled) <= APART * error
+
+    def impure(blocked: str, labels: str) -> Column:
+        return (F.col(blocked) + 1) / (F.col(labels) + 2) >= PURITY
+
+    by_branch = F.when(alike, impure("all_blocked", "all_labels")).otherwise(impure("blocked", "labels")) & (F.col("labels") >= LABELLED * F.col("n"))
+    by_node = impure("blocked_below", "labels_below") & (F.col("labels_below") >= LABELLED * F.col("n_below"))
+    rejected = F.when(F.col("labels") >= LEAST_LABELS, by_branch).otherwise(by_node)
+    branches = branches.join(below, ["host", "node"])
     judged = branches.join(shapes, ["host", "shape"]).select("host", "general", F.when(rejected, "block").otherwise("allow").alias("by_template"))
     return tree.join(judged, ["host", "general"]).select("host", "template", F.array_join("general", "/").alias("general"), "by_template")
 
