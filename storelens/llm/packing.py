@@ -38,7 +38,8 @@ def token_pieces(
 ) -> DataFrame:
     """Token ids of each document and its end token, cut only where they exceed ``capacity``.
 
-    Columns: the id, piece (from 0), start (the document's ids before it), length, ids (little-endian unsigned 32-bit integers).
+    Columns: the id, piece (from 0), start (the document's ids before it), length, ids (little-endian unsigned 32-bit integers), and
+    cut_task and cut_rank, which ``pack`` reads: the task that cut the piece, and how many of the same length that task had cut before.
     A null or empty text gives the end token alone. Null and repeated ids are kept, one document per row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
@@ -46,7 +47,9 @@ def token_pieces(
     def cut(batches):
         import numpy as np
         import pandas as pd
+        from pyspark import TaskContext
 
+        task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype="i8")
         encoder, end = WordEncoder.of_worker(shared.value), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = [
@@ -55,18 +58,28 @@ def token_pieces(
                 for at in range(0, len(ids) // 4, capacity)
             ]
             where, piece, start, ids = (list(x) for x in zip(*rows)) if rows else ([], [], [], [])
+            length = pd.Series([len(x) // 4 for x in ids], dtype="i8")
             yield pd.DataFrame({
-                id_col: batch["id"].take(where).to_numpy(), "piece": piece, "start": start,
-                "length": [len(x) // 4 for x in ids], "ids": ids,
+                id_col: batch["id"].take(where).to_numpy(), "piece": piece, "start": start, "length": length, "ids": ids,
+                "cut_task": task, "cut_rank": next_ranks(length, seen),
             })
 
     kind = docs.schema[id_col].dataType.simpleString()
     # Ids travel as text: pandas would turn integers into floats beside a null.
     rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
-    out = rows.mapInPandas(cut, f"`{id_col}` string, piece int, start long, length long, ids binary")
+    out = rows.mapInPandas(cut, f"`{id_col}` string, piece int, start long, length long, ids binary, cut_task int, cut_rank long")
     return out.withColumn(id_col, F.col(id_col).cast(kind))
 
 
+def next_ranks(lengths, seen):
+    """For each of ``lengths``, how many equal ones came before it; ``seen`` has the numbers so far and is brought up to date."""
+    import numpy as np
+
+    ranks = lengths.groupby(lengths).cumcount() + seen[lengths]
+    seen += np.bincount(lengths, minlength=len(seen))
+    return ranks
+
+
 def dominating_partner(counts: dict[int, int], length: int, capacity: int) -> int | None:
     """What a best packing can put beside a piece of ``length``: another length, 0 for nothing, None if undecided."""
     room = capacity - length
@@ -147,28 +160,31 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "length"
     """``pieces`` with sequence_id and offset: gapless places in sequences of at most ``capacity``.
 
     Lengths must lie between 1 and ``capacity``. Pieces of equal length are interchangeable, so ties and repeated rows each get
-    a place of their own. An empty table stays empty.
+    a place of their own. An empty table stays empty. Pieces with columns cut_task and cut_rank are taken to come from ``token_pieces``
+    and lose them; others are numbered here, in a Python worker more.
     """
     spark = pieces.sparkSession
 
     def counted(batches):
-        """For each piece, how many of its length came before it in its task."""
         import numpy as np
 
-        seen = np.zeros(0, dtype="i8")
+        seen = np.zeros(capacity + 1, dtype="i8")
         for lengths in batches:
-            seen = np.concatenate((seen, np.zeros(max(0, int(lengths.max()) + 1 - len(seen)), dtype="i8")))
-            yield lengths.groupby(lengths).cumcount() + seen[lengths]
-            seen += np.bincount(lengths, minlength=len(seen))
+            yield next_ranks(lengths, seen)
 
     # Ranks are counted where the pieces are written, so token ids need no shuffle.
     length = F.col(length_col).cast("long")
-    rank = F.pandas_udf(counted, "long", F.PandasUDFType.SCALAR_ITER)
-    row = F.struct(*[F.col(f"`{c}`") for c in pieces.columns])
     fits = F.when(length.between(1, capacity), length).otherwise(F.raise_error(F.lit(f"lengths must lie between 1 and {capacity}")))
-    stored = TableStore(spark).write(
-        pieces.select(row.alias("row"), fits.cast("long").alias("length")).select("row", "length", F.spark_partition_id().alias("task"), rank("length").alias("rank")),
-        "packing_pieces")
+    numbers = ["cut_task", "cut_rank"]
+    row = F.struct(*[F.col(f"`{c}`") for c in pieces.columns if c not in numbers]).alias("row")
+    if set(numbers) <= set(pieces.columns):
+        numbered = pieces.select(row, fits.cast("long").alias("length"), F.col("cut_task").alias("task"), F.col("cut_rank").alias("rank"))
+    else:
+        rank = F.pandas_udf(counted, "long", F.PandasUDFType.SCALAR_ITER)
+        row = F.struct(*[F.col(f"`{c}`") for c in pieces.columns]).alias("row")
+        numbered = pieces.select(row, fits.cast("long").alias("length"))
+        numbered = numbered.select("row", "length", F.spark_partition_id().alias("task"), rank("length").alias("rank"))
+    stored = TableStore(spark).write(numbered, "packing_pieces")
 
     groups = stored.groupBy("length", "task").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
@@ -197,4 +213,4 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "length"
 def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all of ``documents``: a row per piece with the checksum of its ids and its place."""
     pieces = token_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), read_tokenizer())
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "cut_task", "cut_rank"))
