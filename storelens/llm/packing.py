@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.keys import small
-from storelens.llm.workers import WordEncoder, read_tokenizer
+from storelens.llm.workers import WordEncoder, read_tokenizer, return_memory
 from storelens.sources.tables import TableStore, read_table
 
 CAPACITY = 4096
@@ -52,6 +52,7 @@ def token_pieces(
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype="i8")
         encoder, end = WordEncoder.of_worker(shared.value), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
+            return_memory()  # of earlier batches
             rows = [
                 (i, at // capacity, at, ids[4 * at : 4 * (at + capacity)])
                 for i, ids in enumerate(x + end for x in encoder.encode(batch["text"].tolist()))

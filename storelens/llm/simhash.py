@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.components import connected_components, join_trees
 from storelens.llm.keys import ROW_KEY, row_key
+from storelens.llm.workers import forget_worker_state
 from storelens.sources.tables import TableStore, read_table
 
 #: Blocks of bits that the fingerprints of a subtrie have in common.
@@ -27,17 +28,13 @@ COMMON = 3
 #: Fingerprints of one subtrie that are compared at a time, and rows that a task holds before it compares them.
 LOT = 2048
 ROWS = 1 << 18
-#: Node pairs that are held in memory at a time.
+#: Pairs of nodes, and of fingerprints, that are held in memory at a time.
 PAIRS = 1 << 18
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4, text_col: str = "text") -> DataFrame:
-    """``docs`` without the text, with its 64-bit SimHash in ``fingerprint``.
-
-    Words are what stands between ASCII blanks, with A-Z in lower case. Each run of ``shingle`` words is hashed by
-    XXH64 (seed 42), and a bit is set if it is set in over half the hashes. Shorter texts are one run; null texts and texts
-    without words get fingerprint 0.
-    """
+def simhashes(texts, shingle: int):
+    """The SimHash of each text in a series, as a signed number."""
+    forget_worker_state()
 
     def hashed(text: str | None) -> int:
         import numpy as np
@@ -58,9 +55,20 @@ def fingerprints(docs: DataFrame, shingle: int = 4, text_col: str = "text") -> D
             counts += np.unpackbits(part.view("u1")).reshape(-1, 64).sum(axis=0, dtype="i8")
         return int(np.packbits(2 * counts > n).view(">i8")[0])
 
+    return texts.map(hashed, na_action=None)
+
+
+def fingerprints(docs: DataFrame, shingle: int = 4, text_col: str = "text") -> DataFrame:
+    """``docs`` without the text, with its 64-bit SimHash in ``fingerprint``.
+
+    Words are what stands between ASCII blanks, with A-Z in lower case. Each run of ``shingle`` words is hashed by
+    XXH64 (seed 42), and a bit is set if it is set in over half the hashes. Shorter texts are one run; null texts and texts
+    without words get fingerprint 0.
+    """
+
     @F.pandas_udf("long")
     def simhash(texts):
-        return texts.map(hashed, na_action=None)
+        return simhashes(texts, shingle)
 
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     return docs.select(*others, simhash(F.col(text_col)).alias("fingerprint"))
@@ -90,16 +98,18 @@ def trie_trees(prints, groups, lots, distance: int):
         # Small pairs of nodes are compared leaf by leaf: their paths below are single branches.
         small = ((a1 - a0) * (b1 - b0) <= 64) | (bit < 0)
         if small.any():
-            n, m = (a1 - a0)[small], (b1 - b0)[small]
-            total = n * m
-            for part in np.array_split(np.arange(len(n)), total.sum() // (16 * PAIRS) + 1):
-                size = total[part]
-                k = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-                wide = np.repeat(m[part], size)
-                i, j = np.repeat(a0[small][part], size) + k // wide, np.repeat(b0[small][part], size) + k % wide
-                near = (i < j) | (np.repeat(a0[small][part] != b0[small][part], size))
+            first, second, wide, apart = a0[small], b0[small], (b1 - b0)[small], cross[small]
+            total = (a1 - a0)[small] * wide
+            ends = np.cumsum(total)
+            # Parts of about PAIRS pairs; a pair of nodes is never parted.
+            cuts = np.unique(np.searchsorted(ends, np.arange(PAIRS, ends[-1], PAIRS), side="right"))
+            for part in np.split(np.arange(len(total)), cuts):
+                of = np.repeat(part, total[part])
+                k = np.arange(len(of)) - np.repeat(np.cumsum(total[part]) - total[part], total[part])
+                i, j = first[of] + k // wide[of], second[of] + k % wide[of]
+                near = (i < j) | (first[of] != second[of])
                 near &= np.bitwise_count(prints[i] ^ prints[j]) <= distance
-                near &= ~np.repeat(cross[small][part], size) | (lots[i] != lots[j])
+                near &= ~apart[of] | (lots[i] != lots[j])
                 join_trees(parent, i[near], j[near])
         a0, a1, b0, b1, errors, cross = (x[~small] for x in (a0, a1, b0, b1, errors, cross))
         if not len(a0):
@@ -163,6 +173,7 @@ def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
         import numpy as np
         import pandas as pd
 
+        forget_worker_state()
         held, n = [], 0
         for batch in chain(batches, [None]):
             if batch is not None:

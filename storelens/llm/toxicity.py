@@ -26,7 +26,7 @@ from heapq import nlargest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.workers import CACHED_WORDS, worker_state
+from storelens.llm.workers import CACHED_WORDS, return_memory, worker_state
 from storelens.sources.tables import read_table
 
 #: Labelled documents that a model is trained on, at most. Scoring covers every document.
@@ -330,6 +330,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     def score(texts):
         import pandas as pd
 
+        return_memory()  # of earlier batches
         model, known = worker_state(name, lambda: (ToxicityModel(*shared.value), {}))
         found = []
         for at in range(0, len(texts), 500):

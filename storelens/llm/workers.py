@@ -15,11 +15,28 @@ def worker_state(key, make):
     """What ``make`` returned for ``key`` in this Python worker, kept across its tasks until another key is asked for."""
     state = sys.modules.setdefault("_storelens_worker_state", types.ModuleType("_storelens_worker_state")).__dict__
     if state.get("key") != key:
-        state.update(key=None, value=None)  # frees the memory first
+        forget_worker_state()  # frees the memory first
         state.update(key=key, value=make())
     return state["value"]
 
 
+def forget_worker_state() -> None:
+    """Drop what ``worker_state`` keeps in this Python worker, for tasks that have no use for it."""
+    sys.modules.get("_storelens_worker_state", types.ModuleType("")).__dict__.update(key=None, value=None)
+    return_memory()
+
+
+def return_memory() -> None:
+    """Give freed memory back to the system. Allocators keep it for later use, but Spark's JVM and other workers share an executor's limit."""
+    import ctypes
+
+    import pyarrow as pa
+
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):  # other C libraries have none
+        trim(0)
+
+
 def read_tokenizer(path: str | None = None) -> str:
     """The JSON text of a tokenizer file; a bare file name is looked up in the folder ``TOKENIZER_DIR`` names.
 
