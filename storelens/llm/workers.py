@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 import sys
 import types
 from unicodedata import is_normalized, normalize
@@ -10,6 +11,12 @@ from unicodedata import is_normalized, normalize
 #: Words that a worker keeps encoded before it starts afresh: about 200 MB.
 CACHED_WORDS = 800_000
 
+#: Characters that are encoded at a time, give or take a text: enough for most words to stand there repeatedly.
+LOT_CHARACTERS = 2_000_000
+
+#: Without the apostrophe, which begins endings like 's.
+ENDING_PUNCTUATION = string.punctuation.replace("'", "")
+
 
 def worker_state(key, make):
     """What ``make`` returned for ``key`` in this Python worker, kept across its tasks until another key is asked for."""
@@ -81,18 +88,42 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text, its ids as little-endian unsigned 32-bit integers; nothing for a null or empty text."""
-        return [ids for at in range(0, len(texts), 500) for ids in self._encode(texts[at : at + 500])]
+        import numpy as np
+
+        if not len(texts):
+            return []
+        lot = np.cumsum([len(t or "") for t in texts]) // LOT_CHARACTERS
+        bounds = [0, *(np.flatnonzero(np.diff(lot)) + 1).tolist(), len(texts)]
+        return [ids for a, b in zip(bounds, bounds[1:]) for ids in self._encode(texts[a:b])]
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        # Each distinct word of the texts is looked up once; Arrow then puts its ids wherever the word stands.
+        split = pc.split_pattern(pc.replace_substring(pa.array([t or "" for t in texts], pa.large_string()), "\n", " "), " ")
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        known = self.known
-        wanted, made = set(), []  # what the tokenizer has to encode, and words that are put together from it
-        for word in set().union(*split).difference(known):
+        found = list(map(self.known.get, words))
+        if new := [k for k, ids in enumerate(found) if ids is None]:
+            self._add([words[k] for k in new])
+            for k in new:
+                found[k] = self.known[words[k]]
+        ids = pa.array(found, pa.large_binary()).take(coded.indices)
+        _, ends, raw = ids.buffers()
+        at = np.frombuffer(ends, "i8")[split.offsets.to_numpy()].tolist()
+        return [raw[a:b].to_pybytes() for a, b in zip(at, at[1:])]
+
+    def _add(self, words: list[str]) -> None:
+        """Encode ``words``, which are not known yet: letters in small form, and punctuation after them apart."""
+        known, wanted, made = self.known, set(), []
+        for word in words:
             stem = word if word.isalpha() else self._stem(word)
-            # These two letters have a small form that depends on their place.
-            small = stem if stem.islower() or "\u03a3" in stem or "\u0130" in stem else stem.lower()
+            # Anything but letters stays as it is: it may be a special token. Two letters have a small form that depends on their place.
+            small = stem if stem.islower() or not stem.isalpha() or "\u03a3" in stem or "\u0130" in stem else stem.lower()
             wanted.add(small)
             if small != word:
                 wanted.add(tail := word[len(stem):])
@@ -100,7 +131,6 @@ class WordEncoder:
         self._learn(wanted.difference(known))
         for word, stem, tail in made:
             known[word] = known[stem] + known[tail]
-        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     @staticmethod
     def _stem(word: str) -> str:
@@ -108,8 +138,8 @@ class WordEncoder:
 
         The letter must still be one once it is small and normalized: some become a letter and a mark, which joins the punctuation.
         """
-        stem = word.rstrip(".,!?;:")
-        return stem if stem and normalize("NFC", stem[-1].lower())[-1].isalpha() and stem[-1].isalpha() else word
+        stem = word.rstrip(ENDING_PUNCTUATION)
+        return stem if stem.isalpha() and normalize("NFC", stem[-1].lower())[-1].isalpha() else word
 
     def _learn(self, words: set[str]) -> None:
         import numpy as np
