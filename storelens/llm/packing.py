@@ -29,6 +29,9 @@ from storelens.sources.tables import TableStore, read_table
 
 CAPACITY = 4096
 
+#: Documents whose pieces a task holds at a time.
+CUT_TOGETHER = 1000
+
 #: length, rank of the first piece, sequences, pieces in each, first sequence, place in it
 Run = tuple[int, int, int, int, int, int]
 
@@ -51,8 +54,8 @@ def token_pieces(
 
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype="i8")
         encoder, end = WordEncoder.of_worker(shared.value), np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
-            return_memory()  # of earlier batches
+        for batch in (b.iloc[at : at + CUT_TOGETHER] for b in batches for at in range(0, len(b), CUT_TOGETHER)):
+            return_memory()  # of earlier documents
             rows = [
                 (i, at // capacity, at, ids[4 * at : 4 * (at + capacity)])
                 for i, ids in enumerate(x + end for x in encoder.encode(batch["text"].tolist()))

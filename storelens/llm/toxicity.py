@@ -26,7 +26,7 @@ from heapq import nlargest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.workers import CACHED_WORDS, return_memory, worker_state
+from storelens.llm.workers import CACHED_WORDS, forget_worker_state, return_memory, worker_state
 from storelens.sources.tables import read_table
 
 #: Labelled documents that a model is trained on, at most. Scoring covers every document.
@@ -254,7 +254,8 @@ def train(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     tied = landmark_words(split, labels)
     landmarks = list(tied) or ["-"]
     kernel = StringKernel.of(landmarks)
-    like = dict(kernel.similar(list({w for doc in split for words in doc for w in words})))
+    # Copies, since a row of a table keeps the whole table in memory.
+    like = {w: values.copy() for w, values in kernel.similar(list({w for doc in split for words in doc for w in words}))}
     # Sentences without a word like a landmark are all alike: one row with their number as its cost.
     owner, rows, blank = [], [], 0
     for k, doc in enumerate(split):
@@ -297,21 +298,23 @@ def training_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id")
     return found.groupBy(id_col).agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
 
 
-def fitted_model(sample: DataFrame) -> tuple[list[str], list[float], list[float]]:
-    """The parts of a model trained on a bounded sample (id, text, toxic), in one task, which spares the driver the texts."""
+def train_in_worker(batches):
+    """The parts of a model trained on all rows of ``batches`` (id, text, toxic), as a table of one row."""
+    import pandas as pd
 
-    def fit(batches):
-        import pandas as pd
+    forget_worker_state()  # training takes memory of its own
+    # Sorted, so that the model doesn't depend on the order in which tasks end.
+    rows = pd.concat([b.iloc[:, 1:].set_index(b.iloc[:, 0]) for b in batches]).sort_index()
+    model = train(rows["text"].tolist(), rows["toxic"].tolist())
+    yield pd.DataFrame({"landmarks": [model.landmarks], "weights": [model.weights], "curve": [list(model.curve)]})
 
-        # Sorted, so that the model doesn't depend on the order in which tasks end.
-        rows = pd.concat([b.iloc[:, 1:].set_index(b.iloc[:, 0]) for b in batches]).sort_index()
-        model = train(rows["text"].tolist(), rows["toxic"].tolist())
-        yield pd.DataFrame({"landmarks": [model.landmarks], "weights": [model.weights], "curve": [list(model.curve)]})
 
+def fitted_model(sample: DataFrame) -> tuple[list[str], list[float], list[float]]:
+    """The parts of a model trained on a bounded sample (id, text, toxic), in one task, which spares the driver the texts."""
     # The empty row keeps the task alive where nothing is labelled.
     some = sample.select(F.col(sample.columns[0]).cast("string"), "text", F.col("toxic").cast("int"))
     some = some.union(sample.sparkSession.createDataFrame([(None, None, 0)], some.schema)).coalesce(1)
-    model = some.mapInPandas(fit, "landmarks array<string>, weights array<double>, curve array<double>").first()
+    model = some.mapInPandas(train_in_worker, "landmarks array<string>, weights array<double>, curve array<double>").first()
     return model.landmarks, model.weights, model.curve
 
 

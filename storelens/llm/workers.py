@@ -8,11 +8,11 @@ import sys
 import types
 from unicodedata import is_normalized, normalize
 
-#: Words that a worker keeps encoded before it starts afresh: about 200 MB.
-CACHED_WORDS = 800_000
+#: Words that a worker keeps encoded before it starts afresh: less than 100 MB.
+CACHED_WORDS = 300_000
 
 #: Characters that are encoded at a time, give or take a text: enough for most words to stand there repeatedly.
-LOT_CHARACTERS = 2_000_000
+LOT_CHARACTERS = 500_000
 
 #: Without the apostrophe, which begins endings like 's.
 ENDING_PUNCTUATION = string.punctuation.replace("'", "")

@@ -26,3 +26,13 @@ def test_pieces_with_and_without_numbers_fill_sequences_without_gaps(spark):
         assert max(ends.values()) <= 500
         used.append(len(ends))
     assert used[0] == used[1]
+
+
+def test_ranks_run_on_over_all_documents_of_a_task(spark):
+    n = 2 * packing.CUT_TOGETHER + 500
+    docs = spark.range(n).selectExpr("id AS doc_id", "repeat('word ', CAST(id % 3 AS INT)) AS text").coalesce(1)
+    rows = packing.token_pieces(docs, workers.read_tokenizer()).select("doc_id", "length", "cut_rank").collect()
+    assert sorted(r.doc_id for r in rows) == list(range(n))
+    for length in {r.length for r in rows}:
+        ranks = sorted(r.cut_rank for r in rows if r.length == length)
+        assert ranks == list(range(len(ranks)))
